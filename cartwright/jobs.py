@@ -9,11 +9,14 @@ it below the session's shared workspace and return a scan of the written copy.
 from __future__ import annotations
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cartwright import AS_OF
-from cartwright.operators import reports
+from cartwright import AS_OF, schemas
+from cartwright.operators import check_runs, dashboard, marts, quality, reports
+from cartwright.sources import csv
 from cartwright.plans.models import WarehouseModels
 from cartwright.sources.store import write_table
 from cartwright.sources.tables import RawTables
@@ -125,3 +128,245 @@ def region_monthly_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_by_region_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The regional analysis from the raw feeds in one job."""
     return reports.revenue_by_region(models(spark, data_dir).monthly_region_revenue)
+
+
+# Dashboard -----------------------------------------------------------------------
+
+DASHBOARD_START = date(2025, 1, 1)
+DASHBOARD_END = date(2025, 12, 31)
+DASHBOARD_REGIONS = ("Valdemora", "Costa Serena", "Bahía Dorada")
+"""Default dashboard filter: the 2025 calendar year in three regions."""
+
+
+def orders_enriched_frame(m: WarehouseModels) -> DataFrame:
+    """The reporting table as a lazy DataFrame."""
+    segments = marts.customer_segments(m.raw_customers, m.customer_orders_summary)
+    return dashboard.orders_enriched(m.fct_orders, m.fct_order_items, segments)
+
+
+def orders_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and store the one-row-per-order reporting table."""
+    return _stored(spark, orders_enriched_frame(models(spark, data_dir)), "orders_enriched")
+
+
+def filtered_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reporting orders of the default dashboard filter."""
+    return dashboard.filter_orders(
+        orders_enriched_frame(models(spark, data_dir)), DASHBOARD_START, DASHBOARD_END, DASHBOARD_REGIONS
+    )
+
+
+def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline figures of the filtered orders."""
+    return dashboard.kpis(filtered_orders(spark, data_dir))
+
+
+def revenue_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order revenue per calendar month."""
+    return dashboard.revenue_over_time(orders_enriched_frame(models(spark, data_dir)))
+
+
+def orders_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order count per region, largest first."""
+    return dashboard.orders_by_region(orders_enriched_frame(models(spark, data_dir)))
+
+
+def segment_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order rows per customer segment with shares."""
+    return dashboard.segment_breakdown(orders_enriched_frame(models(spark, data_dir)))
+
+
+def status_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order rows per status with shares."""
+    return dashboard.status_distribution(orders_enriched_frame(models(spark, data_dir)))
+
+
+def filter_domain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Date bounds and sorted regions for the dashboard filter."""
+    return dashboard.filter_domain(orders_enriched_frame(models(spark, data_dir)))
+
+
+def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten categories with most order revenue, ascending."""
+    return dashboard.top_categories(orders_enriched_frame(models(spark, data_dir)))
+
+
+def enriched_orders_csv_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the reporting table as headed CSV and read it back with declared types."""
+    path = f"{new_workspace(spark, 'orders_enriched_csv')}/orders_enriched"
+    csv.write_csv(orders_enriched_frame(models(spark, data_dir)), path)
+    return csv.read_csv(spark, path, schemas.ORDERS_ENRICHED)
+
+
+# Quality checks --------------------------------------------------------------------
+
+ACCEPTED_VALUES = {
+    ("raw_orders", "status"): ["completed", "pending", "cancelled", "refunded"],
+    ("raw_customers", "country"): ["ES", "FR", "DE", "PT", "IT"],
+    ("raw_customers", "preferred_language"): ["es", "en", "fr"],
+    ("raw_products", "category"): ["Electronics", "Clothing", "Home", "Sports", "Books"],
+}
+"""Accepted values of the raw domain columns, compared exactly."""
+
+UNIQUE_KEYS = [
+    ("raw_orders", "order_id"),
+    ("raw_customers", "customer_id"),
+    ("raw_customers", "email"),
+    ("raw_products", "product_id"),
+    ("raw_order_items", "order_item_id"),
+]
+"""Raw columns whose non-null values must be unique."""
+
+LOAD_TIME_COLUMN = "ingested_at"
+
+
+def _labelled(df: DataFrame, **labels: str) -> DataFrame:
+    return df.select(*[F.lit(v).alias(k) for k, v in labels.items()], *df.columns)
+
+
+def _union(frames: list[DataFrame]) -> DataFrame:
+    return reduce(lambda a, b: a.unionByName(b), frames)
+
+
+def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Duplicated non-null raw keys and customer emails, one row per value."""
+    raw = RawTables(spark, data_dir)
+    return _union(
+        [
+            _labelled(quality.duplicated_values(getattr(raw, t), c), table_name=t, column_name=c)
+            for t, c in UNIQUE_KEYS
+        ]
+    )
+
+
+def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Null counts of every raw column except the load time; passing columns listed too."""
+    raw = RawTables(spark, data_dir)
+    frames = []
+    for t, schema in schemas.RAW_TABLES.items():
+        cols = [f.name for f in schema.fields if f.name != LOAD_TIME_COLUMN]
+        frames.append(_labelled(quality.null_counts(getattr(raw, t), cols), table_name=t))
+    return _union(frames)
+
+
+def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw domain values outside their accepted lists, one row per value."""
+    raw = RawTables(spark, data_dir)
+    return _union(
+        [
+            _labelled(quality.rejected_values(getattr(raw, t), c, values), table_name=t, column_name=c)
+            for (t, c), values in ACCEPTED_VALUES.items()
+        ]
+    )
+
+
+def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact keys without a parent row in the facts and dimensions they point to."""
+    m = models(spark, data_dir)
+    links = [
+        ("fct_orders.customer_id", m.fct_orders, "customer_id", m.dim_customers, "customer_id"),
+        ("fct_order_items.order_id", m.fct_order_items, "order_id", m.fct_orders, "order_id"),
+        ("fct_order_items.customer_id", m.fct_order_items, "customer_id", m.dim_customers, "customer_id"),
+        ("fct_order_items.product_id", m.fct_order_items, "product_id", m.dim_products, "product_id"),
+    ]
+    return _union(
+        [
+            _labelled(quality.orphan_keys(child, col, parent, field), relationship=name)
+            for name, child, col, parent, field in links
+        ]
+    )
+
+
+def check_amount_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order fact rows with a negative total."""
+    return quality.amount_range_violations(models(spark, data_dir).fct_orders)
+
+
+def check_no_future_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders dated after the reporting date."""
+    return quality.no_future_dates(models(spark, data_dir).fct_orders)
+
+
+def check_order_dates_valid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders dated in the future or before the 2020 floor."""
+    return quality.order_dates_valid(models(spark, data_dir).fct_orders)
+
+
+def check_positive_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Line fact rows with zero or negative quantity."""
+    return quality.positive_quantities(models(spark, data_dir).fct_order_items)
+
+
+def check_revenue_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders whose total differs from their line facts by more than a cent."""
+    m = models(spark, data_dir)
+    return quality.revenue_consistency(m.fct_orders, m.fct_order_items)
+
+
+def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Age of the newest raw order date against the warn and error limits."""
+    return quality.source_freshness(RawTables(spark, data_dir).raw_orders.select("order_date"))
+
+
+def dataset_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and columns of each raw table with a readable label."""
+    raw = RawTables(spark, data_dir)
+    frames = []
+    for t in schemas.RAW_TABLES:
+        df = getattr(raw, t)
+        label = F.initcap(F.regexp_replace(F.regexp_replace(F.lit(t), "^raw_", ""), "_", " "))
+        frames.append(
+            df.agg(F.count(F.lit(1)).alias("rows")).select(
+                label.alias("dataset"), "rows", F.lit(len(df.columns)).alias("columns")
+            )
+        )
+    return _union(frames)
+
+
+def column_null_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Percent nulls per raw column, for columns with any, descending within each table."""
+    raw = RawTables(spark, data_dir)
+    frames = [_labelled(quality.null_rates(getattr(raw, t)), table_name=t) for t in schemas.RAW_TABLES]
+    return _union(frames).orderBy("table_name", F.col("null_rate_pct").desc())
+
+
+def referential_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orphan counts between the raw tables; a null child key is an orphan."""
+    raw = RawTables(spark, data_dir)
+    checks = [
+        ("orders_to_customers", raw.raw_orders, "customer_id", raw.raw_customers, "customer_id"),
+        ("order_items_to_orders", raw.raw_order_items, "order_id", raw.raw_orders, "order_id"),
+        ("order_items_to_products", raw.raw_order_items, "product_id", raw.raw_products, "product_id"),
+    ]
+    frames = [
+        quality.orphan_row_count(child, col, parent, field).select(
+            F.lit(name).alias("check"),
+            "orphaned",
+            F.when(F.col("orphaned") == 0, F.lit("OK")).otherwise(F.lit("ISSUE")).alias("status"),
+        )
+        for name, child, col, parent, field in checks
+    ]
+    return _union(frames)
+
+
+# Stored test runs -------------------------------------------------------------------
+
+
+def read_check_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per check result of every stored run."""
+    return check_runs.read_check_results(RawTables(spark, data_dir).check_runs)
+
+
+def check_results_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run: checks, passes, failures and pass percentage."""
+    return check_runs.check_summary(RawTables(spark, data_dir).check_runs)
+
+
+def failed_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failing checks of the latest run."""
+    return check_runs.failed_checks(RawTables(spark, data_dir).check_runs)
+
+
+def check_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per check: runs, failures, errors and the latest status."""
+    return check_runs.status_history(read_check_results(spark, data_dir))

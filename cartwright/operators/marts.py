@@ -206,6 +206,17 @@ def dim_customers(stg_customers: DataFrame, summary: DataFrame) -> DataFrame:
     )
 
 
+def customer_segments(customer_ids: DataFrame, summary: DataFrame) -> DataFrame:
+    """The recency segment of each distinct customer id of the master."""
+    matched = summary.select("customer_id", "days_since_last_order").withColumn("_has_orders", F.lit(True))
+    ids = customer_ids.select("customer_id").distinct()
+    joined = ids.join(matched, "customer_id", "left")
+    has_orders = F.coalesce(F.col("_has_orders"), F.lit(False))
+    return joined.select(
+        "customer_id", customer_segment(has_orders, F.col("days_since_last_order")).alias("customer_segment")
+    )
+
+
 def dim_products(stg_products: DataFrame, activity: DataFrame) -> DataFrame:
     """Cleaned catalogue rows with sales activity and an active flag."""
     matched = activity.withColumn("_sold", F.lit(True))

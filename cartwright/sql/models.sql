@@ -171,3 +171,29 @@ region_monthly_rank AS (
                                    ORDER BY monthly_revenue DESC NULLS FIRST) AS INTEGER) AS region_revenue_rank
     FROM monthly_region_revenue
 ),
+category_revenue AS (
+    SELECT order_id, product_category, sum(line_total) AS revenue
+    FROM fct_order_items
+    GROUP BY order_id, product_category
+),
+main_category AS (
+    SELECT order_id, product_category AS category
+    FROM category_revenue
+    QUALIFY row_number() OVER (
+        PARTITION BY order_id ORDER BY revenue DESC NULLS LAST, product_category ASC NULLS LAST) = 1
+),
+customer_segments AS (
+    SELECT DISTINCT customer_id, customer_segment FROM dim_customers
+),
+orders_enriched AS (
+    SELECT f.order_id, f.order_date, f.region, f.status, m.category, f.customer_id, f.total_amount,
+           s.customer_segment
+    FROM fct_orders f
+    LEFT JOIN main_category m ON m.order_id = f.order_id
+    LEFT JOIN customer_segments s ON s.customer_id = f.customer_id
+),
+filtered_orders AS (
+    SELECT * FROM orders_enriched
+    WHERE order_date BETWEEN DATE '2025-01-01' AND DATE '2025-12-31'
+      AND region IN ('Valdemora', 'Costa Serena', 'Bahía Dorada')
+),
