@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwright import AS_OF, schemas
-from cartwright.operators import check_runs, dashboard, marts, quality, reports
-from cartwright.sources import csv
+from cartwright.operators import check_runs, dashboard, ingest, marts, quality, reports
+from cartwright.sources import csv, landing
 from cartwright.plans.models import WarehouseModels
-from cartwright.sources.store import write_table
+from cartwright.sources.store import VersionedTable, write_table
 from cartwright.sources.tables import RawTables
 from cartwright.workspace import new_workspace
 
@@ -370,3 +370,62 @@ def failed_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per check: runs, failures, errors and the latest status."""
     return check_runs.status_history(read_check_results(spark, data_dir))
+
+
+# API batch ingestion ----------------------------------------------------------------
+
+
+def _batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.distinct_batches(RawTables(spark, data_dir).api_batches)
+
+
+def users_to_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer rows from the users of every landed batch."""
+    return ingest.users_to_customers(_batches(spark, data_dir))
+
+
+def carts_to_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One order per cart of every landed batch."""
+    return ingest.carts_to_orders(_batches(spark, data_dir))
+
+
+def carts_to_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One order line per cart product entry."""
+    return ingest.carts_to_order_items(_batches(spark, data_dir))
+
+
+def carts_to_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct products per landed batch."""
+    return ingest.carts_to_products(_batches(spark, data_dir))
+
+
+def pack_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One nested document row per batch."""
+    return ingest.pack_batches(_batches(spark, data_dir))
+
+
+def landed_batch_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land each packed batch as a JSON document and read the landing back."""
+    landing_dir = f"{new_workspace(spark, 'landing')}/batches"
+    landing.write_batches(ingest.pack_batches(_batches(spark, data_dir)), landing_dir)
+    return landing.read_batches(spark, landing_dir, schemas.LANDED_BATCH)
+
+
+def payload_ingest_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per batch, the counts a load would write; writes nothing."""
+    return ingest.batch_summary(_batches(spark, data_dir))
+
+
+def load_batches_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the latest batch customers into the master and publish a new version."""
+    rows = ingest.users_to_customers(_batches(spark, data_dir), with_position=True)
+    updates = ingest.latest_by_batch(rows, "customer_id", F.col("user_pos")).drop("user_pos")
+    merged = ingest.upsert_rows(RawTables(spark, data_dir).raw_customers, updates, "customer_id")
+    return VersionedTable(spark, f"{new_workspace(spark, 'customers')}/raw_customers").publish(merged)
+
+
+def load_batches_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the latest batch products into the catalogue and publish a new version."""
+    updates = ingest.latest_by_batch(ingest.carts_to_products(_batches(spark, data_dir)), "product_id")
+    merged = ingest.upsert_rows(RawTables(spark, data_dir).raw_products, updates, "product_id")
+    return VersionedTable(spark, f"{new_workspace(spark, 'products')}/raw_products").publish(merged)

@@ -197,3 +197,57 @@ filtered_orders AS (
     WHERE order_date BETWEEN DATE '2025-01-01' AND DATE '2025-12-31'
       AND region IN ('Valdemora', 'Costa Serena', 'Bahía Dorada')
 ),
+batches AS (
+    SELECT * FROM api_batches
+    QUALIFY row_number() OVER (PARTITION BY batch_timestamp ORDER BY batch_timestamp) = 1
+),
+batch_users AS (
+    SELECT batch_timestamp, generate_subscripts(users, 1) - 1 AS user_pos, unnest(users) AS u FROM batches
+),
+batch_carts AS (
+    SELECT batch_timestamp, generate_subscripts(carts, 1) - 1 AS cart_pos, unnest(carts) AS c FROM batches
+),
+batch_entries AS (
+    SELECT batch_timestamp, cart_pos, generate_subscripts(c.products, 1) - 1 AS item_pos,
+           unnest(c.products) AS p
+    FROM batch_carts
+),
+batch_customers AS (
+    SELECT batch_timestamp, user_pos, u.id AS customer_id,
+           CASE WHEN u.firstName IS NULL AND u.lastName IS NULL THEN NULL
+                ELSE concat_ws(' ', u.firstName, u.lastName) END AS customer_name,
+           u.email AS email, 'ES' AS country,
+           CASE WHEN u.birthDate IS NULL THEN DATE '2023-01-01'
+                WHEN regexp_full_match(u.birthDate, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}')
+                    THEN make_date(CAST(split_part(u.birthDate, '-', 1) AS BIGINT),
+                                   CAST(split_part(u.birthDate, '-', 2) AS BIGINT),
+                                   CAST(split_part(u.birthDate, '-', 3) AS BIGINT))
+           END AS signup_date,
+           'es' AS preferred_language
+    FROM batch_users
+),
+batch_orders AS (
+    SELECT batch_timestamp,
+           CAST(epoch(CAST(batch_timestamp AS TIMESTAMP)) AS BIGINT) * 1000 + cart_pos AS order_id,
+           c.userId AS customer_id, CAST(CAST(batch_timestamp AS TIMESTAMP) AS DATE) AS order_date,
+           'completed' AS status, CAST(NULL AS VARCHAR) AS region, 'EUR' AS currency
+    FROM batch_carts
+),
+batch_items AS (
+    SELECT batch_timestamp,
+           (CAST(epoch(CAST(batch_timestamp AS TIMESTAMP)) AS BIGINT) * 1000 + cart_pos) * 100
+               + row_number() OVER (PARTITION BY batch_timestamp ORDER BY cart_pos, item_pos) - 1 AS order_item_id,
+           CAST(epoch(CAST(batch_timestamp AS TIMESTAMP)) AS BIGINT) * 1000 + cart_pos AS order_id,
+           p.id AS product_id,
+           coalesce(p.quantity, 1) AS quantity,
+           coalesce(CAST(round_even(p.price * 100, 0) AS BIGINT), 0) AS unit_price_cents
+    FROM batch_entries
+),
+batch_products AS (
+    SELECT batch_timestamp, p.id AS product_id,
+           coalesce(p.title, 'Product ' || CAST(p.id AS VARCHAR)) AS product_name,
+           coalesce(p.category, 'Other') AS category, 'General' AS subcategory,
+           coalesce(CAST(round_even(p.price * 100, 0) AS BIGINT), 0) AS unit_price_cents
+    FROM batch_entries
+    QUALIFY row_number() OVER (PARTITION BY batch_timestamp, p.id ORDER BY cart_pos, item_pos) = 1
+),
