@@ -8,14 +8,17 @@ it below the session's shared workspace and return a scan of the written copy.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime, timezone
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwright import AS_OF, schemas
-from cartwright.operators import check_runs, dashboard, ingest, marts, quality, reports
+from cartwright.functions import midnight_utc
+from cartwright.operators import check_runs, dashboard, history, incremental, ingest, marts, quality, reports
+from cartwright.plans import history as hist_plan
+from cartwright.plans import incremental as incr_plan
 from cartwright.sources import csv, landing
 from cartwright.plans.models import WarehouseModels
 from cartwright.sources.store import VersionedTable, write_table
@@ -429,3 +432,93 @@ def load_batches_products(spark: SparkSession, data_dir: str) -> DataFrame:
     updates = ingest.latest_by_batch(ingest.carts_to_products(_batches(spark, data_dir)), "product_id")
     merged = ingest.upsert_rows(RawTables(spark, data_dir).raw_products, updates, "product_id")
     return VersionedTable(spark, f"{new_workspace(spark, 'products')}/raw_products").publish(merged)
+
+
+# Incremental loads --------------------------------------------------------------
+
+FIRST_LOAD_CUTOFF = datetime(2026, 1, 1, tzinfo=timezone.utc)
+"""Load time splitting the feeds into a first run and the rows a second run adds."""
+
+FACT_COMPARED = ["customer_id", "order_date", "region", "status", "currency", "total_amount", "item_count", "line_item_count"]
+
+
+def _first_run_models(spark: SparkSession, data_dir: str) -> WarehouseModels:
+    raw = RawTables(spark, data_dir)
+    return WarehouseModels(
+        incr_plan.ingested_before(raw.raw_orders, FIRST_LOAD_CUTOFF),
+        incr_plan.ingested_before(raw.raw_order_items, FIRST_LOAD_CUTOFF),
+    )
+
+
+def incremental_slice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned orders a second run reprocesses after a first run on the earlier rows."""
+    target = _first_run_models(spark, data_dir).fct_orders
+    return incremental.incremental_slice(models(spark, data_dir).stg_orders, target)
+
+
+def merge_upsert_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert the orders touched since the cutoff into the first-run fact; publish a new version."""
+    raw = RawTables(spark, data_dir)
+    table = VersionedTable(spark, f"{new_workspace(spark, 'merge')}/fct_orders")
+    target = table.publish(_first_run_models(spark, data_dir).fct_orders)
+    touched = incremental.changed_order_ids(raw.raw_orders, raw.raw_order_items, FIRST_LOAD_CUTOFF)
+    updates = models(spark, data_dir).fct_orders.join(touched, "order_id", "left_semi")
+    incremental.require_unique(updates, "order_id")
+    return table.publish(incremental.merge_upsert(target, updates, "order_id"))
+
+
+def incremental_order_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two incremental runs: the rows before the cutoff, then all rows."""
+    raw = RawTables(spark, data_dir)
+    table = VersionedTable(spark, f"{new_workspace(spark, 'incremental')}/fct_orders")
+    incr_plan.load_order_fact(
+        table,
+        incr_plan.ingested_before(raw.raw_orders, FIRST_LOAD_CUTOFF),
+        incr_plan.ingested_before(raw.raw_order_items, FIRST_LOAD_CUTOFF),
+    )
+    return incr_plan.load_order_fact(table, raw.raw_orders, raw.raw_order_items)
+
+
+def incremental_daily_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order fact a daily incremental schedule would hold after the last load day."""
+    raw = RawTables(spark, data_dir)
+    root = new_workspace(spark, "daily_replay")
+    return incr_plan.replay_daily_schedule(spark, root, raw.raw_orders, raw.raw_order_items)
+
+
+def missed_late_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders whose daily incremental result differs from a full rebuild."""
+    full = models(spark, data_dir).fct_orders
+    return incremental.fact_differences(full, incremental_daily_replay(spark, data_dir), FACT_COMPARED)
+
+
+def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per load day: rows loaded and how late or future-dated they were."""
+    return incremental.late_arrival_profile(RawTables(spark, data_dir).raw_orders)
+
+
+# Customer history ---------------------------------------------------------------
+
+
+def customer_history_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type-2 history over the extracts, versioned on the signup date."""
+    extracts = RawTables(spark, data_dir).customer_extracts
+    return hist_plan.timestamp_history(spark, extracts, f"{new_workspace(spark, 'history')}/customers")
+
+
+def customer_snapshot_check_cols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type-2 history that versions changes of name, email or country."""
+    extracts = RawTables(spark, data_dir).customer_extracts
+    return hist_plan.column_change_history(spark, extracts, f"{new_workspace(spark, 'history')}/customers")
+
+
+def point_in_time_customer_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order with its customer's name, email and country as of the order date."""
+    orders = models(spark, data_dir).fct_orders.select("order_id", "customer_id", "order_date", "total_amount")
+    versions = customer_snapshot_check_cols(spark, data_dir)
+    return history.point_in_time(orders, versions, midnight_utc("order_date"), ["customer_name", "email", "country"])
+
+
+def current_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's open version after the last extract."""
+    return history.current_versions(customer_snapshot_check_cols(spark, data_dir))

@@ -98,7 +98,11 @@ def order_items_enriched(stg_order_items: DataFrame, stg_orders: DataFrame, stg_
 
 def fct_orders(stg_orders: DataFrame, totals: DataFrame) -> DataFrame:
     """Every cleaned order with its totals (0 without lines) and a completion flag."""
-    joined = stg_orders.join(totals, "order_id", "left")
+    return order_fact_columns(stg_orders.join(totals, "order_id", "left"))
+
+
+def order_fact_columns(joined: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Fact columns of cleaned orders left-joined to their totals; ``keep`` adds extra columns."""
     return joined.select(
         "order_id",
         "customer_id",
@@ -112,6 +116,7 @@ def fct_orders(stg_orders: DataFrame, totals: DataFrame) -> DataFrame:
         F.coalesce("item_count", F.lit(0).cast("long")).alias("item_count"),
         F.coalesce("line_item_count", F.lit(0).cast("long")).alias("line_item_count"),
         F.col("status").eqNullSafe(COMPLETED).alias("is_completed"),
+        *keep,
     )
 
 

@@ -51,8 +51,11 @@ def current_order_items(raw_order_items: DataFrame) -> DataFrame:
     return latest_by_key(raw_order_items, "order_item_id")
 
 
-def clean_orders(orders: DataFrame) -> DataFrame:
-    """Normalise status, region and currency, drop test, sample and null-status orders."""
+def clean_orders(orders: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Normalise status, region and currency, drop test, sample and null-status orders.
+
+    ``keep`` names extra columns carried through unchanged after the cleaned ones.
+    """
     status = clean_lower("status")
     return orders.where(~status.isin(*EXCLUDED_STATUSES)).select(
         "order_id",
@@ -63,6 +66,7 @@ def clean_orders(orders: DataFrame) -> DataFrame:
         clean_upper("currency").alias("currency"),
         F.year("order_date").alias("order_year"),
         F.month("order_date").alias("order_month"),
+        *keep,
     )
 
 
