@@ -49,6 +49,13 @@ def clean_extract(extract: DataFrame) -> DataFrame:
     return clean_customers(extract).distinct()
 
 
+def latest_extract_rows(rows: DataFrame) -> DataFrame:
+    """Per key, the row extracted last within one extract (ties broken by the row's values)."""
+    cols = [KEY, *ATTRIBUTES]
+    order = F.struct("extracted_at", *ATTRIBUTES)
+    return rows.groupBy(KEY).agg(F.max_by(F.struct(*cols), order).alias("_r")).select("_r.*")
+
+
 def duplicate_keys(source: DataFrame, key: str = KEY) -> DataFrame:
     """Keys held by more than one distinct source row."""
     return source.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)

@@ -35,13 +35,19 @@ def run_snapshots(
     snapshot: Callable[[DataFrame | None, DataFrame, object], DataFrame],
     unique_source: bool,
 ) -> DataFrame:
-    """Apply every extract in order with ``snapshot``; return the final history."""
+    """Apply every extract in order with ``snapshot``; return the final history.
+
+    With ``unique_source`` a key with differing rows in one extract is an
+    error; otherwise the key's row extracted last within the extract wins.
+    """
     table = VersionedTable(spark, root)
     for run in extract_runs(extracts):
         rows = extracts.where(utc_date("extracted_at") == F.lit(run["extract_day"]))
-        source = history.clean_extract(rows.select(history.KEY, *history.ATTRIBUTES))
         if unique_source:
+            source = history.clean_extract(rows.select(history.KEY, *history.ATTRIBUTES))
             history.require_unique_key(source)
+        else:
+            source = history.clean_extract(history.latest_extract_rows(rows))
         table.publish(snapshot(table.read(), source, F.lit(run["run_time"])))
     final = table.read()
     if final is None:
