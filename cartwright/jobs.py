@@ -23,6 +23,8 @@ from cartwright.sources import csv, landing
 from cartwright.plans.models import WarehouseModels
 from cartwright.sources.store import VersionedTable, write_table
 from cartwright.sources.tables import RawTables
+from cartwright.streaming import feeds
+from cartwright.streaming import ingest as stream_ingest
 from cartwright.workspace import new_workspace
 
 
@@ -522,3 +524,27 @@ def point_in_time_customer_orders(spark: SparkSession, data_dir: str) -> DataFra
 def current_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's open version after the last extract."""
     return history.current_versions(customer_snapshot_check_cols(spark, data_dir))
+
+
+# Streams ------------------------------------------------------------------------
+
+
+def stream_order_dedup_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest delivered version of each order, kept from the order feed read as a stream."""
+    return feeds.dedup_order_stream(spark, data_dir, new_workspace(spark, "stream_dedup"))
+
+
+def stream_order_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order fact kept current from the order and line feeds read as streams."""
+    return feeds.order_fact_stream(spark, data_dir, new_workspace(spark, "stream_fact"))
+
+
+def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily revenue report maintained from the order and line feeds read as streams."""
+    raw_products = RawTables(spark, data_dir).raw_products
+    return feeds.daily_revenue_stream(spark, data_dir, new_workspace(spark, "stream_report"), raw_products)
+
+
+def payload_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders ingested by streaming every landed API batch."""
+    return stream_ingest.ingest_stream(spark, data_dir, new_workspace(spark, "stream_ingest"))
