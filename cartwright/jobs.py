@@ -16,8 +16,20 @@ from pyspark.sql import functions as F
 
 from cartwright import AS_OF, schemas
 from cartwright.functions import midnight_utc
-from cartwright.operators import check_runs, dashboard, history, incremental, ingest, marts, quality, reports
+from cartwright.operators import (
+    check_runs,
+    dashboard,
+    history,
+    incremental,
+    ingest,
+    marts,
+    modeling,
+    quality,
+    reports,
+    sketches,
+)
 from cartwright.plans import history as hist_plan
+from cartwright.plans import warehouse
 from cartwright.plans import incremental as incr_plan
 from cartwright.sources import csv, landing
 from cartwright.plans.models import WarehouseModels
@@ -25,7 +37,7 @@ from cartwright.sources.store import VersionedTable, write_table
 from cartwright.sources.tables import RawTables
 from cartwright.streaming import feeds
 from cartwright.streaming import ingest as stream_ingest
-from cartwright.workspace import new_workspace
+from cartwright.workspace import cut_lineage, new_workspace
 
 
 def models(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> WarehouseModels:
@@ -548,3 +560,98 @@ def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def payload_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders ingested by streaming every landed API batch."""
     return stream_ingest.ingest_stream(spark, data_dir, new_workspace(spark, "stream_ingest"))
+
+
+# Approximate and predictive reports -----------------------------------------------
+
+
+def approx_daily_unique_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct customers per order date and region."""
+    return sketches.approx_daily_unique_customers(models(spark, data_dir).fct_order_items)
+
+
+def approx_order_value_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate percentiles of completed order totals per region."""
+    return sketches.approx_order_value_percentiles(models(spark, data_dir).fct_orders)
+
+
+def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products holding at least 1% of all units sold."""
+    return sketches.top_products_by_units(models(spark, data_dir).fct_order_items)
+
+
+def churn_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of each customer placing no order in the 180 days after the reporting date."""
+    fct = cut_lineage(models(spark, data_dir).fct_orders)
+    model = modeling.fit_churn_model(fct, AS_OF)
+    return modeling.churn_scores(model, fct, AS_OF)
+
+
+def daily_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completed revenue forecast per region for the 30 days after the reporting date."""
+    daily = modeling.daily_completed_revenue(models(spark, data_dir).fct_order_items)
+    return modeling.weekday_forecast(daily, AS_OF)
+
+
+# Whole jobs ----------------------------------------------------------------------
+
+
+def _raw_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    raw = RawTables(spark, data_dir)
+    return {name: getattr(raw, name) for name in schemas.RAW_TABLES}
+
+
+def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the raw tables and write every built table in dependency order; list what was built."""
+    tables = warehouse.build_warehouse(models(spark, data_dir), new_workspace(spark, "warehouse"))
+    return warehouse.build_summary(tables)
+
+
+def warehouse_test_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the warehouse and run the 125 declared checks over raw and built tables."""
+    built = warehouse.build_warehouse(models(spark, data_dir), new_workspace(spark, "warehouse"))
+    return warehouse.run_test_suite({**_raw_tables(spark, data_dir), **built})
+
+
+def raw_csv_export_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export each raw table as headed CSV, read it back with the declared schema and compare."""
+    root = new_workspace(spark, "raw_csv")
+    frames = []
+    for name, table in _raw_tables(spark, data_dir).items():
+        path = f"{root}/{name}"
+        csv.write_csv(table, path)
+        back = csv.read_csv(spark, path, schemas.RAW_TABLES[name])
+        written = table.agg(F.count(F.lit(1)).alias("rows_written")).withColumn("table_name", F.lit(name))
+        read = back.agg(F.count(F.lit(1)).alias("rows_read")).withColumn("table_name", F.lit(name))
+        changed = table.exceptAll(back).agg(F.count(F.lit(1)).alias("rows_changed")).withColumn("table_name", F.lit(name))
+        frames.append(written.join(read, "table_name").join(changed, "table_name"))
+    return _union(frames).select("table_name", "rows_written", "rows_read", "rows_changed")
+
+
+def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the reporting table, apply the default filter and store every figure and series."""
+    root = new_workspace(spark, "dashboard")
+    enriched = write_table(orders_enriched_frame(models(spark, data_dir)), f"{root}/orders_enriched")
+    filtered = dashboard.filter_orders(enriched, DASHBOARD_START, DASHBOARD_END, DASHBOARD_REGIONS)
+    runs = RawTables(spark, data_dir).check_runs
+    figures = {
+        "kpis": dashboard.kpis(filtered),
+        "revenue_over_time": dashboard.revenue_over_time(filtered),
+        "orders_by_region": dashboard.orders_by_region(filtered),
+        "segment_breakdown": dashboard.segment_breakdown(filtered),
+        "status_distribution": dashboard.status_distribution(filtered),
+        "top_categories": dashboard.top_categories(filtered),
+        "filter_domain": dashboard.filter_domain(enriched),
+        "check_summary": check_runs.check_summary(runs),
+        "failed_checks": check_runs.failed_checks(runs),
+        "dataset_volume": dataset_volume(spark, data_dir),
+        "column_null_rates": column_null_rates(spark, data_dir),
+        "referential_integrity": referential_integrity(spark, data_dir),
+    }
+    stored = {name: write_table(df.coalesce(1), f"{root}/{name}") for name, df in figures.items()}
+    return _union(
+        [
+            df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("figure"), "rows")
+            for name, df in stored.items()
+        ]
+    )
