@@ -14,13 +14,15 @@ from pyspark.sql.types import StructType
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
+READ_NULL_MARKER = "\u0000"
+"""What the parser reports for an unquoted empty field when reading: it maps
+to null, while a quoted empty field stays an empty string."""
+
 _COMMON = {
     "header": "true",
     "encoding": "UTF-8",
     "quote": '"',
     "escape": '"',
-    "nullValue": "",
-    "emptyValue": '""',
     "dateFormat": "yyyy-MM-dd",
     "timestampFormat": TIMESTAMP_FORMAT,
 }
@@ -31,6 +33,8 @@ def write_csv(df: DataFrame, path: str) -> None:
     (
         df.write.mode("overwrite")
         .options(**_COMMON)
+        .option("nullValue", "")
+        .option("emptyValue", '""')
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .option("quoteAll", "false")
@@ -43,6 +47,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return (
         spark.read.schema(schema)
         .options(**_COMMON)
+        .option("nullValue", READ_NULL_MARKER)
         .option("multiLine", "true")
         .option("mode", "FAILFAST")
         .option("ignoreLeadingWhiteSpace", "false")
