@@ -39,3 +39,11 @@ def test_versions_are_published_in_order(spark, scratch):
     table.publish(spark.range(5))
     assert table.versions() == [1, 2] and table.read().count() == 5
     assert table.read(1).count() == 3
+
+
+def test_session_settings_size_shuffles():
+    from cartwright import session
+
+    assert session.shuffle_partitions_for(0) == 8
+    assert session.shuffle_partitions_for(100 * 2**40) == 100 * 2**40 // session.ADVISORY_PARTITION_BYTES
+    assert session.SETTINGS["spark.sql.adaptive.skewJoin.enabled"] == "true"
