@@ -655,3 +655,8 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
             for name, df in stored.items()
         ]
     )
+
+
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each monthly first-purchase cohort that buys again in each later month."""
+    return reports.cohort_retention(models(spark, data_dir).fct_orders)

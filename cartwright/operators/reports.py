@@ -127,3 +127,37 @@ def revenue_by_region(monthly: DataFrame) -> DataFrame:
         F.col("order_month").desc_nulls_last(),
         F.col("region_revenue_rank").asc(),
     )
+
+
+def cohort_retention(fct_orders: DataFrame) -> DataFrame:
+    """Monthly customer cohorts by first completed order, and how many return each later month.
+
+    Completed orders are first reduced to one row per customer and month
+    (map-side, so a customer with a huge share of orders costs one row per
+    month); each customer's first month then labels their cohort.
+    """
+    months = (
+        fct_orders.where(F.col("is_completed") & F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+        .select("customer_id", (F.col("order_year") * 12 + F.col("order_month") - 1).alias("month_index"))
+        .groupBy("customer_id", "month_index")
+        .agg(F.count(F.lit(1)).alias("_orders"))
+    )
+    first = months.groupBy("customer_id").agg(F.min("month_index").alias("cohort_index"))
+    active = (
+        months.join(first, "customer_id")
+        .groupBy("cohort_index", (F.col("month_index") - F.col("cohort_index")).alias("months_since_first"))
+        .agg(F.count(F.lit(1)).alias("active_customers"))
+    )
+    size = F.max(F.when(F.col("months_since_first") == 0, F.col("active_customers"))).over(
+        Window.partitionBy("cohort_index")
+    )
+    cohort_month = F.format_string(
+        "%04d-%02d", (F.col("cohort_index") / 12).cast("int"), (F.col("cohort_index") % 12 + 1).cast("int")
+    )
+    return active.select(
+        cohort_month.alias("cohort_month"),
+        F.col("months_since_first").cast("int").alias("months_since_first"),
+        "active_customers",
+        size.alias("cohort_customers"),
+        (F.col("active_customers") * 100.0 / size).alias("retention_pct"),
+    )

@@ -22,6 +22,9 @@ from cartwright.operators import marts, quality, reports
 from cartwright.plans.models import WarehouseModels
 from cartwright.sources.store import write_table
 
+FACT_PARTITIONS = ["order_year", "order_month"]
+"""Facts and the daily report are stored by order month, so date-bounded reads prune folders."""
+
 BUILD_ORDER = [
     "int_order_items_enriched",
     "int_customer_orders",
@@ -37,17 +40,17 @@ def build_warehouse(m: WarehouseModels, root: str) -> dict[str, DataFrame]:
     """Write every built table below ``root``; return scans of the written tables."""
     out: dict[str, DataFrame] = {}
 
-    def put(name: str, df: DataFrame) -> DataFrame:
-        out[name] = write_table(df, f"{root.rstrip('/')}/{name}")
+    def put(name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
+        out[name] = write_table(df, f"{root.rstrip('/')}/{name}", partition_by)
         return out[name]
 
     enriched = put("int_order_items_enriched", m.order_items_enriched)
     summary = put("int_customer_orders", m.customer_orders_summary)
-    put("fct_orders", marts.fct_orders(m.stg_orders, m.order_totals))
-    line_fact = put("fct_order_items", marts.fct_order_items(enriched))
+    put("fct_orders", marts.fct_orders(m.stg_orders, m.order_totals), FACT_PARTITIONS)
+    line_fact = put("fct_order_items", marts.fct_order_items(enriched), FACT_PARTITIONS)
     put("dim_customers", marts.dim_customers(m.stg_customers, summary))
     put("dim_products", marts.dim_products(m.stg_products, marts.product_activity(enriched)))
-    put("rpt_daily_revenue", reports.daily_revenue(line_fact))
+    put("rpt_daily_revenue", reports.daily_revenue(line_fact), FACT_PARTITIONS)
     return out
 
 

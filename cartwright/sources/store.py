@@ -41,12 +41,18 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Replace the table at ``path`` whole and return a scan of what was written."""
-    writer = df.write.mode("overwrite")
+    """Replace the table at ``path`` whole and return a scan of what was written.
+
+    With ``partition_by`` the rows are rebalanced on those columns first:
+    adaptive execution then writes few files per partition value and splits
+    a value holding many rows across several tasks. Readers filtering on the
+    partition columns skip the other folders.
+    """
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+        df.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    else:
+        df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 class VersionedTable:

@@ -47,3 +47,47 @@ def test_session_settings_size_shuffles():
     assert session.shuffle_partitions_for(0) == 8
     assert session.shuffle_partitions_for(100 * 2**40) == 100 * 2**40 // session.ADVISORY_PARTITION_BYTES
     assert session.SETTINGS["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_saved_documents_read_whole_and_missing_arrays_are_empty(spark, scratch):
+    import json
+    import os
+
+    import pytest
+
+    from cartwright.operators import ingest
+    from cartwright.sources import documents
+
+    os.makedirs(f"{scratch}/api")
+    # Made-up shop-API responses; the second has no carts array at all.
+    docs = [
+        {"batch_timestamp": "2024-01-01T00:00:00", "users": [{"id": 1, "firstName": "Ana"}], "carts": [{"id": 1, "userId": 1, "products": [{"id": 5, "price": 0.125}]}]},
+        {"batch_timestamp": "2024-01-02T00:00:00", "users": []},
+    ]
+    for i, d in enumerate(docs):
+        with open(f"{scratch}/api/b{i}.json", "w", encoding="utf-8") as fh:
+            json.dump(d, fh, indent=2)
+    batches = documents.read_api_responses(spark, f"{scratch}/api")
+    summary = {r.batch_timestamp: (r.orders, r.line_items, r.customers) for r in ingest.batch_summary(batches).collect()}
+    assert summary == {"2024-01-01T00:00:00": (1, 1, 1), "2024-01-02T00:00:00": (0, 0, 0)}
+    with open(f"{scratch}/api/bad.json", "w", encoding="utf-8") as fh:
+        fh.write('{"batch_timestamp": "2024-01-03T00:00:00", "users": [')
+    with pytest.raises(Exception):
+        documents.read_api_responses(spark, f"{scratch}/api").collect()
+
+
+def test_check_run_files(spark, scratch):
+    import json
+    import os
+
+    from cartwright.operators import check_runs
+    from cartwright.sources import documents
+
+    os.makedirs(f"{scratch}/runs")
+    # A made-up stored test run.
+    run = {"invocation_id": "r1", "generated_at": "2026-01-01T00:00:00Z", "results": [
+        {"unique_id": "a", "status": "pass", "failures": 0}, {"unique_id": "b", "status": "fail", "failures": 3, "message": "m"}]}
+    with open(f"{scratch}/runs/run.json", "w", encoding="utf-8") as fh:
+        json.dump(run, fh, indent=2)
+    flat = check_runs.read_check_results(documents.read_check_run_files(spark, f"{scratch}/runs"))
+    assert [(r.pos, r.unique_id, r.status) for r in flat.orderBy("pos").collect()] == [(0, "a", "pass"), (1, "b", "fail")]

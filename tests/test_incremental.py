@@ -4,7 +4,6 @@ import os
 from datetime import date
 
 import pytest
-from pyspark.sql import functions as F
 
 from cartwright import jobs
 from cartwright.operators import incremental
@@ -134,4 +133,3 @@ def test_late_arrival_lateness_counts(spark):
     r = incremental.late_arrival_profile(df).collect()[0]
     assert (r.rows_loaded, r.late_rows, r.future_rows, r.undated_rows, r.max_lateness_days) == (4, 1, 1, 1, 9)
     assert r.ingest_date == date(2025, 5, 10)
-    assert F is not None
