@@ -40,9 +40,14 @@ from cartwright.streaming import ingest as stream_ingest
 from cartwright.workspace import cut_lineage, new_workspace
 
 
-def models(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> WarehouseModels:
-    """The model graph over the raw feeds in ``data_dir``."""
-    return WarehouseModels.from_raw(RawTables(spark, data_dir), as_of)
+def models(spark: SparkSession, data_dir: str, as_of: date = AS_OF, shared_staging: bool = False) -> WarehouseModels:
+    """The model graph over the raw feeds in ``data_dir``.
+
+    ``shared_staging`` is for jobs that build several models from the same
+    staged feeds: the current orders and lines are checkpointed once instead
+    of being reduced from the raw feeds for every model.
+    """
+    return WarehouseModels.from_raw(RawTables(spark, data_dir), as_of, checkpoint_staging=shared_staging)
 
 
 # Staging -------------------------------------------------------------------
@@ -163,13 +168,16 @@ def orders_enriched_frame(m: WarehouseModels) -> DataFrame:
 
 def orders_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the one-row-per-order reporting table."""
-    return _stored(spark, orders_enriched_frame(models(spark, data_dir)), "orders_enriched")
+    return _stored(spark, orders_enriched_frame(models(spark, data_dir, shared_staging=True)), "orders_enriched")
 
 
 def filtered_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reporting orders of the default dashboard filter."""
     return dashboard.filter_orders(
-        orders_enriched_frame(models(spark, data_dir)), DASHBOARD_START, DASHBOARD_END, DASHBOARD_REGIONS
+        orders_enriched_frame(models(spark, data_dir, shared_staging=True)),
+        DASHBOARD_START,
+        DASHBOARD_END,
+        DASHBOARD_REGIONS,
     )
 
 
@@ -180,38 +188,38 @@ def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order revenue per calendar month."""
-    return dashboard.revenue_over_time(orders_enriched_frame(models(spark, data_dir)))
+    return dashboard.revenue_over_time(orders_enriched_frame(models(spark, data_dir, shared_staging=True)))
 
 
 def orders_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order count per region, largest first."""
-    return dashboard.orders_by_region(orders_enriched_frame(models(spark, data_dir)))
+    return dashboard.orders_by_region(orders_enriched_frame(models(spark, data_dir, shared_staging=True)))
 
 
 def segment_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order rows per customer segment with shares."""
-    return dashboard.segment_breakdown(orders_enriched_frame(models(spark, data_dir)))
+    return dashboard.segment_breakdown(orders_enriched_frame(models(spark, data_dir, shared_staging=True)))
 
 
 def status_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order rows per status with shares."""
-    return dashboard.status_distribution(orders_enriched_frame(models(spark, data_dir)))
+    return dashboard.status_distribution(orders_enriched_frame(models(spark, data_dir, shared_staging=True)))
 
 
 def filter_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Date bounds and sorted regions for the dashboard filter."""
-    return dashboard.filter_domain(orders_enriched_frame(models(spark, data_dir)))
+    return dashboard.filter_domain(orders_enriched_frame(models(spark, data_dir, shared_staging=True)))
 
 
 def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten categories with most order revenue, ascending."""
-    return dashboard.top_categories(orders_enriched_frame(models(spark, data_dir)))
+    return dashboard.top_categories(orders_enriched_frame(models(spark, data_dir, shared_staging=True)))
 
 
 def enriched_orders_csv_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the reporting table as headed CSV and read it back with declared types."""
     path = f"{new_workspace(spark, 'orders_enriched_csv')}/orders_enriched"
-    csv.write_csv(orders_enriched_frame(models(spark, data_dir)), path)
+    csv.write_csv(orders_enriched_frame(models(spark, data_dir, shared_staging=True)), path)
     return csv.read_csv(spark, path, schemas.ORDERS_ENRICHED)
 
 
@@ -279,7 +287,7 @@ def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact keys without a parent row in the facts and dimensions they point to."""
-    m = models(spark, data_dir)
+    m = models(spark, data_dir, shared_staging=True)
     links = [
         ("fct_orders.customer_id", m.fct_orders, "customer_id", m.dim_customers, "customer_id"),
         ("fct_order_items.order_id", m.fct_order_items, "order_id", m.fct_orders, "order_id"),
@@ -316,7 +324,7 @@ def check_positive_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_revenue_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders whose total differs from their line facts by more than a cent."""
-    m = models(spark, data_dir)
+    m = models(spark, data_dir, shared_staging=True)
     return quality.revenue_consistency(m.fct_orders, m.fct_order_items)
 
 
@@ -603,13 +611,13 @@ def _raw_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the raw tables and write every built table in dependency order; list what was built."""
-    tables = warehouse.build_warehouse(models(spark, data_dir), new_workspace(spark, "warehouse"))
+    tables = warehouse.build_warehouse(models(spark, data_dir, shared_staging=True), new_workspace(spark, "warehouse"))
     return warehouse.build_summary(tables)
 
 
 def warehouse_test_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the warehouse and run the 125 declared checks over raw and built tables."""
-    built = warehouse.build_warehouse(models(spark, data_dir), new_workspace(spark, "warehouse"))
+    built = warehouse.build_warehouse(models(spark, data_dir, shared_staging=True), new_workspace(spark, "warehouse"))
     return warehouse.run_test_suite({**_raw_tables(spark, data_dir), **built})
 
 
@@ -631,7 +639,7 @@ def raw_csv_export_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the reporting table, apply the default filter and store every figure and series."""
     root = new_workspace(spark, "dashboard")
-    enriched = write_table(orders_enriched_frame(models(spark, data_dir)), f"{root}/orders_enriched")
+    enriched = write_table(orders_enriched_frame(models(spark, data_dir, shared_staging=True)), f"{root}/orders_enriched")
     filtered = dashboard.filter_orders(enriched, DASHBOARD_START, DASHBOARD_END, DASHBOARD_REGIONS)
     runs = RawTables(spark, data_dir).check_runs
     figures = {

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 
 from cartwright import AS_OF
 from cartwright.operators import marts, reports, staging
+from cartwright.workspace import cut_lineage
 
 
 class WarehouseModels:
@@ -28,25 +29,37 @@ class WarehouseModels:
         raw_products: DataFrame | None = None,
         raw_customers: DataFrame | None = None,
         as_of: date = AS_OF,
+        checkpoint_staging: bool = False,
     ):
         self.raw_orders = raw_orders
         self.raw_order_items = raw_order_items
         self.raw_products = raw_products
         self.raw_customers = raw_customers
         self.as_of = as_of
+        self.checkpoint_staging = checkpoint_staging
 
     @classmethod
-    def from_raw(cls, raw, as_of: date = AS_OF) -> "WarehouseModels":
-        """Models over a ``RawTables`` handle."""
-        return cls(raw.raw_orders, raw.raw_order_items, raw.raw_products, raw.raw_customers, as_of)
+    def from_raw(cls, raw, as_of: date = AS_OF, checkpoint_staging: bool = False) -> "WarehouseModels":
+        """Models over a ``RawTables`` handle.
+
+        ``checkpoint_staging`` writes the staged orders and lines once to the
+        shared checkpoint folder: a job that reads them for several models
+        then reduces each feed to its current rows (a full shuffle) once
+        instead of once per model, and recovers from the checkpoint, not the
+        raw feeds, after losing an executor.
+        """
+        return cls(raw.raw_orders, raw.raw_order_items, raw.raw_products, raw.raw_customers, as_of, checkpoint_staging)
+
+    def _staged(self, df: DataFrame) -> DataFrame:
+        return cut_lineage(df) if self.checkpoint_staging else df
 
     @cached_property
     def stg_orders(self) -> DataFrame:
-        return staging.stg_orders(self.raw_orders)
+        return self._staged(staging.stg_orders(self.raw_orders))
 
     @cached_property
     def stg_order_items(self) -> DataFrame:
-        return staging.stg_order_items(self.raw_order_items)
+        return self._staged(staging.stg_order_items(self.raw_order_items))
 
     @cached_property
     def stg_products(self) -> DataFrame:
