@@ -19,9 +19,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartwright import schemas
+from cartwright.functions import cents_to_euros
 from cartwright.operators import marts, reports
 from cartwright.operators.staging import clean_orders, price_order_items, stg_products
 from cartwright.sources.store import VersionedTable
+from cartwright.streaming.changelog import EPOCH, ChangeLog
 
 ORDER_FIELDS = [f.name for f in schemas.RAW_ORDERS.fields]
 ITEM_FIELDS = [f.name for f in schemas.RAW_ORDER_ITEMS.fields]
@@ -179,15 +181,139 @@ def dedup_order_stream(
     interval: str | None = None,
     files_per_trigger: int | None = None,
 ) -> DataFrame | None:
-    """Keep the latest delivered version of each order from the order feed stream."""
-    table = VersionedTable(spark, f"{root}/orders_latest")
+    """Keep the latest delivered version of each order from the order feed stream.
+
+    The state store holds the latest row per order; each micro-batch appends
+    only the orders it changed to a change log. A bounded run publishes the
+    deduplicated table at the end.
+    """
+    log = ChangeLog(spark, f"{root}/orders_latest_changes")
     stream = latest_rows(feed_stream(spark, landing, "raw_orders", schemas.RAW_ORDERS, files_per_trigger), "order_id")
+    _run(stream, lambda batch, epoch_id: log.append(batch, epoch_id), f"{root}/_checkpoints/orders_latest", available_now, interval)
+    table = VersionedTable(spark, f"{root}/orders_latest")
+    return log.publish_current("order_id", F.col("ingested_at"), table)
 
-    def sink(batch: DataFrame, epoch_id: int) -> None:
-        table.publish(merge_latest(table.read(), batch, "order_id"))
 
-    _run(stream, sink, f"{root}/_checkpoints/orders_latest", available_now, interval)
-    return table.read()
+# Order fact stream: line deltas, then per-order state ----------------------------------
+
+LINE_STATE = "ingested_at timestamp, has_order boolean, order_id long, has_quantity boolean, quantity long, has_cents boolean, cents long"
+LINE_DELTA = "order_id long, line_delta int, quantity_delta long, cents_delta long"
+
+
+def _contribution(order_id, quantity, cents, sign: int) -> dict:
+    value = None if quantity is None or cents is None else sign * quantity * cents
+    return {
+        "order_id": order_id,
+        "line_delta": sign,
+        "quantity_delta": None if quantity is None else sign * quantity,
+        "cents_delta": value,
+    }
+
+
+def line_deltas(key, batches, state):
+    """Per line: when a newer version arrives, retract the old version's totals from its order and add the new.
+
+    A helper run per line id by ``applyInPandasWithState``; the state is the
+    line's current version. Nulls travel as flags beside zero-filled values
+    so ids never pass through floating point.
+    """
+    import pandas as pd
+
+    rows = pd.concat(list(batches), ignore_index=True)
+    newest = rows.loc[rows["ingested_at"].idxmax()]
+    out = []
+    if state.exists:
+        old_ts, had_order, old_order, had_qty, old_qty, had_cents, old_cents = state.get
+        if not newest["ingested_at"] > pd.Timestamp(old_ts):
+            return
+        if had_order:
+            out.append(_contribution(int(old_order), int(old_qty) if had_qty else None, int(old_cents) if had_cents else None, -1))
+    has_order, has_qty, has_cents = bool(newest["has_order"]), bool(newest["has_quantity"]), bool(newest["has_cents"])
+    if has_order:
+        out.append(
+            _contribution(
+                int(newest["order_id"]),
+                int(newest["quantity"]) if has_qty else None,
+                int(newest["cents"]) if has_cents else None,
+                1,
+            )
+        )
+    state.update(
+        (
+            newest["ingested_at"].to_pydatetime(),
+            has_order,
+            int(newest["order_id"]),
+            has_qty,
+            int(newest["quantity"]),
+            has_cents,
+            int(newest["cents"]),
+        )
+    )
+    if out:
+        frame = pd.DataFrame(out, columns=["order_id", "line_delta", "quantity_delta", "cents_delta"])
+        yield frame.astype({"order_id": "int64", "line_delta": "int32", "quantity_delta": "Int64", "cents_delta": "Int64"})
+
+
+def line_delta_stream(items: DataFrame) -> DataFrame:
+    """Signed changes to per-order line totals, from the line feed stream."""
+    flagged = items.select(
+        "order_item_id",
+        "ingested_at",
+        F.col("order_id").isNotNull().alias("has_order"),
+        F.coalesce("order_id", F.lit(0).cast("long")).alias("order_id"),
+        F.col("quantity").isNotNull().alias("has_quantity"),
+        F.coalesce(F.col("quantity").cast("long"), F.lit(0).cast("long")).alias("quantity"),
+        F.col("unit_price_cents").isNotNull().alias("has_cents"),
+        F.coalesce("unit_price_cents", F.lit(0).cast("long")).alias("cents"),
+    )
+    return flagged.groupBy("order_item_id").applyInPandasWithState(
+        line_deltas, LINE_DELTA, LINE_STATE, "append", "NoTimeout"
+    )
+
+
+def order_state_stream(orders: DataFrame, deltas: DataFrame) -> DataFrame:
+    """Per order: its latest header row and the running line totals, kept in the state store."""
+    o = orders.select(
+        "order_id",
+        F.struct(*ORDER_FIELDS).alias("order_row"),
+        F.col("ingested_at").alias("_ts"),
+        F.lit(None).cast("int").alias("line_delta"),
+        F.lit(None).cast("long").alias("quantity_delta"),
+        F.lit(None).cast("long").alias("cents_delta"),
+    )
+    d = deltas.select(
+        "order_id",
+        F.lit(None).cast(schemas.RAW_ORDERS).alias("order_row"),
+        F.lit(None).cast("timestamp").alias("_ts"),
+        "line_delta",
+        "quantity_delta",
+        "cents_delta",
+    )
+    return o.unionByName(d).groupBy("order_id").agg(
+        F.max_by("order_row", "_ts").alias("order_row"),
+        F.sum("line_delta").alias("lines"),
+        F.sum("quantity_delta").alias("quantity"),
+        F.sum("cents_delta").alias("cents"),
+    )
+
+
+def fact_changes(order_state: DataFrame) -> DataFrame:
+    """Fact rows of changed orders, or a deletion marker for orders that are not (or no longer) clean."""
+    totals = order_state.select(
+        "order_id",
+        cents_to_euros(F.col("cents")).alias("total_amount"),
+        F.col("quantity").alias("item_count"),
+        F.col("lines").cast("long").alias("line_item_count"),
+    )
+    headers = order_state.where(F.col("order_row").isNotNull()).select("order_row.*").drop("ingested_at")
+    facts = marts.fct_orders(clean_orders(headers), totals)
+    kept = facts.select(F.lit(False).alias("deleted"), *facts.columns)
+    dropped = order_state.select("order_id").join(facts.select("order_id"), "order_id", "left_anti")
+    markers = dropped.select(
+        F.lit(True).alias("deleted"),
+        *[F.col(c) if c == "order_id" else F.lit(None).cast(facts.schema[c].dataType).alias(c) for c in facts.columns],
+    )
+    return kept.unionByName(markers)
 
 
 def order_fact_stream(
@@ -198,18 +324,40 @@ def order_fact_stream(
     interval: str | None = None,
     files_per_trigger: int | None = None,
 ) -> DataFrame | None:
-    """Keep the order fact current from the order and line feed streams."""
-    state = OrderFeedState(spark, root)
-    orders = feed_stream(spark, landing, "raw_orders", schemas.RAW_ORDERS, files_per_trigger)
+    """Keep the order fact current from the order and line feed streams.
+
+    Two chained queries: the first turns line versions into signed deltas
+    (retracting a replaced version from whichever order held it) and writes
+    them with the exactly-once file sink; the second keeps each order's
+    latest header and running totals in the state store and appends the
+    changed fact rows to a change log. Work per micro-batch follows the
+    changes, never the size of the fact.
+    """
+    deltas_path = f"{root}/line_deltas"
     items = feed_stream(spark, landing, "raw_order_items", schemas.RAW_ORDER_ITEMS, files_per_trigger)
+    writer = (
+        line_delta_stream(items)
+        .writeStream.format("parquet")
+        .option("path", deltas_path)
+        .option("checkpointLocation", f"{root}/_checkpoints/line_deltas")
+        .outputMode("append")
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval or "5 minutes")
+    lines_query = writer.start()
+    if available_now:
+        lines_query.awaitTermination()
 
-    def sink(batch: DataFrame, epoch_id: int) -> None:
-        changed_orders, changed_items = _split(batch)
-        touched = state.apply(changed_orders, changed_items)
-        state.upsert_fact(touched)
+    log = ChangeLog(spark, f"{root}/fct_orders_changes")
+    orders = feed_stream(spark, landing, "raw_orders", schemas.RAW_ORDERS, files_per_trigger)
+    deltas = spark.readStream.schema(LINE_DELTA).parquet(deltas_path)
+    state = order_state_stream(orders, deltas)
+    _run(state, lambda batch, epoch_id: log.append(fact_changes(batch), epoch_id), f"{root}/_checkpoints/order_fact", available_now, interval)
 
-    _run(_latest_of_both(orders, items), sink, f"{root}/_checkpoints/order_fact", available_now, interval)
-    return state.fact.read()
+    current = log.current("order_id", F.col(EPOCH))
+    if current is None:
+        return None
+    table = VersionedTable(spark, f"{root}/fct_orders")
+    return table.publish(current.where(~F.col("deleted")).drop("deleted"))
 
 
 def daily_revenue_stream(

@@ -2,49 +2,69 @@
 
 Landed batch files are read as a file stream with the declared nested
 schema. Each micro-batch is reshaped into orders, lines, customers and
-products (row-local array functions, no shuffle) and upserted by key. Ids
-derive from the batch timestamp, so a batch landed twice, replayed after a
-failure or read again after a restart rewrites the same rows.
+products (row-local array functions, no shuffle) and appended to one change
+log per table; the tables are the latest row per key over their logs, and a
+bounded run publishes them at the end. Ids derive from the batch timestamp,
+so a batch landed twice, replayed after a failure or read again after a
+restart yields the same keys and values.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwright import schemas
 from cartwright.operators import ingest
 from cartwright.sources.store import VersionedTable
-from cartwright.streaming.feeds import merge_latest
+from cartwright.streaming.changelog import ChangeLog
+
+# Which row of a key wins: the greatest batch timestamp, then the later entry within the batch.
+WINNER: dict[str, tuple[str, list[str]]] = {
+    "orders": ("order_id", ["batch_timestamp"]),
+    "order_items": ("order_item_id", ["batch_timestamp"]),
+    "customers": ("customer_id", ["batch_timestamp", "user_pos"]),
+    "products": ("product_id", ["batch_timestamp"]),
+}
+
+
+def _winner(name: str) -> tuple[str, Column]:
+    key, cols = WINNER[name]
+    return key, F.struct(*cols)
 
 
 class IngestTables:
-    """Versioned orders, lines, customers and products written by the ingester."""
+    """Change logs and published tables of orders, lines, customers and products."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.orders = VersionedTable(spark, f"{root}/orders")
-        self.order_items = VersionedTable(spark, f"{root}/order_items")
-        self.customers = VersionedTable(spark, f"{root}/customers")
-        self.products = VersionedTable(spark, f"{root}/products")
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.logs = {name: ChangeLog(spark, f"{self.root}/{name}_changes") for name in WINNER}
 
-    def load(self, landed: DataFrame) -> None:
-        """Reshape landed batches and upsert every table by key, latest batch winning."""
+    def load(self, landed: DataFrame, epoch_id: int) -> None:
+        """Reshape one micro-batch of landed batches and append each table's rows."""
         batches = ingest.distinct_batches(landed)
-        orders = ingest.carts_to_orders(batches)
-        items = ingest.carts_to_order_items(batches)
-        customers = ingest.users_to_customers(batches, with_position=True).where(F.col("customer_id").isNotNull())
-        products = ingest.carts_to_products(batches).where(F.col("product_id").isNotNull())
-        # Within a batch the later user entry wins; order rows compare (batch, position).
-        customers = customers.withColumn("_rank", F.struct("batch_timestamp", "user_pos")).drop("user_pos")
-        self.orders.publish(merge_latest(self.orders.read(), orders, "order_id", "batch_timestamp"))
-        self.order_items.publish(merge_latest(self.order_items.read(), items, "order_item_id", "batch_timestamp"))
-        self.customers.publish(merge_latest(self.customers.read(), _one_per_key(customers, "customer_id"), "customer_id", "_rank"))
-        self.products.publish(merge_latest(self.products.read(), _one_per_key(products, "product_id", "batch_timestamp"), "product_id", "batch_timestamp"))
+        rows = {
+            "orders": ingest.carts_to_orders(batches),
+            "order_items": ingest.carts_to_order_items(batches),
+            "customers": ingest.users_to_customers(batches, with_position=True).where(F.col("customer_id").isNotNull()),
+            "products": ingest.carts_to_products(batches).where(F.col("product_id").isNotNull()),
+        }
+        for name, df in rows.items():
+            self.logs[name].append(df, epoch_id)
 
+    def current(self, name: str) -> DataFrame | None:
+        key, order = _winner(name)
+        return self.logs[name].current(key, order)
 
-def _one_per_key(rows: DataFrame, key: str, order_col: str = "_rank") -> DataFrame:
-    cols = rows.columns
-    return rows.groupBy(key).agg(F.max_by(F.struct(*cols), F.col(order_col)).alias("_r")).select("_r.*")
+    def publish(self) -> dict[str, DataFrame | None]:
+        """Publish every table's current rows as its next version."""
+        out = {}
+        for name in WINNER:
+            key, order = _winner(name)
+            table = VersionedTable(self.spark, f"{self.root}/{name}")
+            out[name] = self.logs[name].publish_current(key, order, table)
+        return out
 
 
 def ingest_stream(
@@ -61,13 +81,10 @@ def ingest_stream(
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     stream = reader.parquet(landing)
-
-    def sink(batch: DataFrame, epoch_id: int) -> None:
-        tables.load(batch)
-
-    writer = stream.writeStream.option("checkpointLocation", f"{root}/_checkpoints/ingest").foreachBatch(sink)
+    writer = stream.writeStream.option("checkpointLocation", f"{root}/_checkpoints/ingest").foreachBatch(tables.load)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     query = writer.start()
     if available_now:
         query.awaitTermination()
-    return tables.orders.read()
+        return tables.publish()["orders"]
+    return tables.current("orders")

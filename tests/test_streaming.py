@@ -88,4 +88,52 @@ def test_ingest_stream_with_relanded_batches(spark, small_dir, scratch):
     assert _same(expected, result.select(expected.columns))
     assert result.count() == result.select("order_id").distinct().count()
     tables = stream_ingest.IngestTables(spark, root)
-    assert _same(jobs.carts_to_order_items(spark, small_dir).drop("batch_timestamp"), tables.order_items.read().drop("batch_timestamp"))
+    items = tables.current("order_items")
+    assert _same(jobs.carts_to_order_items(spark, small_dir), items)
+    customers = tables.current("customers").drop("batch_timestamp", "user_pos")
+    assert _same(jobs.load_batches_customers(spark, small_dir).join(customers.select("customer_id"), "customer_id", "left_semi"), customers)
+
+
+def _arrow(df):
+    """The rows of a small DataFrame as an Arrow table with the same column types."""
+    import pyarrow as pa
+
+    types = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string(), "date": pa.date32(), "timestamp": pa.timestamp("us", tz="UTC")}
+    schema = pa.schema([(f.name, types[f.dataType.simpleString()]) for f in df.schema.fields])
+    return pa.Table.from_pylist([r.asDict() for r in df.collect()], schema=schema)
+
+
+def test_fact_stream_moves_a_line_between_orders(spark, scratch):
+    import os
+    from datetime import date, datetime, timezone
+
+    import pyarrow as pa
+
+    from cartwright import schemas
+    from cartwright.plans.models import WarehouseModels
+
+    landing, root = f"{scratch}/landing", f"{scratch}/out"
+    os.makedirs(landing)
+    t1, t2 = datetime(2025, 1, 1, tzinfo=timezone.utc), datetime(2025, 1, 2, tzinfo=timezone.utc)
+    # Made-up feed rows: line 10 first lands in order 1, then is re-delivered in order 2;
+    # order 3 turns into a test order.
+    orders = [
+        (1, 5, date(2025, 1, 1), "completed", "N", "EUR", t1),
+        (2, 5, date(2025, 1, 1), "pending", "N", "EUR", t1),
+        (3, 6, date(2025, 1, 1), "pending", "N", "EUR", t1),
+        (3, 6, date(2025, 1, 1), "TEST", "N", "EUR", t2),
+    ]
+    items = [(10, 1, 7, 2, 250, t1), (11, 1, 7, None, 100, t1), (10, 2, 7, 3, 250, t2), (12, 3, 7, 1, 100, t1)]
+    o = spark.createDataFrame(orders, schemas.RAW_ORDERS)
+    i = spark.createDataFrame(items, schemas.RAW_ORDER_ITEMS)
+    for k, (od, it) in enumerate([(o.where("ingested_at < '2025-01-02'"), i.where("ingested_at < '2025-01-02'")),
+                                  (o.where("ingested_at >= '2025-01-02'"), i.where("ingested_at >= '2025-01-02'"))]):
+        import pyarrow.parquet as pq
+
+        pq.write_table(_arrow(od), f"{landing}/raw_orders-{k}.parquet")
+        pq.write_table(_arrow(it), f"{landing}/raw_order_items-{k}.parquet")
+        result = feeds.order_fact_stream(spark, landing, root, files_per_trigger=1)
+    expected = WarehouseModels(o, i).fct_orders
+    assert _same(expected, result)
+    rows = {r.order_id: (r.line_item_count, r.item_count) for r in result.collect()}
+    assert rows == {1: (1, 0), 2: (1, 3)}
