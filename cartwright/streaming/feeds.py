@@ -1,13 +1,16 @@
-"""Streams of the raw order and line feeds, kept as current tables and facts.
+"""Streams of the raw order and line feeds: deduplicated orders, the order fact, the daily report.
 
-The latest row per key lives in Spark's state store: each feed stream is a
+The latest row per key lives in Spark's state store: a feed stream is a
 streaming ``max_by`` aggregation by key in update mode, so a micro-batch
-emits only the keys it touched. A ``foreachBatch`` sink upserts those keys
-into versioned tables and recomputes what depends on them (fact rows of the
-touched orders, report groups those orders enter or leave). Sinks are
-idempotent: a micro-batch replayed after a failure rewrites the same rows.
-Checkpoints record processed files and the state store, so a restarted query
-resumes where it stopped.
+emits only the keys it touched. Sinks are idempotent: a micro-batch replayed
+after a failure rewrites the same rows. Checkpoints record processed files
+and the state store, so a restarted query resumes where it stopped.
+
+* Deduplicated orders: changed orders are appended to a change log.
+* Order fact: line versions become signed per-order deltas, which a
+  per-order state aggregation turns into changed fact rows.
+* Daily report: the groups touched orders enter or leave are recomputed from
+  the current line fact (distinct counts do not decompose into deltas).
 """
 
 from __future__ import annotations
@@ -73,13 +76,16 @@ def _replace_keys(current: DataFrame | None, keys: DataFrame, rows: DataFrame, o
 
 
 class OrderFeedState:
-    """Versioned current-order, current-line and fact tables below one folder."""
+    """Versioned current-order, current-line, line-fact and report tables below one folder.
+
+    Used by the daily report stream, whose distinct counts are recomputed for
+    the groups a micro-batch touches from the current line fact.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.orders = VersionedTable(spark, f"{root}/current_orders")
         self.items = VersionedTable(spark, f"{root}/current_order_items")
-        self.fact = VersionedTable(spark, f"{root}/fct_orders")
         self.line_fact = VersionedTable(spark, f"{root}/fct_order_items")
         self.report = VersionedTable(spark, f"{root}/rpt_daily_revenue")
 
@@ -105,12 +111,6 @@ class OrderFeedState:
         lines = price_order_items(self._items.join(touched, "order_id", "left_semi"))
         return orders, lines
 
-    def upsert_fact(self, touched: DataFrame) -> DataFrame:
-        """Recompute the fact rows of the touched orders; orders no longer clean drop out."""
-        orders, lines = self.stg(touched)
-        rows = marts.fct_orders(orders, marts.order_totals(lines))
-        return self.fact.publish(_replace_keys(self.fact.read(), touched, rows, ["order_id"]))
-
     def upsert_report(self, touched: DataFrame, products: DataFrame) -> DataFrame:
         """Recompute the daily report groups the touched orders left or entered."""
         orders, lines = self.stg(touched)

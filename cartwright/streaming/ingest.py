@@ -86,5 +86,9 @@ def ingest_stream(
     query = writer.start()
     if available_now:
         query.awaitTermination()
-        return tables.publish()["orders"]
-    return tables.current("orders")
+        orders = tables.publish()["orders"]
+    else:
+        orders = tables.current("orders")
+    if orders is None:
+        return None
+    return orders.select(*schemas.BATCH_ORDER.fieldNames(), "batch_timestamp")

@@ -91,3 +91,17 @@ def test_check_run_files(spark, scratch):
         json.dump(run, fh, indent=2)
     flat = check_runs.read_check_results(documents.read_check_run_files(spark, f"{scratch}/runs"))
     assert [(r.pos, r.unique_id, r.status) for r in flat.orderBy("pos").collect()] == [(0, "a", "pass"), (1, "b", "fail")]
+
+
+def test_crlf_csv_with_doubled_quotes(spark, scratch):
+    import os
+
+    from cartwright.sources import csv as csv_io
+
+    os.makedirs(f"{scratch}/seed")
+    # A made-up catalogue export with CRLF line ends and a doubled quote inside a quoted field.
+    text = 'product_id,product_name,category,subcategory,unit_price_cents\r\n1,"Lamp 12"" brass",Home,Lighting,4599\r\n2,Mug,Home,Kitchen,899\r\n'
+    with open(f"{scratch}/seed/raw_products.csv", "w", encoding="utf-8", newline="") as fh:
+        fh.write(text)
+    rows = csv_io.read_csv(spark, f"{scratch}/seed", schemas.RAW_PRODUCTS).orderBy("product_id").collect()
+    assert [tuple(r) for r in rows] == [(1, 'Lamp 12" brass', "Home", "Lighting", 4599), (2, "Mug", "Home", "Kitchen", 899)]
