@@ -69,8 +69,13 @@ def require_unique_key(source: DataFrame, key: str = KEY) -> None:
 
 
 def version_id(key: Column, updated_at: Column) -> Column:
-    """Stable hash of the key and the version's update time."""
-    return F.md5(F.concat_ws("|", key.cast("string"), F.date_format(updated_at, "yyyy-MM-dd HH:mm:ss")))
+    """Stable hash of 'key|update time' (either side empty when null)."""
+    text = F.concat(
+        F.coalesce(key.cast("string"), F.lit("")),
+        F.lit("|"),
+        F.coalesce(F.date_format(updated_at, "yyyy-MM-dd HH:mm:ss"), F.lit("")),
+    )
+    return F.md5(text)
 
 
 def _ts(value: datetime | Column) -> Column:

@@ -51,9 +51,9 @@ def reference_timestamp_history(runs):
                 continue
             if v is not None:
                 v["valid_to"] = upd
-            parts = [str(key)] + ([upd.strftime("%Y-%m-%d %H:%M:%S")] if upd else [])
+            text = f"{key}|{upd.strftime('%Y-%m-%d %H:%M:%S') if upd else ''}"
             versions.append(
-                {"customer_id": key, **row, "version_id": hashlib.md5("|".join(parts).encode()).hexdigest(),
+                {"customer_id": key, **row, "version_id": hashlib.md5(text.encode()).hexdigest(),
                  "updated_at": upd, "valid_from": upd, "valid_to": None}
             )
     return versions
