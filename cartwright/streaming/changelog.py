@@ -1,8 +1,9 @@
 """Append-only change logs written by streaming sinks.
 
 A micro-batch sink writes only the rows its batch changed, into a folder
-named by the batch id. Writing that folder again (a batch replayed after a
-failure) replaces it, so the log is exactly-once without a transaction. The
+named by the batch id. A batch replayed after a failure finds its folder
+committed and writes nothing, so the log is exactly-once without a
+transaction. The
 current table is the latest row per key over all committed folders; a
 bounded run ends by publishing that view as a versioned table.
 """
@@ -25,8 +26,14 @@ class ChangeLog:
         self.root = root.rstrip("/")
 
     def append(self, changes: DataFrame, epoch_id: int) -> None:
-        """Write one micro-batch's changes; a replay of the same batch rewrites the same folder."""
-        changes.write.mode("overwrite").parquet(f"{self.root}/{EPOCH}={epoch_id:012d}")
+        """Write one micro-batch's changes once.
+
+        A replayed batch whose folder already committed is skipped; a folder
+        left half-written by an earlier attempt of the same batch is replaced.
+        """
+        folder = f"{self.root}/{EPOCH}={epoch_id:012d}"
+        if not is_complete(self.spark, folder):
+            changes.write.mode("overwrite").parquet(folder)
 
     def changes(self) -> DataFrame | None:
         """Every committed change, with the batch id it came from."""
