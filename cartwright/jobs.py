@@ -616,9 +616,19 @@ def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_test_suite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the warehouse and run the 125 declared checks over raw and built tables."""
-    built = warehouse.build_warehouse(models(spark, data_dir, shared_staging=True), new_workspace(spark, "warehouse"))
-    return warehouse.run_test_suite({**_raw_tables(spark, data_dir), **built})
+    """Build the warehouse, run the 125 declared checks and store the run; return its results.
+
+    The stored run is one JSON document in the test-run format the quality
+    reports read (``read_check_results`` and friends).
+    """
+    root = new_workspace(spark, "warehouse")
+    built = warehouse.build_warehouse(models(spark, data_dir, shared_staging=True), root)
+    results = write_table(warehouse.run_test_suite({**_raw_tables(spark, data_dir), **built}), f"{root}/test_results")
+    run_id = root.rsplit("/", 1)[-1]
+    warehouse.as_check_run(results, run_id, datetime.combine(AS_OF, datetime.min.time(), timezone.utc)).write.json(
+        f"{root}/test_runs/{run_id}"
+    )
+    return results
 
 
 def raw_csv_export_reload(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -199,8 +199,8 @@ def replay_log(raw_orders: DataFrame, raw_order_items: DataFrame, start_date: da
     thresholds = _slice_thresholds(
         clean_orders(order_versions, keep=("day",)), days, start_date
     )
-    # One row per load day: a bounded table, broadcast to the event rows.
-    selected = cleaned.join(F.broadcast(thresholds.withColumnRenamed("day", "run_day")), "run_day").where(
+    # One row per load day: adaptive execution broadcasts it after measuring it.
+    selected = cleaned.join(thresholds.withColumnRenamed("day", "run_day"), "run_day").where(
         F.col("first_run") | (F.col("order_date") >= F.col("threshold"))
     )
     facts = selected.join(totals, ["order_id", "run_day"], "left")

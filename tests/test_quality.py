@@ -79,3 +79,17 @@ def test_suite_reports_every_check(spark, small_dir):
     assert by_id["unique_raw_orders_order_id"].status == "fail"
     assert by_id["not_null_fct_orders_order_id"].status == "pass"
     assert all((r.failures == 0) == (r.status == "pass") for r in rows)
+
+
+def test_stored_suite_run_reads_back_as_a_test_run(spark, small_dir):
+    import glob
+
+    from cartwright import jobs, schemas
+    from cartwright.operators import check_runs as runs
+
+    results = jobs.warehouse_test_suite(spark, small_dir)
+    root = results.inputFiles()[0].split("/test_results/")[0].replace("file:", "")
+    stored = spark.read.schema(schemas.CHECK_RUNS).json(glob.glob(f"{root}/test_runs/*")[0])
+    summary = runs.check_summary(stored).collect()[0]
+    assert summary.total == 125
+    assert summary.passed == results.where("status = 'pass'").count()
