@@ -37,6 +37,7 @@ from cartwright.sources.store import VersionedTable, write_table
 from cartwright.sources.tables import RawTables
 from cartwright.streaming import feeds
 from cartwright.streaming import ingest as stream_ingest
+from cartwright.streaming import report as report_stream
 from cartwright.workspace import cut_lineage, new_workspace
 
 
@@ -562,7 +563,7 @@ def stream_order_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue report maintained from the order and line feeds read as streams."""
     raw_products = RawTables(spark, data_dir).raw_products
-    return feeds.daily_revenue_stream(spark, data_dir, new_workspace(spark, "stream_report"), raw_products)
+    return report_stream.daily_revenue_stream(spark, data_dir, new_workspace(spark, "stream_report"), raw_products)
 
 
 def payload_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:

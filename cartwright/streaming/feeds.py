@@ -9,27 +9,23 @@ and the state store, so a restarted query resumes where it stopped.
 * Deduplicated orders: changed orders are appended to a change log.
 * Order fact: line versions become signed per-order deltas, which a
   per-order state aggregation turns into changed fact rows.
-* Daily report: the groups touched orders enter or leave are recomputed from
-  the current line fact (distinct counts do not decompose into deltas).
+* The daily report chains the same line deltas further (see ``report``).
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartwright import schemas
 from cartwright.functions import cents_to_euros
-from cartwright.operators import marts, reports
-from cartwright.operators.staging import clean_orders, price_order_items, stg_products
+from cartwright.operators import marts
+from cartwright.operators.staging import clean_orders
 from cartwright.sources.store import VersionedTable
 from cartwright.streaming.changelog import EPOCH, ChangeLog
 
 ORDER_FIELDS = [f.name for f in schemas.RAW_ORDERS.fields]
-ITEM_FIELDS = [f.name for f in schemas.RAW_ORDER_ITEMS.fields]
 
 
 def feed_stream(spark: SparkSession, folder: str, table: str, schema: StructType, files_per_trigger: int | None = None) -> DataFrame:
@@ -49,121 +45,6 @@ def latest_rows(stream: DataFrame, key: str, order_col: str = "ingested_at") ->
     )
 
 
-def merge_latest(current: DataFrame | None, changed: DataFrame, key: str, order_col: str = "ingested_at") -> DataFrame:
-    """Current rows after applying changed rows: per key the row with the greatest ``order_col``.
-
-    Only the changed keys are compared; all other rows pass through.
-    """
-    if current is None:
-        return changed
-    touched = changed.select(key)
-    untouched = current.join(touched, key, "left_anti")
-    contenders = current.join(touched, key, "left_semi").unionByName(changed)
-    cols = contenders.columns
-    winners = (
-        contenders.groupBy(key)
-        .agg(F.max_by(F.struct(*cols), F.col(order_col)).alias("_w"))
-        .select("_w.*")
-    )
-    return untouched.unionByName(winners)
-
-
-def _replace_keys(current: DataFrame | None, keys: DataFrame, rows: DataFrame, on: list[str]) -> DataFrame:
-    if current is None:
-        return rows
-    cond = reduce(lambda a, b: a & b, [current[c].eqNullSafe(keys[c]) for c in on])
-    return current.join(keys, cond, "left_anti").unionByName(rows)
-
-
-class OrderFeedState:
-    """Versioned current-order, current-line, line-fact and report tables below one folder.
-
-    Used by the daily report stream, whose distinct counts are recomputed for
-    the groups a micro-batch touches from the current line fact.
-    """
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.orders = VersionedTable(spark, f"{root}/current_orders")
-        self.items = VersionedTable(spark, f"{root}/current_order_items")
-        self.line_fact = VersionedTable(spark, f"{root}/fct_order_items")
-        self.report = VersionedTable(spark, f"{root}/rpt_daily_revenue")
-
-    def apply(self, changed_orders: DataFrame, changed_items: DataFrame) -> DataFrame:
-        """Merge changed feed rows into the current tables; return the touched order ids."""
-        prev_items = self.items.read()
-        moved_from = (
-            prev_items.join(changed_items.select("order_item_id"), "order_item_id", "left_semi").select("order_id")
-            if prev_items is not None
-            else None
-        )
-        orders = self.orders.publish(merge_latest(self.orders.read(), changed_orders, "order_id"))
-        items = self.items.publish(merge_latest(prev_items, changed_items, "order_item_id"))
-        touched = changed_orders.select("order_id").unionByName(changed_items.select("order_id"))
-        if moved_from is not None:
-            touched = touched.unionByName(moved_from)
-        self._orders, self._items = orders, items
-        return touched.where(F.col("order_id").isNotNull()).distinct()
-
-    def stg(self, touched: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Cleaned touched orders and the current lines of those orders."""
-        orders = clean_orders(self._orders.join(touched, "order_id", "left_semi"))
-        lines = price_order_items(self._items.join(touched, "order_id", "left_semi"))
-        return orders, lines
-
-    def upsert_report(self, touched: DataFrame, products: DataFrame) -> DataFrame:
-        """Recompute the daily report groups the touched orders left or entered."""
-        orders, lines = self.stg(touched)
-        new_lines = marts.fct_order_items(marts.order_items_enriched(lines, orders, products))
-        old_line_fact = self.line_fact.read()
-        old_lines = (
-            old_line_fact.join(touched, "order_id", "left_semi") if old_line_fact is not None else None
-        )
-        line_fact = self.line_fact.publish(_replace_keys(old_line_fact, touched, new_lines, ["order_id"]))
-        groups = new_lines.select(*reports.DAILY_KEYS)
-        if old_lines is not None:
-            groups = groups.unionByName(old_lines.select(*reports.DAILY_KEYS))
-        groups = groups.distinct()
-        cond = reduce(lambda a, b: a & b, [line_fact[c].eqNullSafe(groups[c]) for c in reports.DAILY_KEYS])
-        recomputed = reports.daily_revenue(line_fact.join(groups, cond, "left_semi"))
-        report_keys = groups.select(F.col("order_date").alias("report_date"), *reports.DAILY_KEYS[1:])
-        return self.report.publish(
-            _replace_keys(self.report.read(), report_keys, recomputed, ["report_date", *reports.DAILY_KEYS[1:]])
-        )
-
-
-def _tagged_union(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """One stream of both feeds: (kind, key, ingested_at, order row, line row)."""
-    o = orders.select(
-        F.lit("order").alias("kind"),
-        F.col("order_id").alias("key"),
-        "ingested_at",
-        F.struct(*ORDER_FIELDS).alias("order_row"),
-        F.lit(None).cast(schemas.RAW_ORDER_ITEMS).alias("item_row"),
-    )
-    i = items.select(
-        F.lit("item").alias("kind"),
-        F.col("order_item_id").alias("key"),
-        "ingested_at",
-        F.lit(None).cast(schemas.RAW_ORDERS).alias("order_row"),
-        F.struct(*ITEM_FIELDS).alias("item_row"),
-    )
-    return o.unionByName(i)
-
-
-def _latest_of_both(orders: DataFrame, items: DataFrame) -> DataFrame:
-    both = _tagged_union(orders, items)
-    return both.groupBy("kind", "key").agg(
-        F.max_by(F.struct("order_row", "item_row"), F.col("ingested_at")).alias("_l")
-    ).select("kind", "_l.order_row", "_l.item_row")
-
-
-def _split(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    changed_orders = batch.where(F.col("kind") == "order").select("order_row.*")
-    changed_items = batch.where(F.col("kind") == "item").select("item_row.*")
-    return changed_orders, changed_items
-
-
 def _run(stream: DataFrame, sink, checkpoint: str, available_now: bool, interval: str | None):
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(sink)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval or "5 minutes")
@@ -196,17 +77,35 @@ def dedup_order_stream(
 
 # Order fact stream: line deltas, then per-order state ----------------------------------
 
-LINE_STATE = "ingested_at timestamp, has_order boolean, order_id long, has_quantity boolean, quantity long, has_cents boolean, cents long"
-LINE_DELTA = "order_id long, line_delta int, quantity_delta long, cents_delta long"
-
-
-def _contribution(order_id, quantity, cents, sign: int) -> dict:
+LINE_STATE = (
+    "ingested_at timestamp, has_order boolean, order_id long, has_product boolean, product_id long, "
+    "has_quantity boolean, quantity long, has_cents boolean, cents long"
+)
+LINE_DELTA = (
+    "order_id long, product_id long, line_delta int, quantity_delta long, quantity_known_delta int, "
+    "cents_delta long, cents_known_delta int"
+)
+LINE_DELTA_COLUMNS = [
+    "order_id",
+    "product_id",
+    "line_delta",
+    "quantity_delta",
+    "quantity_known_delta",
+    "cents_delta",
+    "cents_known_delta",
+]
+
+
+def _contribution(order_id, product_id, quantity, cents, sign: int) -> dict:
     value = None if quantity is None or cents is None else sign * quantity * cents
     return {
         "order_id": order_id,
+        "product_id": product_id,
         "line_delta": sign,
         "quantity_delta": None if quantity is None else sign * quantity,
+        "quantity_known_delta": 0 if quantity is None else sign,
         "cents_delta": value,
+        "cents_known_delta": 0 if value is None else sign,
     }
 
 
@@ -223,35 +122,56 @@ def line_deltas(key, batches, state):
     newest = rows.loc[rows["ingested_at"].idxmax()]
     out = []
     if state.exists:
-        old_ts, had_order, old_order, had_qty, old_qty, had_cents, old_cents = state.get
+        old_ts, had_order, old_order, had_product, old_product, had_qty, old_qty, had_cents, old_cents = state.get
         if not newest["ingested_at"] > pd.Timestamp(old_ts):
             return
         if had_order:
-            out.append(_contribution(int(old_order), int(old_qty) if had_qty else None, int(old_cents) if had_cents else None, -1))
-    has_order, has_qty, has_cents = bool(newest["has_order"]), bool(newest["has_quantity"]), bool(newest["has_cents"])
-    if has_order:
+            out.append(
+                _contribution(
+                    int(old_order),
+                    int(old_product) if had_product else None,
+                    int(old_qty) if had_qty else None,
+                    int(old_cents) if had_cents else None,
+                    -1,
+                )
+            )
+    flags = {c: bool(newest[c]) for c in ("has_order", "has_product", "has_quantity", "has_cents")}
+    if flags["has_order"]:
         out.append(
             _contribution(
                 int(newest["order_id"]),
-                int(newest["quantity"]) if has_qty else None,
-                int(newest["cents"]) if has_cents else None,
+                int(newest["product_id"]) if flags["has_product"] else None,
+                int(newest["quantity"]) if flags["has_quantity"] else None,
+                int(newest["cents"]) if flags["has_cents"] else None,
                 1,
             )
         )
     state.update(
         (
             newest["ingested_at"].to_pydatetime(),
-            has_order,
+            flags["has_order"],
             int(newest["order_id"]),
-            has_qty,
+            flags["has_product"],
+            int(newest["product_id"]),
+            flags["has_quantity"],
             int(newest["quantity"]),
-            has_cents,
+            flags["has_cents"],
             int(newest["cents"]),
         )
     )
     if out:
-        frame = pd.DataFrame(out, columns=["order_id", "line_delta", "quantity_delta", "cents_delta"])
-        yield frame.astype({"order_id": "int64", "line_delta": "int32", "quantity_delta": "Int64", "cents_delta": "Int64"})
+        frame = pd.DataFrame(out, columns=LINE_DELTA_COLUMNS)
+        yield frame.astype(
+            {
+                "order_id": "int64",
+                "product_id": "Int64",
+                "line_delta": "int32",
+                "quantity_delta": "Int64",
+                "quantity_known_delta": "int32",
+                "cents_delta": "Int64",
+                "cents_known_delta": "int32",
+            }
+        )
 
 
 def line_delta_stream(items: DataFrame) -> DataFrame:
@@ -261,6 +181,8 @@ def line_delta_stream(items: DataFrame) -> DataFrame:
         "ingested_at",
         F.col("order_id").isNotNull().alias("has_order"),
         F.coalesce("order_id", F.lit(0).cast("long")).alias("order_id"),
+        F.col("product_id").isNotNull().alias("has_product"),
+        F.coalesce("product_id", F.lit(0).cast("long")).alias("product_id"),
         F.col("quantity").isNotNull().alias("has_quantity"),
         F.coalesce(F.col("quantity").cast("long"), F.lit(0).cast("long")).alias("quantity"),
         F.col("unit_price_cents").isNotNull().alias("has_cents"),
@@ -358,29 +280,3 @@ def order_fact_stream(
         return None
     table = VersionedTable(spark, f"{root}/fct_orders")
     return table.publish(current.where(~F.col("deleted")).drop("deleted"))
-
-
-def daily_revenue_stream(
-    spark: SparkSession,
-    landing: str,
-    root: str,
-    raw_products: DataFrame,
-    available_now: bool = True,
-    interval: str | None = None,
-    files_per_trigger: int | None = None,
-) -> DataFrame | None:
-    """Maintain the daily revenue report from the order and line feed streams."""
-    state = OrderFeedState(spark, root)
-    products = stg_products(raw_products)
-    orders = feed_stream(spark, landing, "raw_orders", schemas.RAW_ORDERS, files_per_trigger)
-    items = feed_stream(spark, landing, "raw_order_items", schemas.RAW_ORDER_ITEMS, files_per_trigger)
-
-    def sink(batch: DataFrame, epoch_id: int) -> None:
-        changed_orders, changed_items = _split(batch)
-        touched = state.apply(changed_orders, changed_items)
-        state.upsert_report(touched, products)
-
-    _run(_latest_of_both(orders, items), sink, f"{root}/_checkpoints/daily_revenue", available_now, interval)
-    return state.report.read()
-
-

@@ -7,6 +7,7 @@ from cartwright import jobs
 from cartwright.sources.tables import RawTables
 from cartwright.streaming import feeds
 from cartwright.streaming import ingest as stream_ingest
+from cartwright.streaming import report as report_stream
 
 PARTS = 4
 
@@ -63,15 +64,17 @@ def test_fact_stream_restart_equals_batch_fact(spark, request, which, scratch):
     assert _same(result, again)
 
 
-def test_report_stream_restart_equals_batch_report(spark, small_dir, scratch):
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_report_stream_restart_equals_batch_report(spark, request, which, scratch):
+    src = request.getfixturevalue(which)
     landing, root = f"{scratch}/landing", f"{scratch}/out"
     import os
 
     os.makedirs(landing)
-    products = RawTables(spark, small_dir).raw_products
-    for _ in _two_halves(small_dir, landing, ["raw_orders", "raw_order_items"]):
-        result = feeds.daily_revenue_stream(spark, landing, root, products, files_per_trigger=1)
-    assert _same(jobs.models(spark, small_dir).daily_revenue, result)
+    products = RawTables(spark, src).raw_products
+    for _ in _two_halves(src, landing, ["raw_orders", "raw_order_items"]):
+        result = report_stream.daily_revenue_stream(spark, landing, root, products, files_per_trigger=1)
+    assert _same(jobs.models(spark, src).daily_revenue, result)
 
 
 def test_ingest_stream_with_relanded_batches(spark, small_dir, scratch):
