@@ -57,3 +57,15 @@ def test_main_category_prefers_largest_revenue_then_name(spark):
     )
     got = {r.order_id: r.category for r in dashboard.main_category(lines).collect()}
     assert got == {1: "Books", 2: "Toys", 3: "B"}
+
+
+def test_dashboard_refresh_stores_every_figure(spark, small_dir):
+    from cartwright import jobs
+
+    figures = {r.figure: r.rows for r in jobs.dashboard_refresh(spark, small_dir).collect()}
+    filtered = jobs.filtered_orders(spark, small_dir)
+    assert figures["kpis"] == 1 and figures["filter_domain"] == 1
+    assert figures["orders_by_region"] == filtered.where("region IS NOT NULL").select("region").distinct().count()
+    assert figures["revenue_over_time"] == dashboard.revenue_over_time(filtered).count()
+    assert figures["check_summary"] == jobs.check_results_summary(spark, small_dir).count()
+    assert figures["referential_integrity"] == 3 and figures["dataset_volume"] == 4

@@ -172,3 +172,10 @@ def test_differing_rows_for_one_key_are_rejected(spark):
     src = _extract(spark, [(1, "Ana", "a@x.es", "ES", None, "es"), (1, "Ana", "b@x.es", "ES", None, "es")])
     with pytest.raises(ValueError):
         history.require_unique_key(src)
+
+
+def test_current_customers_are_the_open_versions(spark, small_dir):
+    versions = reference_column_history(_runs(small_dir))
+    expected = {v["customer_id"]: (v["customer_name"], v["email"], v["valid_from"]) for v in versions if v["valid_to"] is None}
+    got = {r.customer_id: (r.customer_name, r.email, r.valid_from) for r in jobs.current_customers(spark, small_dir).collect()}
+    assert got == expected

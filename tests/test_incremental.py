@@ -133,3 +133,12 @@ def test_late_arrival_lateness_counts(spark):
     r = incremental.late_arrival_profile(df).collect()[0]
     assert (r.rows_loaded, r.late_rows, r.future_rows, r.undated_rows, r.max_lateness_days) == (4, 1, 1, 1, 9)
     assert r.ingest_date == date(2025, 5, 10)
+
+
+def test_slice_after_first_run_matches_step_by_step(spark, small_dir):
+    con = brute_force._connect(small_dir)
+    con.execute("CREATE TABLE target AS " + brute_force.FACT_AT.format(visible="ingested_at < TIMESTAMPTZ '2026-01-01 00:00:00+00'"))
+    threshold = con.execute("SELECT coalesce(max(order_date), DATE '2024-01-01') FROM target").fetchone()[0]
+    source = con.execute("SELECT order_id FROM (" + brute_force.FACT_AT.format(visible="true") + f") WHERE order_date >= DATE '{threshold}'").fetchall()
+    got = sorted(r.order_id for r in jobs.incremental_slice(spark, small_dir).collect())
+    assert got == sorted(r[0] for r in source)

@@ -93,3 +93,20 @@ def test_stored_suite_run_reads_back_as_a_test_run(spark, small_dir):
     summary = runs.check_summary(stored).collect()[0]
     assert summary.total == 125
     assert summary.passed == results.where("status = 'pass'").count()
+
+
+def test_warehouse_build_writes_every_model(spark, small_dir):
+    from cartwright import jobs
+
+    m = jobs.models(spark, small_dir)
+    expected = {
+        "int_order_items_enriched": m.order_items_enriched.count(),
+        "int_customer_orders": m.customer_orders_summary.count(),
+        "fct_orders": m.fct_orders.count(),
+        "fct_order_items": m.fct_order_items.count(),
+        "dim_customers": m.dim_customers.count(),
+        "dim_products": m.dim_products.count(),
+        "rpt_daily_revenue": m.daily_revenue.count(),
+    }
+    got = {r.table_name: r.rows for r in jobs.warehouse_build(spark, small_dir).collect()}
+    assert got == expected
