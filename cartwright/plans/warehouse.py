@@ -23,7 +23,7 @@ from cartwright.plans.models import WarehouseModels
 from cartwright.sources.store import write_table
 
 FACT_PARTITIONS = ["order_year", "order_month"]
-"""Facts and the daily report are stored by order month, so date-bounded reads prune folders."""
+"""The facts are stored by order month, so date-bounded reads prune folders."""
 
 BUILD_ORDER = [
     "int_order_items_enriched",
@@ -50,7 +50,8 @@ def build_warehouse(m: WarehouseModels, root: str) -> dict[str, DataFrame]:
     line_fact = put("fct_order_items", marts.fct_order_items(enriched), FACT_PARTITIONS)
     put("dim_customers", marts.dim_customers(m.stg_customers, summary))
     put("dim_products", marts.dim_products(m.stg_products, marts.product_activity(enriched)))
-    put("rpt_daily_revenue", reports.daily_revenue(line_fact), FACT_PARTITIONS)
+    # The report holds one row per day, region and category: small enough that month folders would only add files.
+    put("rpt_daily_revenue", reports.daily_revenue(line_fact))
     return out
 
 
