@@ -96,17 +96,29 @@ LINE_DELTA_COLUMNS = [
 ]
 
 
-def _contribution(order_id, product_id, quantity, cents, sign: int) -> dict:
+def _contribution(order_id, product_id, quantity, cents, sign: int) -> tuple:
     value = None if quantity is None or cents is None else sign * quantity * cents
-    return {
-        "order_id": order_id,
-        "product_id": product_id,
-        "line_delta": sign,
-        "quantity_delta": None if quantity is None else sign * quantity,
-        "quantity_known_delta": 0 if quantity is None else sign,
-        "cents_delta": value,
-        "cents_known_delta": 0 if value is None else sign,
-    }
+    return (
+        order_id,
+        product_id,
+        sign,
+        None if quantity is None else sign * quantity,
+        0 if quantity is None else sign,
+        value,
+        0 if value is None else sign,
+    )
+
+
+_DELTA_DTYPES = ["int64", "Int64", "int32", "Int64", "int32", "Int64", "int32"]
+
+
+def _delta_frame(rows: list[tuple]):
+    import pandas as pd
+
+    columns = list(zip(*rows))
+    return pd.DataFrame(
+        {name: pd.array(list(values), dtype=dtype) for name, values, dtype in zip(LINE_DELTA_COLUMNS, columns, _DELTA_DTYPES)}
+    )
 
 
 def line_deltas(key, batches, state):
@@ -118,12 +130,15 @@ def line_deltas(key, batches, state):
     """
     import pandas as pd
 
-    rows = pd.concat(list(batches), ignore_index=True)
-    newest = rows.loc[rows["ingested_at"].idxmax()]
+    frames = list(batches)
+    rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    i = int(rows["ingested_at"].to_numpy().argmax())
+    ts = rows["ingested_at"].iat[i]
+    value = {c: rows[c].iat[i] for c in ("has_order", "order_id", "has_product", "product_id", "has_quantity", "quantity", "has_cents", "cents")}
     out = []
     if state.exists:
         old_ts, had_order, old_order, had_product, old_product, had_qty, old_qty, had_cents, old_cents = state.get
-        if not newest["ingested_at"] > pd.Timestamp(old_ts):
+        if not ts > pd.Timestamp(old_ts):
             return
         if had_order:
             out.append(
@@ -135,43 +150,31 @@ def line_deltas(key, batches, state):
                     -1,
                 )
             )
-    flags = {c: bool(newest[c]) for c in ("has_order", "has_product", "has_quantity", "has_cents")}
-    if flags["has_order"]:
+    if value["has_order"]:
         out.append(
             _contribution(
-                int(newest["order_id"]),
-                int(newest["product_id"]) if flags["has_product"] else None,
-                int(newest["quantity"]) if flags["has_quantity"] else None,
-                int(newest["cents"]) if flags["has_cents"] else None,
+                int(value["order_id"]),
+                int(value["product_id"]) if value["has_product"] else None,
+                int(value["quantity"]) if value["has_quantity"] else None,
+                int(value["cents"]) if value["has_cents"] else None,
                 1,
             )
         )
     state.update(
         (
-            newest["ingested_at"].to_pydatetime(),
-            flags["has_order"],
-            int(newest["order_id"]),
-            flags["has_product"],
-            int(newest["product_id"]),
-            flags["has_quantity"],
-            int(newest["quantity"]),
-            flags["has_cents"],
-            int(newest["cents"]),
+            ts.to_pydatetime(),
+            bool(value["has_order"]),
+            int(value["order_id"]),
+            bool(value["has_product"]),
+            int(value["product_id"]),
+            bool(value["has_quantity"]),
+            int(value["quantity"]),
+            bool(value["has_cents"]),
+            int(value["cents"]),
         )
     )
     if out:
-        frame = pd.DataFrame(out, columns=LINE_DELTA_COLUMNS)
-        yield frame.astype(
-            {
-                "order_id": "int64",
-                "product_id": "Int64",
-                "line_delta": "int32",
-                "quantity_delta": "Int64",
-                "quantity_known_delta": "int32",
-                "cents_delta": "Int64",
-                "cents_known_delta": "int32",
-            }
-        )
+        yield _delta_frame(out)
 
 
 def line_delta_stream(items: DataFrame) -> DataFrame:
