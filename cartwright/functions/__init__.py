@@ -13,6 +13,7 @@ from cartwright.functions.columns import (
     price_tier,
     round_ratio_pct,
     utc_date,
+    utc_timestamp_text,
 )
 
 __all__ = [
@@ -28,4 +29,5 @@ __all__ = [
     "price_tier",
     "round_ratio_pct",
     "utc_date",
+    "utc_timestamp_text",
 ]

@@ -110,6 +110,25 @@ def utc_date(ts: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / micros_per_day).cast("int"))
 
 
+def utc_timestamp_text(ts: Column | str) -> Column:
+    """'YYYY-MM-DD HH:MM:SS' of an instant in UTC, whatever the session time zone."""
+    seconds = F.unix_seconds(_col(ts))
+    of_day = F.pmod(seconds, F.lit(86_400))
+
+    def two(c: Column) -> Column:
+        return F.lpad(c.cast("string"), 2, "0")
+
+    return F.concat(
+        F.date_format(utc_date(ts), "yyyy-MM-dd"),
+        F.lit(" "),
+        two(F.floor(of_day / 3600)),
+        F.lit(":"),
+        two(F.floor(F.pmod(of_day, F.lit(3600)) / 60)),
+        F.lit(":"),
+        two(F.pmod(of_day, F.lit(60))),
+    )
+
+
 def midnight_utc(d: Column | str) -> Column:
     """The instant 00:00 UTC of a date, whatever the session time zone."""
     return F.timestamp_seconds(F.unix_date(_col(d)).cast("long") * 86_400)

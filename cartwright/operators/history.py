@@ -26,7 +26,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwright.functions import midnight_utc
+from cartwright.functions import midnight_utc, utc_timestamp_text
 from cartwright.operators.staging import clean_customers
 
 KEY = "customer_id"
@@ -73,7 +73,7 @@ def version_id(key: Column, updated_at: Column) -> Column:
     text = F.concat(
         F.coalesce(key.cast("string"), F.lit("")),
         F.lit("|"),
-        F.coalesce(F.date_format(updated_at, "yyyy-MM-dd HH:mm:ss"), F.lit("")),
+        F.coalesce(utc_timestamp_text(updated_at), F.lit("")),
     )
     return F.md5(text)
 
@@ -105,10 +105,11 @@ def snapshot_by_timestamp(
     spark = source.sparkSession
     if history is None:
         history = spark.createDataFrame([], TIMESTAMP_HISTORY)
-    run_ts = _ts(run_time)
     src = source.withColumn("updated_at", midnight_utc("signup_date"))
     kept = ATTRIBUTES + ["version_id", "updated_at", "valid_from"]
     j = _joined(history.where(F.col("valid_to").isNull()), src, kept, ATTRIBUTES + ["updated_at"])
+    j = j.withColumn("_run_ts", _ts(run_time))
+    run_ts = F.col("_run_ts")
     newer = F.coalesce(F.col("o_updated_at") < F.col("s_updated_at"), F.lit(False))
     both = F.col("in_open") & F.col("in_source")
 
@@ -150,9 +151,10 @@ def snapshot_by_columns(
     spark = source.sparkSession
     if history is None:
         history = spark.createDataFrame([], COLUMNS_HISTORY)
-    run_ts = _ts(run_time)
     kept = ATTRIBUTES + ["valid_from"]
     j = _joined(history.where(F.col("valid_to").isNull()), source, kept, ATTRIBUTES)
+    j = j.withColumn("_run_ts", _ts(run_time))
+    run_ts = F.col("_run_ts")
     both = F.col("in_open") & F.col("in_source")
     changed = both & _changed(check_cols)
 

@@ -18,14 +18,10 @@ from cartwright.operators import history
 from cartwright.sources.store import VersionedTable
 
 
-def extract_runs(extracts: DataFrame) -> list:
-    """(extract day, run time) of every extract, oldest first: one small row per extract."""
-    return (
-        extracts.groupBy(utc_date("extracted_at").alias("extract_day"))
-        .agg(F.max("extracted_at").alias("run_time"))
-        .orderBy("extract_day")
-        .collect()
-    )
+def extract_days(extracts: DataFrame) -> list:
+    """The UTC day of every extract, oldest first: one small value per extract."""
+    days = extracts.select(utc_date("extracted_at").alias("extract_day")).distinct().orderBy("extract_day")
+    return [r["extract_day"] for r in days.collect()]
 
 
 def run_snapshots(
@@ -41,14 +37,17 @@ def run_snapshots(
     error; otherwise the key's row extracted last within the extract wins.
     """
     table = VersionedTable(spark, root)
-    for run in extract_runs(extracts):
-        rows = extracts.where(utc_date("extracted_at") == F.lit(run["extract_day"]))
+    for day in extract_days(extracts):
+        rows = extracts.where(utc_date("extracted_at") == F.lit(day))
+        # The run time stays inside Spark as a scalar subquery, so no instant
+        # passes through the driver's local time zone.
+        run_time = rows.select(F.max("extracted_at")).scalar()
         if unique_source:
             source = history.clean_extract(rows.select(history.KEY, *history.ATTRIBUTES))
             history.require_unique_key(source)
         else:
             source = history.clean_extract(history.latest_extract_rows(rows))
-        table.publish(snapshot(table.read(), source, F.lit(run["run_time"])))
+        table.publish(snapshot(table.read(), source, run_time))
     final = table.read()
     if final is None:
         return spark.createDataFrame([], history.TIMESTAMP_HISTORY)

@@ -78,7 +78,7 @@ def dedup_order_stream(
 # Order fact stream: line deltas, then per-order state ----------------------------------
 
 LINE_STATE = (
-    "ingested_at timestamp, has_order boolean, order_id long, has_product boolean, product_id long, "
+    "ingested_micros long, has_order boolean, order_id long, has_product boolean, product_id long, "
     "has_quantity boolean, quantity long, has_cents boolean, cents long"
 )
 LINE_DELTA = (
@@ -126,19 +126,20 @@ def line_deltas(key, batches, state):
 
     A helper run per line id by ``applyInPandasWithState``; the state is the
     line's current version. Nulls travel as flags beside zero-filled values
-    so ids never pass through floating point.
+    so ids never pass through floating point; load times are epoch
+    microseconds.
     """
     import pandas as pd
 
     frames = list(batches)
     rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-    i = int(rows["ingested_at"].to_numpy().argmax())
-    ts = rows["ingested_at"].iat[i]
+    i = int(rows["ingested_micros"].to_numpy().argmax())
+    ts = int(rows["ingested_micros"].iat[i])
     value = {c: rows[c].iat[i] for c in ("has_order", "order_id", "has_product", "product_id", "has_quantity", "quantity", "has_cents", "cents")}
     out = []
     if state.exists:
         old_ts, had_order, old_order, had_product, old_product, had_qty, old_qty, had_cents, old_cents = state.get
-        if not ts > pd.Timestamp(old_ts):
+        if not ts > old_ts:
             return
         if had_order:
             out.append(
@@ -162,7 +163,7 @@ def line_deltas(key, batches, state):
         )
     state.update(
         (
-            ts.to_pydatetime(),
+            ts,
             bool(value["has_order"]),
             int(value["order_id"]),
             bool(value["has_product"]),
@@ -181,7 +182,8 @@ def line_delta_stream(items: DataFrame) -> DataFrame:
     """Signed changes to per-order line totals, from the line feed stream."""
     flagged = items.select(
         "order_item_id",
-        "ingested_at",
+        # Load times travel as epoch microseconds: exact, and free of any local time zone.
+        F.unix_micros("ingested_at").alias("ingested_micros"),
         F.col("order_id").isNotNull().alias("has_order"),
         F.coalesce("order_id", F.lit(0).cast("long")).alias("order_id"),
         F.col("product_id").isNotNull().alias("has_product"),

@@ -82,7 +82,7 @@ def order_group_deltas(key, batches, state):
     headers = rows[rows["kind"] == "order"]
     if len(headers):
         newest = headers.loc[headers["ts"].idxmax()]
-        ts = newest["ts"].isoformat()
+        ts = int(newest["ts"])
         if header is None or ts > header["ts"]:
             date = newest["order_date"]
             header = {
@@ -163,7 +163,7 @@ def _headers(orders: DataFrame) -> DataFrame:
     return orders.select(
         "order_id",
         F.lit("order").alias("kind"),
-        F.col("ingested_at").alias("ts"),
+        F.unix_micros("ingested_at").alias("ts"),
         (status.isNotNull() & ~status.isin(*EXCLUDED_STATUSES)).alias("valid"),
         status.alias("status"),
         clean_text("region").alias("region"),
@@ -184,7 +184,7 @@ _LINE_FIELDS = [
     ("cents_known_delta", "int"),
 ]
 _HEADER_FIELDS = [
-    ("ts", "timestamp"),
+    ("ts", "long"),
     ("valid", "boolean"),
     ("status", "string"),
     ("region", "string"),
