@@ -33,3 +33,40 @@ def test_cli_lists_every_registered_job():
     names = job_names()
     assert "revenue_by_region_report" in names and "warehouse_test_suite" in names
     assert "models" not in names and "orders_enriched_frame" not in names
+
+
+@settings(max_examples=4, deadline=None)
+@given(
+    st.lists(
+        st.tuples(
+            st.integers(min_value=0, max_value=40),
+            st.sampled_from(["completed", " Pending", "cancelled", None, "TEST"]),
+            st.integers(min_value=0, max_value=3),
+        ),
+        min_size=1,
+        max_size=40,
+    )
+)
+def test_daily_loads_equal_a_full_rebuild_when_orders_arrive_in_date_order(spark, orders):
+    from datetime import date, datetime, timedelta, timezone
+
+    from cartwright import schemas
+    from cartwright.operators import incremental
+    from cartwright.plans.models import WarehouseModels
+
+    # Made-up feeds: every order and its lines are loaded on the order date,
+    # re-deliveries the same day; orders arrive in date order.
+    start = date(2024, 3, 1)
+    order_rows, line_rows = [], []
+    for oid, (offset, status, n_lines) in enumerate(orders, start=1):
+        day = start + timedelta(days=offset)
+        loaded = datetime(day.year, day.month, day.day, 12, tzinfo=timezone.utc)
+        order_rows.append((oid, oid % 5, day, status, "Norte", "EUR", loaded))
+        order_rows.append((oid, oid % 5, day, status, "Norte", "EUR", loaded + timedelta(minutes=5)))
+        for k in range(n_lines):
+            line_rows.append((oid * 100 + k, oid, 8, k + 1, 250, loaded))
+    raw_orders = spark.createDataFrame(order_rows, schemas.RAW_ORDERS)
+    raw_items = spark.createDataFrame(line_rows, schemas.RAW_ORDER_ITEMS)
+    full = WarehouseModels(raw_orders, raw_items).fct_orders
+    replayed = incremental.replay_result(incremental.replay_log(raw_orders, raw_items))
+    assert sorted(map(tuple, replayed.collect())) == sorted(map(tuple, full.collect()))
