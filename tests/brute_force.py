@@ -1,4 +1,4 @@
-"""Slow, obviously-correct references for the stateful jobs, run one step at a time in DuckDB."""
+"""Slow, obviously correct models of the stateful jobs, run one step at a time in DuckDB."""
 
 from __future__ import annotations
 

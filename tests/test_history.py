@@ -1,4 +1,4 @@
-"""Type-2 customer history against a row-by-row reference, plus edge cases."""
+"""Type-2 customer history against a step-by-step model, plus edge cases."""
 
 import hashlib
 from datetime import date, datetime, timezone
@@ -37,7 +37,7 @@ def _midnight(d):
     return None if d is None else datetime(d.year, d.month, d.day)
 
 
-def reference_timestamp_history(runs):
+def expected_timestamp_history(runs):
     versions = []
     for run_time, src in runs:
         open_by_key = {v["customer_id"]: v for v in versions if v["valid_to"] is None}
@@ -59,7 +59,7 @@ def reference_timestamp_history(runs):
     return versions
 
 
-def reference_column_history(runs, compared=("customer_name", "email", "country")):
+def expected_column_history(runs, compared=("customer_name", "email", "country")):
     versions = []
     for run_time, src in runs:
         open_by_key = {v["customer_id"]: v for v in versions if v["valid_to"] is None}
@@ -86,20 +86,20 @@ def test_timestamp_history_rejects_conflicting_extract_rows(spark, odd_dir):
 
 
 @pytest.mark.parametrize("which", ["small_dir"])
-def test_timestamp_history_matches_reference(spark, request, which):
+def test_timestamp_history_matches_step_by_step_model(spark, request, which):
     data_dir = request.getfixturevalue(which)
     got = jobs.customer_history_snapshot(spark, data_dir)
     cols = got.columns
-    expected = reference_timestamp_history(_runs(data_dir))
+    expected = expected_timestamp_history(_runs(data_dir))
     assert _as_set([r.asDict() for r in got.collect()], cols) == _as_set(expected, cols)
 
 
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
-def test_column_history_matches_reference(spark, request, which):
+def test_column_history_matches_step_by_step_model(spark, request, which):
     data_dir = request.getfixturevalue(which)
     got = jobs.customer_snapshot_check_cols(spark, data_dir)
     cols = got.columns
-    expected = reference_column_history(_runs(data_dir))
+    expected = expected_column_history(_runs(data_dir))
     assert _as_set([r.asDict() for r in got.collect()], cols) == _as_set(expected, cols)
     opened = [r.customer_id for r in got.where("valid_to IS NULL").collect()]
     assert len(opened) == len(set(opened))
@@ -175,7 +175,7 @@ def test_differing_rows_for_one_key_are_rejected(spark):
 
 
 def test_current_customers_are_the_open_versions(spark, small_dir):
-    versions = reference_column_history(_runs(small_dir))
+    versions = expected_column_history(_runs(small_dir))
     expected = {v["customer_id"]: (v["customer_name"], v["email"], v["valid_from"]) for v in versions if v["valid_to"] is None}
     got = {r.customer_id: (r.customer_name, r.email, r.valid_from) for r in jobs.current_customers(spark, small_dir).collect()}
     assert got == expected
