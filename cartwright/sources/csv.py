@@ -1,6 +1,7 @@
 """Headed UTF-8 CSV export and import that lose nothing.
 
-Fields holding the delimiter, quotes, tabs or line breaks are quoted and
+An empty table writes nothing. Fields holding the delimiter, quotes, tabs or
+line breaks are quoted and
 quotes doubled; leading and trailing spaces are written as they are; a null
 is an empty unquoted field while an empty string is written as ``""``;
 timestamps keep microseconds. Reading uses the declared schema, allows
@@ -12,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from cartwright.sources.store import path_exists
+
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 READ_NULL_MARKER = "\u0000"
@@ -28,8 +31,13 @@ _COMMON = {
 }
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as headed UTF-8 CSV, replacing ``path``."""
+def write_csv(df: DataFrame, path: str) -> bool:
+    """Write ``df`` as headed UTF-8 CSV, replacing ``path``; an empty ``df`` writes nothing.
+
+    Returns whether anything was written.
+    """
+    if df.isEmpty():
+        return False
     (
         df.write.mode("overwrite")
         .options(**_COMMON)
@@ -40,10 +48,16 @@ def write_csv(df: DataFrame, path: str) -> None:
         .option("quoteAll", "false")
         .csv(path)
     )
+    return True
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read headed CSV written by ``write_csv`` with a declared schema, failing on malformed rows."""
+    """Read headed CSV written by ``write_csv`` with a declared schema, failing on malformed rows.
+
+    A path where nothing was written (an empty export) reads as no rows.
+    """
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
     return (
         spark.read.schema(schema)
         .options(**_COMMON)
@@ -54,3 +68,10 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )
+
+
+def read_enriched_orders(spark: SparkSession, path: str) -> DataFrame:
+    """The exported one-row-per-order reporting table, with parsed dates and exact totals."""
+    from cartwright.schemas import ORDERS_ENRICHED
+
+    return read_csv(spark, path, ORDERS_ENRICHED)

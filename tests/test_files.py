@@ -105,3 +105,13 @@ def test_crlf_csv_with_doubled_quotes(spark, scratch):
         fh.write(text)
     rows = csv_io.read_csv(spark, f"{scratch}/seed", schemas.RAW_PRODUCTS).orderBy("product_id").collect()
     assert [tuple(r) for r in rows] == [(1, 'Lamp 12" brass', "Home", "Lighting", 4599), (2, "Mug", "Home", "Kitchen", 899)]
+
+
+def test_empty_table_exports_nothing_and_reads_no_rows(spark, scratch):
+    import os
+
+    empty = spark.createDataFrame([], schemas.ORDERS_ENRICHED)
+    assert csv.write_csv(empty, f"{scratch}/empty") is False
+    assert not os.path.exists(f"{scratch}/empty")
+    back = csv.read_enriched_orders(spark, f"{scratch}/empty")
+    assert back.count() == 0 and back.schema == schemas.ORDERS_ENRICHED
