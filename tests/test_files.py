@@ -115,3 +115,15 @@ def test_empty_table_exports_nothing_and_reads_no_rows(spark, scratch):
     assert not os.path.exists(f"{scratch}/empty")
     back = csv.read_enriched_orders(spark, f"{scratch}/empty")
     assert back.count() == 0 and back.schema == schemas.ORDERS_ENRICHED
+
+
+def test_every_module_imports_without_a_session():
+    import pkgutil
+    import subprocess
+    import sys
+
+    import cartwright
+
+    names = [m.name for m in pkgutil.walk_packages(cartwright.__path__, "cartwright.")]
+    code = "import importlib, sys; [importlib.import_module(n) for n in sys.argv[1:]]; from pyspark import SparkContext; assert SparkContext._active_spark_context is None"
+    subprocess.run([sys.executable, "-c", code, *names], check=True, timeout=120)
