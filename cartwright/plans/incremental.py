@@ -68,18 +68,17 @@ def replay_daily_schedule(
     the first unfinished run day. The final target is published last.
     """
     log = incremental.replay_log(raw_orders, raw_order_items, start_date)
-    bounds = log.agg(F.min("run_day").alias("lo"), F.max("run_day").alias("hi")).collect()[0]
+    # The log is derived once per attempt, into the shared checkpoint folder,
+    # and every commit folder is cut from that copy.
+    staged = log.checkpoint(eager=True)
+    bounds = staged.agg(F.min("run_day").alias("lo"), F.max("run_day").alias("hi")).collect()[0]
     runs_root = f"{root.rstrip('/')}/{REPLAY_RUNS}"
     if bounds["lo"] is not None:
-        staged = None
         first, last = bounds["lo"], bounds["hi"]
         while first <= last:
             upto = min(first + timedelta(days=days_per_commit - 1), last)
             folder = f"{runs_root}/days={first.isoformat()}_{upto.isoformat()}"
             if not is_complete(spark, folder):
-                if staged is None:
-                    # The log is derived once per attempt and shared by every folder written.
-                    staged = log.checkpoint(eager=True)
                 chunk = staged.where(F.col("run_day").between(F.lit(first), F.lit(upto)))
                 chunk.write.mode("overwrite").partitionBy("run_day").parquet(folder)
             first = upto + timedelta(days=1)
