@@ -16,12 +16,15 @@ from pyspark.sql import functions as F
 from cartwright.functions import utc_date
 from cartwright.operators import history
 from cartwright.sources.store import VersionedTable
+from cartwright.workspace import cut_lineage
 
 
-def extract_days(extracts: DataFrame) -> list:
-    """The UTC day of every extract, oldest first: one small value per extract."""
-    days = extracts.select(utc_date("extracted_at").alias("extract_day")).distinct().orderBy("extract_day")
-    return [r["extract_day"] for r in days.collect()]
+def extract_runs(extracts: DataFrame) -> DataFrame:
+    """One row per extract: its UTC day and its run time (greatest extracted_at), checkpointed."""
+    runs = extracts.groupBy(utc_date("extracted_at").alias("extract_day")).agg(
+        F.max("extracted_at").alias("run_time")
+    )
+    return cut_lineage(runs)
 
 
 def run_snapshots(
@@ -37,11 +40,12 @@ def run_snapshots(
     error; otherwise the key's row extracted last within the extract wins.
     """
     table = VersionedTable(spark, root)
-    for day in extract_days(extracts):
+    runs = extract_runs(extracts)
+    for day in [r["extract_day"] for r in runs.orderBy("extract_day").collect()]:
         rows = extracts.where(utc_date("extracted_at") == F.lit(day))
-        # The run time stays inside Spark as a scalar subquery, so no instant
-        # passes through the driver's local time zone.
-        run_time = rows.select(F.max("extracted_at")).scalar()
+        # The run time stays inside Spark as a scalar subquery over the small
+        # runs table, so no instant passes through the driver's local time zone.
+        run_time = runs.where(F.col("extract_day") == F.lit(day)).select("run_time").scalar()
         if unique_source:
             source = history.clean_extract(rows.select(history.KEY, *history.ATTRIBUTES))
             history.require_unique_key(source)
