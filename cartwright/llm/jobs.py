@@ -12,7 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwright.llm import chat_perspectives, sharding, simhash, token_counts, toxicity
+from cartwright.llm import chat_perspectives, quality_outliers, sharding, simhash, token_counts, toxicity, warc
+from cartwright.workspace import new_workspace
 
 SHARDS = tuple(f"shard-{i:03d}" for i in range(64))
 """Shards of a training set."""
@@ -60,3 +61,27 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fingerprint and near-duplicate group of every document."""
     groups = simhash.near_duplicate_groups(_table(spark, data_dir, "documents"))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality verdict on every document, with the counts behind it."""
+    return quality_outliers.judge_quality(_table(spark, data_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to web archives, then list the archives' records."""
+    warc.register(spark)
+    folder = new_workspace(spark, "warc")
+    warc.archive_pages(_table(spark, data_dir, "pages")).write.format("warc").mode("append").save(folder)
+    records = spark.read.format("warc").option("payloads", "false").load(folder)
+
+    def page(column: str):
+        return F.regexp_extract(column, r"^<urn:page:(-?\d+)>$", 1).cast("long")
+
+    return records.select(
+        page("record_id").alias("page_id"),
+        "payload_bytes",
+        F.regexp_replace("payload_digest", "^sha1:", "").alias("payload_digest"),
+        "record_type",
+        page("refers_to").alias("refers_to"),
+    )
