@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwright.llm import chat_perspectives, quality_outliers, sharding, simhash, token_counts, toxicity, warc
+from cartwright.llm import chat_perspectives, quality_outliers, sharding, simhash, suffix_dedup, token_counts, toxicity, warc
 from cartwright.workspace import new_workspace
 
 SHARDS = tuple(f"shard-{i:03d}" for i in range(64))
@@ -85,3 +85,9 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         "record_type",
         page("refers_to").alias("refers_to"),
     )
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of every document without the passages that earlier ones have."""
+    cut = suffix_dedup.remove_earlier_passages(_table(spark, data_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
