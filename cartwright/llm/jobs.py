@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwright.llm import chat_perspectives, quality_outliers, sharding, simhash, suffix_dedup, token_counts, toxicity, warc
+from cartwright.llm import chat_perspectives, decontamination, quality_outliers, sentencepiece_sampling, sharding, simhash, suffix_dedup, token_counts, toxicity, warc
 from cartwright.workspace import new_workspace
 
 SHARDS = tuple(f"shard-{i:03d}" for i in range(64))
@@ -91,3 +91,20 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What remains of every document without the passages that earlier ones have."""
     cut = suffix_dedup.remove_earlier_passages(_table(spark, data_dir, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document that contains a benchmark item, with the item and how much of it survived."""
+    return decontamination.contained_items(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def sampled_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A sampled segmentation of every document, with its length."""
+    return encode_documents(_table(spark, data_dir, "documents"))
+
+
+def encode_documents(documents: DataFrame) -> DataFrame:
+    """Training tokens of documents by the installed SentencePiece vocabulary."""
+    with open(_tokenizer_file("piece_bpe_32k.model"), "rb") as f:
+        model = f.read()
+    return sentencepiece_sampling.encode_sampled(documents, model).withColumn("n_tokens", F.size("tokens"))
