@@ -352,3 +352,44 @@ def remove_earlier_passages(documents: DataFrame, key: str = "doc_id", text: str
 
     kind = rows.schema["key"].dataType.simpleString()
     return joined.mapInArrow(cut, f"key {kind}, kept binary, n_bytes long, n_removed long, n_spans long").withColumnRenamed("key", key)
+
+
+def whole_characters(text: bytes, spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Spans widened to the characters that they cut through."""
+
+    def inside(at: int) -> bool:
+        return at < len(text) and text[at] & 0xC0 == 0x80
+
+    widened = []
+    for start, end in spans:
+        while inside(start):
+            start -= 1
+        while inside(end):
+            end += 1
+        widened.append((start, end))
+    return widened
+
+
+def without_earlier_passages(documents: DataFrame, key: str = "doc_id", text: str = "text", length: int = LENGTH) -> DataFrame:
+    """``documents`` with all their columns, their texts less the passages that documents with a smaller key have.
+
+    Judges as ``remove_earlier_passages`` does. A character that a passage
+    ends within goes as a whole. Null texts stay null.
+    """
+    spans = earlier_passages(documents, key, text, length).toDF("passages_of", "passages")
+
+    @F.arrow_udf("string")
+    def cut(texts: pa.Array, found: pa.Array) -> pa.Array:
+        kept = []
+        for content, passages in zip(texts, found, strict=True):
+            if not passages.is_valid:
+                kept.append(content.as_py())
+                continue
+            raw = content.as_py().encode()
+            pairs = list(zip(*(passages.values.field(i).to_pylist() for i in (0, 1)), strict=True))
+            kept.append(without_spans(raw, whole_characters(raw, pairs))[0].decode())
+        return pa.array(kept, pa.string())
+
+    joined = documents.join(spans, documents[key] == spans["passages_of"], "left")
+    remaining = cut(documents[text], spans["passages"]).alias(text)
+    return joined.select(*[remaining if c == text else documents[c] for c in documents.columns])
