@@ -175,7 +175,7 @@ def orders_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
 def filtered_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reporting orders of the default dashboard filter."""
     return dashboard.filter_orders(
-        orders_enriched_frame(models(spark, data_dir, shared_staging=True)),
+        orders_enriched_frame(models(spark, data_dir)),
         DASHBOARD_START,
         DASHBOARD_END,
         DASHBOARD_REGIONS,
@@ -189,32 +189,32 @@ def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order revenue per calendar month."""
-    return dashboard.revenue_over_time(orders_enriched_frame(models(spark, data_dir, shared_staging=True)))
+    return dashboard.revenue_over_time(orders_enriched_frame(models(spark, data_dir)))
 
 
 def orders_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order count per region, largest first."""
-    return dashboard.orders_by_region(orders_enriched_frame(models(spark, data_dir, shared_staging=True)))
+    return dashboard.orders_by_region(orders_enriched_frame(models(spark, data_dir)))
 
 
 def segment_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order rows per customer segment with shares."""
-    return dashboard.segment_breakdown(orders_enriched_frame(models(spark, data_dir, shared_staging=True)))
+    return dashboard.segment_breakdown(orders_enriched_frame(models(spark, data_dir)))
 
 
 def status_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order rows per status with shares."""
-    return dashboard.status_distribution(orders_enriched_frame(models(spark, data_dir, shared_staging=True)))
+    return dashboard.status_distribution(orders_enriched_frame(models(spark, data_dir)))
 
 
 def filter_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Date bounds and sorted regions for the dashboard filter."""
-    return dashboard.filter_domain(orders_enriched_frame(models(spark, data_dir, shared_staging=True)))
+    return dashboard.filter_domain(orders_enriched_frame(models(spark, data_dir)))
 
 
 def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten categories with most order revenue, ascending."""
-    return dashboard.top_categories(orders_enriched_frame(models(spark, data_dir, shared_staging=True)))
+    return dashboard.top_categories(orders_enriched_frame(models(spark, data_dir)))
 
 
 def enriched_orders_csv_reload(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -667,7 +667,7 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         "column_null_rates": column_null_rates(spark, data_dir),
         "referential_integrity": referential_integrity(spark, data_dir),
     }
-    stored = {name: write_table(df.coalesce(1), f"{root}/{name}") for name, df in figures.items()}
+    stored = {name: write_table(df, f"{root}/{name}") for name, df in figures.items()}
     return _union(
         [
             df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("figure"), "rows")

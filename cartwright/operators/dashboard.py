@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwright.schemas import MONEY_SUM
@@ -112,8 +112,7 @@ def orders_by_region(orders: DataFrame) -> DataFrame:
 
 def _share(orders: DataFrame, col: str) -> DataFrame:
     counts = orders.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("count"))
-    # One row per distinct value: the window over the whole (tiny) result is cheap.
-    total = F.sum("count").over(Window.partitionBy())
+    total = counts.agg(F.sum("count")).scalar()
     return counts.select(col, "count", (F.col("count") / total * 100).cast("double").alias("pct"))
 
 

@@ -9,6 +9,7 @@ from a written table rather than from the lineage of all earlier runs.
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,16 +34,21 @@ def run_snapshots(
     root: str,
     snapshot: Callable[[DataFrame | None, DataFrame, object], DataFrame],
     unique_source: bool,
+    columns: str,
 ) -> DataFrame:
     """Apply every extract in order with ``snapshot``; return the final history.
 
     With ``unique_source`` a key with differing rows in one extract is an
     error; otherwise the key's row extracted last within the extract wins.
+    Without extracts the history is empty and has ``columns``.
     """
     table = VersionedTable(spark, root)
     runs = extract_runs(extracts)
     for day in [r["extract_day"] for r in runs.orderBy("extract_day").collect()]:
-        rows = extracts.where(utc_date("extracted_at") == F.lit(day))
+        # Bounds that Parquet can compare with a row group's statistics.
+        start = (day - date(1970, 1, 1)).days * 86_400
+        rows = extracts.where(F.col("extracted_at") >= F.timestamp_seconds(F.lit(start)))
+        rows = rows.where(F.col("extracted_at") < F.timestamp_seconds(F.lit(start + 86_400)))
         # The run time stays inside Spark as a scalar subquery over the small
         # runs table, so no instant passes through the driver's local time zone.
         run_time = runs.where(F.col("extract_day") == F.lit(day)).select("run_time").scalar()
@@ -54,15 +60,15 @@ def run_snapshots(
         table.publish(snapshot(table.read(), source, run_time))
     final = table.read()
     if final is None:
-        return spark.createDataFrame([], history.TIMESTAMP_HISTORY)
+        return spark.createDataFrame([], columns)
     return final
 
 
 def timestamp_history(spark: SparkSession, extracts: DataFrame, root: str) -> DataFrame:
     """History versioned on the signup date as update time."""
-    return run_snapshots(spark, extracts, root, history.snapshot_by_timestamp, unique_source=True)
+    return run_snapshots(spark, extracts, root, history.snapshot_by_timestamp, unique_source=True, columns=history.TIMESTAMP_HISTORY)
 
 
 def column_change_history(spark: SparkSession, extracts: DataFrame, root: str) -> DataFrame:
     """History that versions any change of name, email or country."""
-    return run_snapshots(spark, extracts, root, history.snapshot_by_columns, unique_source=False)
+    return run_snapshots(spark, extracts, root, history.snapshot_by_columns, unique_source=False, columns=history.COLUMNS_HISTORY)

@@ -29,11 +29,11 @@ ORDER_FIELDS = [f.name for f in schemas.RAW_ORDERS.fields]
 
 
 def feed_stream(spark: SparkSession, folder: str, table: str, schema: StructType, files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of the Parquet files of one feed landed in ``folder`` (named ``<table>*.parquet``)."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}*.parquet")
+    """A stream of one feed landed in ``folder``, as files or as folders of part files (named ``<table>*.parquet``)."""
+    reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{table}*.parquet")
 
 
 def latest_rows(stream: DataFrame, key: str, order_col: str = "ingested_at") -> DataFrame:

@@ -18,6 +18,7 @@ from cartwright import schemas
 from cartwright.operators import ingest
 from cartwright.sources.store import VersionedTable
 from cartwright.streaming.changelog import ChangeLog
+from cartwright.streaming.feeds import feed_stream
 
 # Which row of a key wins: the greatest batch timestamp, then the later entry within the batch.
 WINNER: dict[str, tuple[str, list[str]]] = {
@@ -77,10 +78,7 @@ def ingest_stream(
 ) -> DataFrame | None:
     """Run the ingester over landed batch files; a bounded run stops once the landing is drained."""
     tables = IngestTables(spark, root)
-    reader = spark.readStream.schema(schemas.API_BATCHES).option("pathGlobFilter", "api_batches*.parquet")
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    stream = reader.parquet(landing)
+    stream = feed_stream(spark, landing, "api_batches", schemas.API_BATCHES, files_per_trigger)
     writer = stream.writeStream.option("checkpointLocation", f"{root}/_checkpoints/ingest").foreachBatch(tables.load)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     query = writer.start()

@@ -5,6 +5,7 @@ from decimal import Decimal
 
 import pytest
 
+from cartwright import jobs
 from cartwright.operators import dashboard
 from cartwright.schemas import ORDERS_ENRICHED
 
@@ -69,3 +70,9 @@ def test_dashboard_refresh_stores_every_figure(spark, small_dir):
     assert figures["revenue_over_time"] == dashboard.revenue_over_time(filtered).count()
     assert figures["check_summary"] == jobs.check_results_summary(spark, small_dir).count()
     assert figures["referential_integrity"] == 3 and figures["dataset_volume"] == 4
+
+
+def test_order_figures_scan_only_the_order_feed(spark, small_dir):
+    for job in (jobs.orders_by_region, jobs.status_distribution, jobs.filter_domain):
+        plan = job(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+        assert "unit_price_cents" not in plan, job.__name__

@@ -127,3 +127,17 @@ def test_every_module_imports_without_a_session():
     names = [m.name for m in pkgutil.walk_packages(cartwright.__path__, "cartwright.")]
     code = "import importlib, sys; [importlib.import_module(n) for n in sys.argv[1:]]; from pyspark import SparkContext; assert SparkContext._active_spark_context is None"
     subprocess.run([sys.executable, "-c", code, *names], check=True, timeout=120)
+
+
+def test_partitioned_rebuild_replaces_the_whole_table(spark, scratch):
+    from cartwright.sources.store import write_table
+
+    mode = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(mode)
+    spark.conf.set(mode, "dynamic")
+    try:
+        rows = spark.createDataFrame([(1, 2024), (2, 2025)], "id int, year int")
+        write_table(rows, f"{scratch}/facts", ["year"])
+        assert [tuple(r) for r in write_table(rows.where("year = 2025"), f"{scratch}/facts", ["year"]).collect()] == [(2, 2025)]
+    finally:
+        spark.conf.set(mode, before)

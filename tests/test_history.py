@@ -179,3 +179,12 @@ def test_current_customers_are_the_open_versions(spark, small_dir):
     expected = {v["customer_id"]: (v["customer_name"], v["email"], v["valid_from"]) for v in versions if v["valid_to"] is None}
     got = {r.customer_id: (r.customer_name, r.email, r.valid_from) for r in jobs.current_customers(spark, small_dir).collect()}
     assert got == expected
+
+
+def test_histories_without_extracts_have_their_own_columns(spark, small_dir, scratch):
+    from cartwright.operators import history
+    from cartwright.plans.history import column_change_history, timestamp_history
+
+    none = spark.read.parquet(f"{small_dir}/customer_extracts.parquet").limit(0)
+    for run, columns in ((column_change_history, history.COLUMNS_HISTORY), (timestamp_history, history.TIMESTAMP_HISTORY)):
+        assert run(spark, none, f"{scratch}/{run.__name__}").schema == spark.createDataFrame([], columns).schema

@@ -97,6 +97,13 @@ def test_ingest_stream_with_relanded_batches(spark, small_dir, scratch):
     assert _same(jobs.load_batches_customers(spark, small_dir).join(customers.select("customer_id"), "customer_id", "left_semi"), customers)
 
 
+def test_feeds_stored_as_folders_of_part_files(spark, small_dir, scratch):
+    for table in ("raw_orders", "api_batches"):
+        spark.read.parquet(f"{small_dir}/{table}.parquet").repartition(3).write.parquet(f"{scratch}/{table}.parquet")
+    assert _same(jobs.stream_order_dedup_latest(spark, small_dir), jobs.stream_order_dedup_latest(spark, scratch))
+    assert _same(jobs.payload_ingest_stream(spark, small_dir), jobs.payload_ingest_stream(spark, scratch))
+
+
 def _arrow(df):
     """The rows of a small DataFrame as an Arrow table with the same column types."""
     import pyarrow as pa
