@@ -32,10 +32,10 @@ SPACE = "▁"
 LONGEST_WORD = 48
 """Characters of a word that are split into pieces together."""
 
-LATTICE_EDGES = 10_000_000
+LATTICE_EDGES = 4_000_000
 """Edges a worker keeps for words seen before; then it starts again."""
 
-BATCH_CHARACTERS = 1 << 21
+BATCH_CHARACTERS = 1 << 20
 """Text whose words are drawn side by side."""
 
 _PARTS = re.compile(rf"\n|[^\n]{{1,{LONGEST_WORD}}}")
