@@ -45,6 +45,12 @@ STEPS = 4
 LEAST_GROUP = 200
 """Groups with fewer documents are judged with the next larger one."""
 
+BROADCAST_GROUPS = 20_000
+"""Groups whose estimates, some 200 bytes each, are broadcast. More are joined in parts."""
+
+PARTS = 64
+"""Parts in which a group is joined when there are too many groups to broadcast."""
+
 CUTOFF = 45.0
 """Squared distance beyond which a document is an outlier; a normal one exceeds it once in 250 million times."""
 
@@ -111,15 +117,28 @@ def _transformed() -> dict[str, Column]:
     }
 
 
-def _grouped(rows: DataFrame, least: int) -> DataFrame:
+def _with_facts(rows: DataFrame, facts: DataFrame, by: list[str], broadcast: bool) -> DataFrame:
+    """``rows`` with the facts about their group. Either way, a group of any size is shared out over many tasks."""
+    facts = facts.withColumnsRenamed({name: f"of_{name}" for name in by})
+    same = [F.col(name).eqNullSafe(F.col(f"of_{name}")) for name in by]
+    if broadcast:
+        joined = rows.join(F.broadcast(facts), same)
+    else:
+        facts = facts.withColumn("of_part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+        rows = rows.withColumn("part", F.pmod(F.xxhash64(*rows.columns), F.lit(PARTS)).cast("int"))
+        joined = rows.join(facts, [*same, F.col("part") == F.col("of_part")])
+    return joined.drop("part", "of_part", *[f"of_{name}" for name in by])
+
+
+def _grouped(rows: DataFrame, least: int, broadcast_groups: int) -> DataFrame:
     """``rows`` with the name of the group that each is judged with."""
     sizes = rows.groupBy("lang", "source").agg(F.count("*").alias("n"))
     languages = sizes.groupBy(F.col("lang").alias("of")).agg(F.sum("n").alias("n_lang"))
     group = F.when(F.col("n") >= least, F.to_json(F.struct("lang", "source"))).when(F.col("n_lang") >= least, F.to_json(F.struct("lang")))
-    named = sizes.join(languages, F.col("lang").eqNullSafe(F.col("of"))).select(
-        F.col("lang").alias("l"), F.col("source").alias("s"), F.coalesce(group, F.lit("all")).alias("group")
+    named = cut_lineage(
+        sizes.join(languages, F.col("lang").eqNullSafe(F.col("of"))).select("lang", "source", F.coalesce(group, F.lit("all")).alias("group"))
     )
-    return rows.join(named, F.col("lang").eqNullSafe(F.col("l")) & F.col("source").eqNullSafe(F.col("s"))).drop("l", "s")
+    return _with_facts(rows, named, ["lang", "source"], named.count() <= broadcast_groups)
 
 
 def _inverted(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -145,25 +164,28 @@ def _distance() -> Column:
     return sum((off[i] * off[j] * F.col("inverse")[i * k + j] for i in range(k) for j in range(k)), F.lit(0.0))
 
 
-def robust_distances(rows: DataFrame, core: float = CORE, steps: int = STEPS) -> DataFrame:
+def robust_distances(rows: DataFrame, core: float = CORE, steps: int = STEPS, broadcast_groups: int = BROADCAST_GROUPS) -> DataFrame:
     """``rows`` (with ``group`` and the transformed statistics) with their squared ``distance``.
 
     The first centre is each group's medians. Distances are scaled so that the
     median one is as large as for normal data.
     """
-    medians = rows.groupBy("group").agg(F.array(*[F.percentile_approx(a, 0.5, 1000) for a in SPREADS]).alias("centre"))
     unit = F.array(*[F.lit(float(a == b) / SPREADS[a] ** 2) for a in SPREADS for b in SPREADS])
-    state = medians.withColumn("inverse", unit)
+    medians = rows.groupBy("group").agg(F.array(*[F.percentile_approx(a, 0.5, 1000) for a in SPREADS]).alias("centre"))
+    state = cut_lineage(medians.withColumn("inverse", unit))
+    broadcast = state.count() <= broadcast_groups
+
+    def placed() -> DataFrame:
+        return _with_facts(rows, state, ["group"], broadcast).withColumn("distance", _distance()).drop("centre", "inverse")
+
     for _ in range(steps):
-        placed = rows.join(state, "group").withColumn("distance", _distance()).drop("centre", "inverse")
-        reach = placed.groupBy("group").agg(F.percentile_approx("distance", core, 1000).alias("reach"))
-        state = cut_lineage(_estimate(placed.join(reach, "group").where("distance <= reach")))
-    placed = rows.join(state, "group").withColumn("distance", _distance()).drop("centre", "inverse")
-    usual = placed.groupBy("group").agg(F.greatest(F.lit(1.0), F.percentile_approx("distance", 0.5, 1000) / MEDIAN).alias("usual"))
-    return placed.join(usual, "group").withColumn("distance", F.col("distance") / F.col("usual")).drop("usual")
+        reach = placed().groupBy("group").agg(F.percentile_approx("distance", core, 1000).alias("reach"))
+        state = cut_lineage(_estimate(_with_facts(placed(), reach, ["group"], broadcast).where("distance <= reach")))
+    usual = placed().groupBy("group").agg(F.greatest(F.lit(1.0), F.percentile_approx("distance", 0.5, 1000) / MEDIAN).alias("usual"))
+    return _with_facts(placed(), usual, ["group"], broadcast).withColumn("distance", F.col("distance") / F.col("usual")).drop("usual")
 
 
-def judge_quality(documents: DataFrame, least_group: int = LEAST_GROUP, cutoff: float = CUTOFF) -> DataFrame:
+def judge_quality(documents: DataFrame, least_group: int = LEAST_GROUP, cutoff: float = CUTOFF, broadcast_groups: int = BROADCAST_GROUPS) -> DataFrame:
     """One row per document: ``doc_id``, its counts, ``base_failed``, ``distance`` and ``kept``.
 
     Takes ``doc_id, text, lang, source``; null languages and sources are
@@ -186,7 +208,7 @@ def judge_quality(documents: DataFrame, least_group: int = LEAST_GROUP, cutoff:
     counted = cut_lineage(counted.withColumn("base_failed", failed))
 
     passed = counted.where("not base_failed").withColumns(_transformed())
-    judged = robust_distances(cut_lineage(_grouped(passed, least_group).drop("lang", "source")))
+    judged = robust_distances(cut_lineage(_grouped(passed, least_group, broadcast_groups).drop("lang", "source")), broadcast_groups=broadcast_groups)
     result = ["doc_id", *names, "base_failed"]
     return (
         judged.select(*result, "distance", (F.col("distance") <= cutoff).alias("kept"))

@@ -32,8 +32,8 @@ SPACE = "▁"
 LONGEST_WORD = 48
 """Characters of a word that are split into pieces together."""
 
-LATTICE_EDGES = 4_000_000
-"""Edges a worker keeps for words seen before; then it starts again."""
+LATTICE_EDGES = 2_000_000
+"""Edges a task keeps for words seen before; then it starts again."""
 
 BATCH_CHARACTERS = 1 << 20
 """Text whose words are drawn side by side."""
@@ -208,16 +208,16 @@ def sample(lattices: Lattices, texts: list[str], keys: np.ndarray) -> list[np.nd
     return [ids[a:b] for a, b in zip(stops, stops[1:], strict=False)]
 
 
-_lattices: dict[int, Lattices] = {}
+_vocabularies: dict[int, Vocabulary] = {}
 
 
-def _worker_lattices(model: bytes, smoothing: float) -> Lattices:
-    """The lattices of this Python worker, which later tasks find filled."""
+def _worker_vocabulary(model: bytes, smoothing: float) -> Vocabulary:
+    """The vocabulary as this Python worker's tasks share it. Lattices end with their task, so that an idle worker stays small."""
     key = hash((model, smoothing))
-    if key not in _lattices:
-        _lattices.clear()
-        _lattices[key] = Lattices(Vocabulary(model, smoothing))
-    return _lattices[key]
+    if key not in _vocabularies:
+        _vocabularies.clear()
+        _vocabularies[key] = Vocabulary(model, smoothing)
+    return _vocabularies[key]
 
 
 def encode_sampled(
@@ -234,7 +234,7 @@ def encode_sampled(
     rows = documents.select(F.col(f"`{key}`").alias("key"), F.xxhash64(F.col(f"`{key}`"), F.lit(seed)).alias("seed"), F.col(f"`{text}`").alias("text"))
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattices = _worker_lattices(shared.value, smoothing)
+        lattices = Lattices(_worker_vocabulary(shared.value, smoothing))
         for batch in batches:
             for part in _parts(batch):
                 texts = [t or "" for t in part.column(2).to_pylist()]

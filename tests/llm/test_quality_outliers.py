@@ -40,8 +40,11 @@ def test_outliers_go_and_ordinary_documents_stay(spark):
     """A tenth of one source is junk; it must not pull the centre towards itself."""
     rows = [(i, prose(i, 60 + i % 200), "en", "web" if i % 3 else "books") for i in range(900)]
     rows += [(1000 + i, " ".join(f"{w}#|*$%{'z' * 40}" for w in prose(i, 80).split()), "en", "web") for i in range(60)]
-    found = judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()
-    assert {r.doc_id for r in found if not r.kept} == set(range(1000, 1060))
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    for broadcast_groups in (100, 0):
+        found = judge_quality(documents, broadcast_groups=broadcast_groups).collect()
+        assert len(found) == len(rows)
+        assert {r.doc_id for r in found if not r.kept} == set(range(1000, 1060))
 
 
 def test_empty_table(spark):
