@@ -38,6 +38,14 @@ LATTICE_EDGES = 2_000_000
 BATCH_CHARACTERS = 1 << 20
 """Text whose words are drawn side by side."""
 
+LATTICE_CHARACTERS = 1 << 16
+"""Characters of new words whose lattices are made side by side."""
+
+_GRAIN = 2.0**-24
+"""Shares and random numbers are multiples of this, so that adding a node's number to them is exact and no draw depends on it."""
+
+_NO_LETTER = (1 << 21) - 1
+
 _PARTS = re.compile(rf"\n|[^\n]{{1,{LONGEST_WORD}}}")
 
 
@@ -58,15 +66,26 @@ class Vocabulary:
         plain = [i for i in range(size) if not (pieces.is_byte(i) or pieces.is_control(i) or pieces.is_unknown(i) or pieces.is_unused(i))]
         # Scores of merged vocabularies are ranks; a piece's frequency falls with its rank.
         rank = {i: n for n, i in enumerate(sorted(plain, key=lambda i: (-pieces.get_score(i), i)))}
-        self.beginnings: dict[str, tuple[int, float]] = {}  # of every piece: (id, probability), or no probability if not a piece itself
+        texts: dict[str, int] = {}
         for i in plain:
             text = pieces.id_to_piece(i)
             self.spelling[i] = text.replace(SPACE, " ").encode()
             if SPACE not in text[1:]:
-                text = text.replace(SPACE, " ")
-                self.beginnings[text] = (i, (1 / (rank[i] + 10)) ** smoothing)
-                for n in range(1, len(text)):
-                    self.beginnings.setdefault(text[:n], (-1, 0.0))
+                texts[text.replace(SPACE, " ")] = i
+        self.longest = max(map(len, texts))
+        # A tree of the pieces' characters: from a node, a character leads to the next one if some piece goes on so.
+        nodes, steps = {"": 0}, {}
+        for text in texts:
+            for n in range(1, len(text) + 1):
+                if text[:n] not in nodes:
+                    nodes[text[:n]] = len(nodes)
+                    steps[nodes[text[: n - 1]] << 21 | ord(text[n - 1])] = nodes[text[:n]]
+        self.steps = np.array(sorted(steps), np.int64)
+        self.next = np.array([steps[k] for k in self.steps.tolist()], np.int64)
+        self.piece = np.full(len(nodes), -1, np.int32)
+        self.weight = np.zeros(len(nodes))
+        for text, i in texts.items():
+            self.piece[nodes[text]], self.weight[nodes[text]] = i, (1 / (rank[i] + 10)) ** smoothing
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text of any ids that ``encode`` or the library gives; the space that starts every text is dropped."""
@@ -96,59 +115,79 @@ class Lattices:
 
     def add(self, words: Iterable[str]) -> None:
         """Make the lattices of words that are not there yet."""
-        bounds: list[float] = []
-        pieces: list[int] = []
-        before: list[int] = []
-        for word in words:
-            if word not in self.ends:
-                self._forward(word, bounds, pieces, before)
-        if bounds:
-            self.held += len(bounds)
-            self.bounds = [np.concatenate((*self.bounds, bounds))]
-            self.pieces = [np.concatenate((*self.pieces, np.array(pieces, np.int32)))]
-            self.before = [np.concatenate((*self.before, np.array(before, np.int64)))]
-
-    def _forward(self, word: str, bounds: list[float], pieces: list[int], before: list[int]) -> None:
-        """Sum what leads to each place of the word, and note the shares of the edges that end there."""
-        look = self.vocabulary.beginnings.get
-        n = len(word)
-        reach = [1.0] + [0.0] * n
-        into: list[list] = [[] for _ in range(n + 1)]
-        for begin in range(n):
-            so_far = reach[begin]
-            for end in range(begin + 1, n + 1):
-                found = look(word[begin:end])
-                if found is None:
-                    break
-                if found[1]:
-                    way = so_far * found[1]
-                    reach[end] += way
-                    into[end].append((way, found[0], begin))
-            if not into[begin + 1]:
-                reach[begin + 1] = so_far
-        at, node = self.nodes, [-1]
-        for end in range(1, n + 1):
-            if into[end]:
-                total, share = reach[end], 0.0
-                for way, piece, begin in into[end]:
-                    share += way / total
-                    bounds.append(at + share)
-                    pieces.append(piece)
-                    before.append(node[begin])
-                bounds[-1] = at + 1.0
-                node.append(at)
-                at += 1
-            else:
-                last = node[-1]
-                for byte in word[end - 1].encode():
-                    bounds.append(at + 1.0)
-                    pieces.append(self.vocabulary.byte_ids[byte])
-                    before.append(last)
-                    last = at
-                    at += 1
-                node.append(last)
-        self.nodes = at
-        self.ends[word] = node[-1]
+        new = [word for word in words if word not in self.ends]
+        made, size, begin = [], 0, 0
+        for i, word in enumerate(new):
+            size += len(word) + 1
+            if size >= LATTICE_CHARACTERS or i == len(new) - 1:
+                made.append(self._forward(new[begin : i + 1]))
+                size, begin = 0, i + 1
+        if made:
+            self.bounds, self.pieces, self.before = (
+                [np.concatenate((*old, *more))] for old, more in zip((self.bounds, self.pieces, self.before), zip(*made, strict=True), strict=True)
+            )
+            self.held = len(self.bounds[0])
+
+    def _forward(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Sum what leads to each place of the words, and return the edges that end there.
+
+        Places are rows, one more than a word has characters. Edges stand in
+        the columns, the longest first.
+        """
+        vocabulary, longest = self.vocabulary, self.vocabulary.longest
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        starts = longest + np.cumsum(sizes + 1) - sizes - 1
+        places = int(starts[-1] + sizes[-1]) + 1
+        inner = np.ones(places, bool)
+        inner[:longest] = inner[starts + sizes] = False
+        letters = np.full(places, _NO_LETTER, np.int64)
+        letters[inner] = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
+
+        pieces = np.full((places, longest), -1, np.int32)
+        shares = np.zeros((places, longest))
+        at, node = np.flatnonzero(inner), np.zeros(int(inner.sum()), np.int64)
+        for length in range(1, longest + 1):
+            step = node << 21 | letters[at]
+            found = np.minimum(np.searchsorted(vocabulary.steps, step), len(vocabulary.steps) - 1)
+            known = vocabulary.steps[found] == step
+            at, node = at[known] + 1, vocabulary.next[found[known]]
+            pieces[at, longest - length] = vocabulary.piece[node]
+            shares[at, longest - length] = vocabulary.weight[node]
+
+        reach = np.zeros(places)
+        reach[starts] = 1.0
+        spelt = np.zeros(places, bool)
+        back = np.arange(longest, 0, -1)
+        for place in range(1, int(sizes.max()) + 1):
+            here = starts[sizes >= place] + place
+            ways = np.cumsum(shares[here] * reach[here[:, None] - back], axis=1)
+            total = ways[:, -1]
+            spelt[here] = none = total == 0
+            reach[here] = np.where(none, reach[here - 1], total)
+            shares[here] = np.floor(ways / np.where(none, 1.0, total)[:, None] / _GRAIN) * _GRAIN
+
+        letters = np.concatenate(([_NO_LETTER], letters[:-1]))  # now the one before each place
+        nodes = np.ones(places, np.int64)
+        nodes[:longest] = nodes[starts] = 0
+        nodes[spelt] += np.searchsorted([0x80, 0x800, 0x10000], letters[spelt], "right")
+        last = self.nodes + np.cumsum(nodes) - 1
+        self.nodes = int(last[-1]) + 1
+        last[starts] = -1
+        self.ends.update(zip(words, last[starts + sizes].tolist(), strict=True))
+
+        row, column = np.nonzero((pieces >= 0) & (shares > 0))
+        edges = last[row] + shares[row, column], pieces[row, column], last[row - longest + column]
+        if not spelt.any():
+            return edges
+        spelt = np.flatnonzero(spelt)
+        count = nodes[spelt]
+        within = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+        node = np.repeat(last[spelt] - count + 1, count) + within
+        spelling = np.frombuffer(letters[spelt].astype("<u4").tobytes().decode("utf-32-le").encode(), np.uint8)
+        ids = np.array([vocabulary.byte_ids[b] for b in range(256)], np.int32)[spelling]
+        bytes_ = node + 1.0, ids, np.where(within > 0, node - 1, np.repeat(last[spelt - 1], count))
+        order = np.argsort(np.concatenate((edges[0], bytes_[0])), kind="stable")
+        return tuple(np.concatenate(x)[order] for x in zip(edges, bytes_, strict=True))
 
     def draw(self, words: list[str], seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """A sampled segmentation of each word: all pieces in order, and the number that each word has."""
@@ -177,7 +216,7 @@ def _uniform(seeds: np.ndarray, step: int) -> np.ndarray:
     x = seeds + np.uint64((step + 1) * 0x9E3779B97F4A7C15 & 0xFFFFFFFFFFFFFFFF)
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return ((x ^ (x >> np.uint64(31))) >> np.uint64(24)) * 2.0**-40
+    return ((x ^ (x >> np.uint64(31))) >> np.uint64(40)) * _GRAIN
 
 
 def split_words(text: str) -> list[str]:

@@ -37,12 +37,13 @@ def test_draws_follow_the_probabilities(model):
     """All segmentations of one word, weighed by the product of their pieces' probabilities."""
     vocabulary = Vocabulary(model)
     word = " haven"
+    pieces = {vocabulary.spelling[i].decode(): (i, p) for i, p in zip(vocabulary.piece.tolist(), vocabulary.weight.tolist(), strict=True) if p}
 
     def ways(at: int):
         if at == len(word):
             yield (), 1.0
         for end in range(at + 1, len(word) + 1):
-            piece, p = vocabulary.beginnings.get(word[at:end], (-1, 0.0))
+            piece, p = pieces.get(word[at:end], (-1, 0.0))
             if p:
                 for rest, q in ways(end):
                     yield (piece, *rest), p * q
