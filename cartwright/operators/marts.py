@@ -176,9 +176,9 @@ def customer_orders_summary(stg_orders: DataFrame, totals: DataFrame, as_of: dat
     )
 
 
-def product_activity(enriched: DataFrame) -> DataFrame:
-    """Per product sold in any cleaned order: line count, units sold, last order date."""
-    return enriched.groupBy("product_id").agg(
+def product_activity(dated_lines: DataFrame) -> DataFrame:
+    """Per product sold in any cleaned order: line count, units sold, last order date. Lines carry their order's date."""
+    return dated_lines.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("times_ordered"),
         F.sum("quantity").alias("total_units_sold"),
         F.max("order_date").alias("last_order_date"),

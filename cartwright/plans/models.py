@@ -13,6 +13,7 @@ from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cartwright import AS_OF
 from cartwright.operators import marts, reports, staging
@@ -83,7 +84,18 @@ class WarehouseModels:
 
     @cached_property
     def product_activity(self) -> DataFrame:
-        return marts.product_activity(self.order_items_enriched)
+        """Summed per product before the catalogue is looked up, so a best-seller's lines never meet in one task.
+
+        A line counts once for each catalogue row of its product.
+        """
+        lines = self.stg_order_items.join(self.stg_orders.select("order_id", "order_date"), "order_id")
+        listed = self.stg_products.groupBy("product_id").agg(F.count("*").alias("listed"))
+        return marts.product_activity(lines).join(listed, "product_id").select(
+            "product_id",
+            (F.col("times_ordered") * F.col("listed")).alias("times_ordered"),
+            (F.col("total_units_sold") * F.col("listed")).alias("total_units_sold"),
+            "last_order_date",
+        )
 
     @cached_property
     def fct_orders(self) -> DataFrame:

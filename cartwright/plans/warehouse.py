@@ -296,7 +296,7 @@ def run_test_suite(tables: dict[str, DataFrame], as_of: date = AS_OF) -> DataFra
     return counts.select(
         "unique_id",
         F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.lit("fail")).alias("status"),
-        F.col("failures").cast("int").alias("failures"),
+        "failures",
         F.when(
             F.col("failures") > 0,
             F.format_string("Got %d results, configured to fail if != 0", F.col("failures")),

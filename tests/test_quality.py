@@ -73,6 +73,7 @@ def test_suite_reports_every_check(spark, small_dir):
     from cartwright import jobs
 
     result = jobs.warehouse_test_suite(spark, small_dir)
+    assert dict(result.dtypes)["failures"] == "bigint"
     rows = result.collect()
     assert len(rows) == 125
     by_id = {r.unique_id: r for r in rows}
