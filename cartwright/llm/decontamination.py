@@ -1,25 +1,21 @@
 """Documents that contain benchmark items, word for word or with edits.
 
-A random walk embeds strings such that few edits become few differing
-positions: at each step the walk writes down the character it stands on, and a
-random function of step and character says whether it moves on. After an edit
-two walks soon fall into step again. Sampling some positions of the embedding
-gives a key that near-copies are likely to share, and several walks with
-samples of their own raise the chance that one of the keys agrees.
-
-Every word of a document starts a window as long as the item it is held
-against. Keys are compared sample by sample, and a window that no item begins
-like is dropped after a few steps, which gives the same result as walking all
-of it. Items are also entered from some of their later words, so that an edit
-at the beginning does not hide one. Each match of keys is verified by the exact
-edit distance between the item and the text around the window.
+A copy with edits still has many short strings, called grams, in common with
+its item. How many survive depends on where the edits fall; drawing that many
+times for an item's length tells the number that nearly all copies reach. A
+document is a candidate where so many of its grams are the item's within the
+length of a copy. Grams begin at every byte, so it makes no difference what
+stands before or after a copy. Short items have shorter grams.
+
+Each candidate is verified by the exact edit distance between the item and the
+text around the grams.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from functools import reduce
+from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,32 +25,31 @@ from pyspark.sql import functions as F
 SIMILARITY = 0.8
 """Share of an item's characters that must survive in a copy."""
 
-WALKS = 3
-"""Walks, each with a key of its own."""
+RECALL = 0.99
+"""Share of copies to find among those with as many edits as ``SIMILARITY`` allows, if edits fall anywhere with equal chance."""
 
-ENTRIES = 8
-"""Words of an item from which it is entered, spread over its first half."""
+GRAMS = (7, 6, 5, 4, 3, 2, 1)
+"""Bytes of the grams that are looked up; an item has the longest of which enough survive."""
 
-EARLY, LATE = 5, 4
-"""Samples of a key among the first steps of a walk, and among the others."""
+ENOUGH = 3
+"""Surviving grams that tell a copy from other text."""
 
-EARLY_STEPS = 15
-LATE_STEPS = 130
-"""Steps of a walk, which cover about half as many characters."""
+TRIALS = 2_000
+"""Draws of edits behind the number of grams that survive."""
+
+LONGEST_DRAWN = 512
+"""Bytes of an item for which edits are drawn; a longer one needs as many grams as one of this length."""
 
 ITEM_BYTES = 4 << 20
 """Benchmark text that is broadcast at a time; a larger benchmark takes several passes."""
 
-BLOCK_BYTES = 4 << 20
-"""Document text that a task walks at a time."""
-
-WINDOWS = 1 << 15
-"""Windows that walk side by side; few enough to stay in a processor's cache."""
+BLOCK_BYTES = 1 << 20
+"""Document text that a task searches at a time."""
 
 GRAM = 3
 """Characters of the grams by which hopeless candidates are told before their distance is measured."""
 
-_TABLE = 1 << 16
+_TABLE_BITS = 20
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -82,62 +77,81 @@ def edit_distance_within(item: bytes, text: bytes) -> int:
     return best
 
 
-class Walk:
-    """One random walk with its sampled steps, and the items' keys under it."""
-
-    def __init__(self, seed: int, items: list[bytes]):
-        rng = np.random.default_rng(seed)
-        late = np.unique(rng.integers(EARLY_STEPS, LATE_STEPS, LATE))
-        apart = EARLY_STEPS // EARLY
-        self.steps = np.concatenate((np.arange(EARLY) * apart + rng.integers(0, apart, EARLY), late)).tolist()
-        self.moves = rng.integers(0, 2, (LATE_STEPS, 256), np.int32)
-        self.begun = np.zeros((len(self.steps), _TABLE), bool)
-        self.complete: list[dict[int, list[tuple[int, int]]]] = [defaultdict(list) for _ in self.steps]
-        for number, item in enumerate(items):
-            words = [0, *(i + 1 for i, c in enumerate(item[: len(item) // 2]) if c == 32)]
-            entries = {e: self._keys(item, e) for e in {words[len(words) * k // ENTRIES] for k in range(ENTRIES)}}
-            for entry, keys in entries.items():
-                if entry and len(keys) < len(self.steps):
-                    continue  # too little of the item is left to tell it by
-                for level, key in enumerate(keys):
-                    self.begun[level, self._slot(np.array([key], np.uint64))] = True
-                if keys:
-                    self.complete[len(keys) - 1][keys[-1]].append((number, entry))
-
-    @staticmethod
-    def _slot(keys: np.ndarray) -> np.ndarray:
-        return ((keys * _ODD) >> np.uint64(48)).astype(np.int64)
-
-    def _keys(self, item: bytes, at: int) -> list[int]:
-        """The key after each sample that lies within the item."""
-        keys, key, samples = [], 0, set(self.steps)
-        for step in range(self.steps[-1] + 1):
-            if at >= len(item):
-                break
-            if step in samples:
-                key = (key << 8 | item[at]) & 0xFFFFFFFFFFFFFFFF  # the last eight samples; earlier ones were compared before
-                keys.append(key)
-            at += int(self.moves[step, item[at]])
-        return keys
-
-    def matches(self, text: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """(start, item, entry) of the windows whose key is an item's. ``text`` is padded by the longest walk."""
-        for begin in range(0, len(starts), WINDOWS):
-            yield from self._matches(text, starts[begin : begin + WINDOWS].astype(np.int32))
-
-    def _matches(self, text: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        at, keys, step = starts, np.zeros(len(starts), np.uint64), 0
-        for level, sample in enumerate(self.steps):
-            for step in range(step, sample):
-                at = at + self.moves[step].take(text.take(at))
-            step = sample
-            keys = keys << np.uint64(8) | text[at]
-            alive = np.flatnonzero(self.begun[level][self._slot(keys)])
-            at, keys, starts = at[alive], keys[alive], starts[alive]
-            if self.complete[level] and len(keys):
-                for i in np.flatnonzero(np.isin(keys, np.fromiter(self.complete[level], np.uint64))).tolist():
-                    for number, entry in self.complete[level][int(keys[i])]:
-                        yield int(starts[i]), number, entry
+@cache
+def surviving_grams(size: int, edits: int, length: int) -> int:
+    """Grams of ``length`` bytes that all but the unluckiest copies keep, of an item with ``size`` bytes."""
+    changed = np.sort(np.random.default_rng(size).random((TRIALS, size)).argsort(axis=1)[:, :edits], axis=1)
+    between = np.diff(changed, axis=1, prepend=-1, append=size) - 1
+    return int(np.quantile(np.maximum(between - length + 1, 0).sum(axis=1), 1 - RECALL, method="lower"))
+
+
+def gram_length(size: int, similarity: float) -> tuple[int, int]:
+    """Bytes of the grams by which an item of ``size`` bytes is looked for, and how many a copy has at least."""
+    size = min(size, LONGEST_DRAWN)
+    size -= size % 8 if size > 64 else 0
+    edits = int(size * (1 - similarity))
+    for enough in (ENOUGH, 1):
+        for length in GRAMS:
+            if length <= size and (kept := surviving_grams(size, edits, length)) >= enough:
+                return length, kept
+    return 1, 1
+
+
+class GramTable:
+    """Where each gram stands in the items, for items with grams of one length."""
+
+    def __init__(self, length: int, items: dict[int, bytes], needed: list[int], similarity: float):
+        self.length = length
+        self.numbers, self.needed = np.array(list(items), np.int64), np.array(needed, np.int64)
+        self.sizes = np.array([len(item) for item in items.values()], np.int64)
+        self.slack = (self.sizes * (1 - similarity)).astype(np.int64)
+        self.apart = self.slack // 2
+        self.before = int(self.sizes.max())
+        slots, places = [], []
+        for n, (item, apart) in enumerate(zip(items.values(), self.apart.tolist(), strict=True)):
+            seen: dict[int, int] = {}
+            for at, slot in enumerate(self._slots(np.frombuffer(item + bytes(8), np.uint8))[: len(item) - length + 1].tolist()):
+                if slot not in seen or at - seen[slot] > apart:  # in periodic items a near place stands for those after it
+                    seen[slot] = at
+                    slots.append(slot)
+                    places.append((n << 32) + self.before - at)
+        order = np.argsort(slots, kind="stable")
+        self.places = np.array(places, np.int64)[order]
+        self.count = np.bincount(slots, minlength=1 << _TABLE_BITS).astype(np.int32)
+        self.first = (np.cumsum(self.count) - self.count).astype(np.int32)
+
+    def _slots(self, text: np.ndarray) -> np.ndarray:
+        """Where the gram at each byte is filed. ``text`` is padded by eight bytes."""
+        words = np.ndarray(len(text) - 8, "<u8", text, strides=(1,))
+        return ((words << np.uint64(64 - 8 * self.length)) * _ODD >> np.uint64(64 - _TABLE_BITS)).astype(np.int64)
+
+    def candidates(self, text: np.ndarray, ends: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """(document, item, from, to) of the stretches that may hold a copy."""
+        slots = self._slots(text)
+        count = self.count.take(slots)
+        at = np.flatnonzero(count)
+        count, first = count[at], self.first.take(slots[at])
+        shift = first - (np.cumsum(count) - count)
+        begins = self.places.take(np.arange(count.sum()) + np.repeat(shift, count)) + np.repeat(at, count)
+        begins.sort()  # by item, then by where its copy would begin
+        item = begins >> 32
+        last = np.arange(len(begins)) + self.needed.take(item) - 1
+        inside = np.flatnonzero(last < len(begins))
+        dense = inside[begins[last[inside]] - begins[inside] <= (self.slack + self.apart).take(item[inside])]
+        if not len(dense):
+            return
+        item = item[dense]
+        low, high = ((begins[x] & 0xFFFFFFFF) - self.before for x in (dense, last[dense]))
+        size, slack = self.sizes[item], self.slack[item]
+        document = np.minimum(np.searchsorted(ends, low + size // 2, "right"), len(ends) - 1)
+        place = np.stack((item, document, low // size))
+        new = np.flatnonzero(np.concatenate(([True], (place[:, 1:] != place[:, :-1]).any(axis=0))))
+        begin = np.minimum.reduceat(high - slack - self.apart[item], new)
+        end = np.maximum.reduceat(low + slack + size, new)
+        item, document = item[new], document[new]
+        begin = np.maximum(begin, np.concatenate(([0], ends))[document])
+        end = np.minimum(end, ends[document] - 1)
+        yield from zip(document.tolist(), self.numbers[item].tolist(), begin.tolist(), end.tolist(), strict=True)
 
 
 class Benchmark:
@@ -145,7 +159,11 @@ class Benchmark:
 
     def __init__(self, items: list[bytes], similarity: float):
         self.items, self.similarity = items, similarity
-        self.walks = [Walk(seed, items) for seed in range(WALKS)]
+        chosen: dict[int, dict[int, int]] = defaultdict(dict)
+        for number, item in enumerate(items):
+            length, needed = gram_length(len(item), similarity)
+            chosen[length][number] = needed
+        self.tables = [GramTable(length, {n: items[n] for n in needed}, list(needed.values()), similarity) for length, needed in chosen.items()]
         self.grams = [[item[i : i + GRAM] for i in range(len(item) - GRAM + 1)] for item in items]
 
     def _hopeless(self, number: int, part: bytes, slack: int) -> bool:
@@ -156,24 +174,13 @@ class Benchmark:
     def found_in(self, texts: list[bytes]) -> list[tuple[int, int, int]]:
         """(text, item, edits) for every item that a text contains, with the fewest edits seen."""
         joined = b" ".join(texts)
-        text = np.frombuffer(joined + b" " * (LATE_STEPS + 1), np.uint8)
+        text = np.frombuffer(joined + bytes(9), np.uint8)
         ends = np.cumsum([len(t) + 1 for t in texts])
-        starts = np.flatnonzero((text[1:] != 32) & (text[:-1] == 32)) + 1
-        if len(text) and text[0] != 32:
-            starts = np.concatenate(([0], starts))
         best: dict[tuple[int, int], int] = {}
-        tried: set[tuple[int, int]] = set()
-        for walk in self.walks:
-            for start, number, entry in walk.matches(text, starts):
-                item = self.items[number]
+        for table in self.tables:
+            for document, number, begin, end in table.candidates(text, ends):
+                item, part = self.items[number], joined[begin:end]
                 slack = int(len(item) * (1 - self.similarity))
-                begin = start - entry
-                if (number, begin) in tried:
-                    continue
-                tried.add((number, begin))
-                document = int(np.searchsorted(ends, start, "right"))
-                first, last = (int(ends[document - 1]) if document else 0), int(ends[document]) - 1
-                part = joined[max(first, begin - slack) : min(last, begin + len(item) + slack)]
                 if best.get((document, number)) == 0 or len(part) < len(item) - slack or self._hopeless(number, part, slack):
                     continue
                 edits = 0 if item in part else edit_distance_within(item, part)

@@ -2,10 +2,11 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cartwright.llm.decontamination import contained_items, edit_distance_within
+from cartwright.llm.decontamination import RECALL, SIMILARITY, Benchmark, contained_items, edit_distance_within
 from tests.llm.conftest import prose
 
 
@@ -45,6 +46,18 @@ def test_copies_are_found_and_others_are_not(spark):
     assert all(d % 1000 == i for d, i in found)
 
 
+@pytest.mark.parametrize("share", [0.1, 0.15, 0.2])
+def test_copies_with_many_edits_are_found(share):
+    """As many as promised of the copies that the exact distance accepts, up to the limit."""
+    rng = random.Random(3)
+    items = [prose(3_000 + i, 10 + i % 40).encode() for i in range(500)]
+    texts = [f"{prose(i, 20)} {edited(t.decode(), int(len(t) * share), rng)} {prose(-i, 20)}".encode() for i, t in enumerate(items)]
+    copies = {i for i, t in enumerate(items) if edit_distance_within(t, texts[i]) <= int(len(t) * (1 - SIMILARITY))}
+    assert len(copies) > 450
+    found = {i for d, i, _ in Benchmark(items, SIMILARITY).found_in(texts) if d == i}
+    assert len(found & copies) >= RECALL * len(copies)
+
+
 def test_odd_rows(spark, odd_documents):
     items = spark.createDataFrame([(1, None), (2, ""), (3, prose(1, 80)), (3, prose(1, 80)), (None, prose(1, 80)), (5, "\t \n")], "item_id long, text string")
     found = sorted((r.doc_id, r.item_id or 0) for r in contained_items(odd_documents, items).collect())
