@@ -64,3 +64,21 @@ def test_odd_rows(spark, odd_documents):
     assert found == [(4, 0), (4, 3), (5, 0), (5, 3)]
     assert contained_items(odd_documents, items.limit(0)).count() == 0
     assert contained_items(odd_documents.limit(0), items).count() == 0
+
+
+SHORT = ["who wrote the old song?", "name three rivers of the north", "what is 17 times 23?", "why do leaves turn red in late autumn?"]
+"""Questions made up for these tests."""
+
+
+@pytest.mark.parametrize("around", ['"{}"', "({})", "q:{}", "see[1]{}", "\u201c{}\u201d", "{}"])
+def test_short_items_are_found_whatever_stands_before_them(around):
+    texts = [f"{prose(i, 30)} {around.format(t)} {prose(-i, 30)}".encode() for i, t in enumerate(SHORT)]
+    found = Benchmark([t.encode() for t in SHORT], SIMILARITY).found_in(texts)
+    assert sorted(found) == [(i, i, 0) for i in range(len(SHORT))]
+
+
+@pytest.mark.parametrize("at", range(4))
+def test_short_items_with_an_early_typo_are_found(at):
+    texts = [f"{prose(i, 30)} {t[:at]}z{t[at + 1 :]} {prose(-i, 30)}".encode() for i, t in enumerate(SHORT)]
+    found = Benchmark([t.encode() for t in SHORT], SIMILARITY).found_in(texts)
+    assert sorted(found) == [(i, i, 1) for i in range(len(SHORT))]
