@@ -14,7 +14,12 @@ segments whose gram occurs in more than one document.
 
 Before segments leave a task, those equal to one of an earlier document in the
 same block are settled on the spot, so a passage that a large share of all
-documents have does not pile up in one bucket.
+documents have does not pile up in one bucket. A gram can still be crowded when
+the text around it changes from document to document. Its segments are filed
+window by window under a hash of the whole window, so that equal strings meet
+and different ones spread over all buckets. Which grams are crowded is
+estimated from some of the documents; it decides where strings are compared,
+not what is found.
 """
 
 from __future__ import annotations
@@ -41,6 +46,12 @@ BLOCK_BYTES = 6 << 20
 BUCKET_BYTES = 8 << 20
 """Text per bucket, on average."""
 
+CROWDED = 20_000
+"""Segments of one gram that are too many for one bucket."""
+
+SAMPLED = 50
+"""One in so many documents is looked at to tell which grams are crowded."""
+
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -90,11 +101,16 @@ def cut_segments(text: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.nd
     return starts, run + length - 1, gram, smallest[starts]
 
 
-def _first_in_block(hashes: np.ndarray, starts: np.ndarray, sizes: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """For each segment, the smallest key among the block's equal segments."""
+def _string_hashes(hashes: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A hash of each whole string, from the hashes of the grams that cover it."""
     same = sizes.astype(np.uint64)
-    for offset in range(0, int(sizes.max()), GRAM):
+    for offset in range(0, int(sizes.max(initial=0)), GRAM):
         same = (same ^ (same >> np.uint64(31))) * _ODD + hashes[starts + np.minimum(offset, sizes - GRAM)]
+    return same
+
+
+def _first_in_block(same: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """For each string, the smallest key among the block's equal strings."""
     order = np.lexsort((keys, same))
     new = np.concatenate(([True], same[order][1:] != same[order][:-1]))
     first = np.empty_like(keys)
@@ -130,24 +146,50 @@ SEGMENTS = "bucket int, keys binary, starts binary, sizes binary, grams binary,
 """Segments of one bucket and block; rows without text hold spans already settled."""
 
 
-def _segment_rows(keys: list[int], texts: list[bytes], length: int, buckets: int) -> Iterator[tuple]:
+def _unsettled(keys: list[int], texts: list[bytes], length: int) -> tuple:
+    """The joined text of a block, its grams' hashes and its segments, with those that no earlier document of the block has marked."""
     text = np.frombuffer(b"".join(texts), np.uint8)
     ends = np.cumsum([len(t) for t in texts])
     starts, sizes, grams, smallest = cut_segments(text, ends, length)
-    if not len(starts):
-        return
     document = np.searchsorted(ends, starts, "right")
     key = np.array(keys, np.int64)[document]
     at = starts - np.concatenate(([0], ends[:-1]))[document]
-    first = _first_in_block(_gram_hashes(text), starts, sizes, key)
+    hashes = _gram_hashes(text) if len(starts) else smallest
+    open_ = key == _first_in_block(_string_hashes(hashes, starts, sizes), key) if len(starts) else np.zeros(0, bool)
+    return text, hashes, (starts, sizes, grams, key, at, smallest), open_
+
 
-    later = key > first
-    if later.any():
-        spans = merged_spans(key[later], at[later], at[later] + sizes[later])
-        yield int(spans[0][0] % buckets), _pack(spans[0]), _pack(spans[1]), _pack(spans[2]), None, None
-    starts, sizes, grams, key, at, smallest = (x[~later] for x in (starts, sizes, grams, key, at, smallest))
+def _settled_row(key: np.ndarray, at: np.ndarray, sizes: np.ndarray, buckets: int) -> tuple:
+    spans = merged_spans(key, at, at + sizes)
+    return int(spans[0][0] % buckets), _pack(spans[0]), _pack(spans[1]), _pack(spans[2]), None, None
 
-    bucket = ((smallest * _ODD) >> np.uint64(33)) % np.uint64(buckets)
+
+def _segment_rows(keys: list[int], texts: list[bytes], length: int, buckets: int, crowded: np.ndarray) -> Iterator[tuple]:
+    """Rows of ``SEGMENTS`` for a block. ``crowded`` has the hashes of grams whose windows are filed one by one."""
+    text, hashes, segments, open_ = _unsettled(keys, texts, length)
+    if not len(open_):
+        return
+    if not open_.all():
+        _, sizes, _, key, at, _ = (x[~open_] for x in segments)
+        yield _settled_row(key, at, sizes, buckets)
+    starts, sizes, grams, key, at, filed = (x[open_] for x in segments)
+
+    many = np.isin(filed, crowded)
+    if many.any():
+        n = sizes[many] - length + 1
+        shift = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+        window, owner, place = np.repeat(starts[many], n) + shift, np.repeat(key[many], n), np.repeat(at[many], n) + shift
+        size = np.full(len(window), length)
+        whole = _string_hashes(hashes, window, size)
+        first = owner == _first_in_block(whole, owner)
+        if not first.all():
+            yield _settled_row(owner[~first], place[~first], size[~first], buckets)
+        windows = (window, size, np.zeros_like(size), owner, place, whole)
+        starts, sizes, grams, key, at, filed = (
+            np.concatenate((x[~many], y[first])) for x, y in zip((starts, sizes, grams, key, at, filed), windows, strict=True)
+        )
+
+    bucket = ((filed * _ODD) >> np.uint64(33)) % np.uint64(buckets)
     order = np.argsort(bucket, kind="stable")
     cuts = np.flatnonzero(np.diff(bucket[order].astype(np.int64))) + 1
     for chosen in np.split(order, cuts):
@@ -267,6 +309,20 @@ def _judge(text, begins, sizes, keys, starts, length: int) -> tuple[np.ndarray,
     return keys[member], starts[member] + at, starts[member] + at + size
 
 
+def crowded_grams(rows: DataFrame, length: int) -> np.ndarray:
+    """Hashes of the grams under which too many different segments would be filed, judged by a sample of ``rows``."""
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, texts in _blocks(batches):
+            _, _, segments, open_ = _unsettled(keys, texts, length)
+            grams, n = np.unique(segments[-1][open_], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(n.astype(np.int64))], ["gram", "n"])
+
+    sample = rows.where(F.pmod(F.xxhash64("key"), F.lit(SAMPLED)) == 0)
+    counts = sample.mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    return np.array([r["gram"] for r in counts.where(F.col("n") * SAMPLED > CROWDED).collect()], np.int64).view(np.uint64)
+
+
 def earlier_passages(documents: DataFrame, key: str = "doc_id", text: str = "text", length: int = LENGTH) -> DataFrame:
     """(key, ``spans``) of documents with bytes that lie in a passage which a document with a smaller key has too.
 
@@ -279,10 +335,11 @@ def earlier_passages(documents: DataFrame, key: str = "doc_id", text: str = "tex
     rows = rows.select(F.col(f"`{key}`").cast("long").alias("key"), F.col(f"`{text}`").cast("binary").alias("text"))
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(1, -(-total // BUCKET_BYTES))
+    crowded = crowded_grams(rows, length)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for keys, texts in _blocks(batches):
-            for row in _segment_rows(keys, texts, length, buckets):
+            for row in _segment_rows(keys, texts, length, buckets, crowded):
                 yield pa.RecordBatch.from_pylist([dict(zip(schema.names, row, strict=True))], schema)
 
     schema = pa.schema([("bucket", pa.int32()), *((c, pa.binary()) for c in ("keys", "starts", "sizes", "grams", "text"))])

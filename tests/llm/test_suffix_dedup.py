@@ -2,6 +2,9 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+
+from cartwright.llm import suffix_dedup
 from cartwright.llm.suffix_dedup import remove_earlier_passages, without_earlier_passages
 from tests.llm.conftest import prose
 
@@ -47,6 +50,35 @@ def test_mixed_passages_match_brute_force(spark):
         assert found == plain_removal(rows)
 
 
+def test_crowded_grams_match_brute_force(spark, monkeypatch):
+    """With every gram that occurs twice taken for crowded, the same is found."""
+    monkeypatch.setattr(suffix_dedup, "CROWDED", 1)
+    monkeypatch.setattr(suffix_dedup, "SAMPLED", 1)
+    rows = mixed(3)
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    assert len(suffix_dedup.crowded_grams(table.selectExpr("doc_id key", "cast(text as binary) text"), 50))
+    found = {r.doc_id: (bytes(r.kept), r.n_spans) for r in remove_earlier_passages(table).collect()}
+    assert found == plain_removal(rows)
+
+
+def test_a_phrase_in_changing_text_spreads_over_buckets(spark, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "CROWDED", 500)
+    monkeypatch.setattr(suffix_dedup, "SAMPLED", 1)
+    phrase = "this article was posted by the editor on duty"
+    rows = [(i, f"{prose(i, 4)} {phrase} {prose(-i, 4)}") for i in range(2_000)]
+    table = spark.createDataFrame(rows, "key long, text string").selectExpr("key", "cast(text as binary) text")
+    crowded = suffix_dedup.crowded_grams(table, 50)
+    unevenness = []
+    for hot in (np.zeros(0, np.uint64), crowded):
+        filed = np.zeros(40, int)
+        for bucket, _, _, size, _, text in suffix_dedup._segment_rows([k for k, _ in rows], [t.encode() for _, t in rows], 50, 40, hot):
+            if text is not None:
+                filed[bucket] += (suffix_dedup._unpack(size, np.int64) - 49).sum()
+        unevenness.append(filed.max() / filed.mean())
+    assert unevenness[0] > 5
+    assert unevenness[1] < 2
+
+
 def test_odd_documents(spark, odd_documents, odd_texts):
     found = remove_earlier_passages(odd_documents).collect()
     assert len(found) == odd_documents.count()
