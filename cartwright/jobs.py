@@ -591,9 +591,10 @@ def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability of each customer placing no order in the 180 days after the reporting date."""
-    fct = cut_lineage(models(spark, data_dir).fct_orders)
+    m = models(spark, data_dir)
+    fct = cut_lineage(m.fct_orders)
     model = modeling.fit_churn_model(fct, AS_OF)
-    return modeling.churn_scores(model, fct, AS_OF)
+    return modeling.churn_scores(model, fct, m.raw_customers, AS_OF)
 
 
 def daily_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,16 +83,30 @@ def fit_churn_model(fct_orders: DataFrame, as_of: date, horizon_days: int = CHUR
     return churn_pipeline().fit(train.na.fill(0.0, CHURN_FEATURES))
 
 
-def churn_scores(model: PipelineModel, fct_orders: DataFrame, as_of: date) -> DataFrame:
-    """Probability of each customer placing no order in the horizon after ``as_of``."""
-    features = customer_features(fct_orders, as_of).na.fill(0.0, CHURN_FEATURES)
-    scored = model.transform(features)
-    return scored.select(
+def churn_scores(
+    model: PipelineModel, fct_orders: DataFrame, customers: DataFrame, as_of: date, horizon_days: int = CHURN_HORIZON_DAYS
+) -> DataFrame:
+    """Probability of each customer placing no order in the horizon after ``as_of``, one row per id in ``customers``.
+
+    Customers with orders are scored by the model, however long ago they
+    ordered. Those without a dated order get the share of customers who had
+    none one horizon earlier and have placed none since.
+    """
+    ids = customers.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
+    features = customer_features(fct_orders, as_of)
+    first_order = ids.join(features.select("customer_id", "tenure_days"), "customer_id", "left")
+    none = F.col("tenure_days").isNull()
+    without = first_order.agg(F.count_if(none).alias("still"), F.count_if(none | (F.col("tenure_days") < horizon_days)).alias("before")).first()
+    share = without["still"] / max(without["before"], 1)
+    scored = model.transform(features.na.fill(0.0, CHURN_FEATURES)).select(
+        "customer_id", "recency_days", "total_orders", "log_revenue", vector_to_array("probability")[1].alias("churn_probability")
+    )
+    return ids.join(scored, "customer_id", "left").select(
         "customer_id",
         "recency_days",
-        "total_orders",
-        "log_revenue",
-        vector_to_array("probability")[1].alias("churn_probability"),
+        F.coalesce("total_orders", F.lit(0.0)).alias("total_orders"),
+        F.coalesce("log_revenue", F.lit(0.0)).alias("log_revenue"),
+        F.coalesce("churn_probability", F.lit(share)).alias("churn_probability"),
     )
 
 

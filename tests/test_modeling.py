@@ -22,6 +22,15 @@ def test_churn_model_ranks_held_out_customers(spark, medium_dir):
     assert scores.count() == scores.select("customer_id").distinct().count()
 
 
+def test_every_customer_has_one_churn_score(spark, medium_dir):
+    scores = jobs.churn_propensity(spark, medium_dir).collect()
+    customers = {r.customer_id for r in spark.read.parquet(f"{medium_dir}/raw_customers.parquet").collect() if r.customer_id is not None}
+    assert sorted(r.customer_id for r in scores) == sorted(customers)
+    assert all(0 <= r.churn_probability <= 1 for r in scores)
+    without_orders = {r.churn_probability for r in scores if r.recency_days is None}
+    assert len(without_orders) == 1
+
+
 def test_forecast_totals_on_held_out_month(spark, medium_dir):
     daily = modeling.daily_completed_revenue(jobs.models(spark, medium_dir).fct_order_items).cache()
     cut = date(2026, 5, 31)
