@@ -113,7 +113,9 @@ def churn_scores(
 # Revenue forecast ------------------------------------------------------------------
 
 FORECAST_DAYS = 30
-HISTORY_WEEKS = 8
+HALF_LIFE_WEEKS = 8
+"""Age at which a day counts half as much as a new one."""
+
 INTERVAL_Z = 1.2816
 """Normal quantile of a two-sided 80% interval."""
 
@@ -128,30 +130,35 @@ def daily_completed_revenue(fct_order_items: DataFrame) -> DataFrame:
 
 
 def weekday_forecast(
-    daily: DataFrame, as_of: date, days: int = FORECAST_DAYS, weeks: int = HISTORY_WEEKS
+    daily: DataFrame, as_of: date, days: int = FORECAST_DAYS, half_life_weeks: float = HALF_LIFE_WEEKS
 ) -> DataFrame:
-    """Per region, forecast each of the ``days`` days after ``as_of`` by its weekday's recent mean.
+    """Per region, forecast each of the ``days`` days after ``as_of`` by its weekday's weighted mean.
 
-    The mean and spread of each weekday come from the ``weeks`` weeks before
-    ``as_of``; days without completed revenue count as zero, which the sums
-    over a fixed number of occurrences account for without building a
-    calendar of empty days.
+    The mean and spread of each weekday come from all days before ``as_of``
+    since the region's first revenue, with weights that fall with age. Days
+    without completed revenue count as zero, which the sum of all weights
+    accounts for without building a calendar of empty days.
     """
-    start = as_of - timedelta(days=7 * weeks)
-    recent = daily.where((F.col("order_date") >= F.lit(start)) & (F.col("order_date") < F.lit(as_of)))
-    stats = recent.groupBy("region", F.dayofweek("order_date").alias("weekday")).agg(
-        (F.sum("revenue") / weeks).alias("mean"),
-        (F.sum(F.col("revenue") * F.col("revenue")) / weeks).alias("mean_sq"),
+    age = F.datediff(F.lit(as_of), F.col("order_date")) - 1
+    past = daily.where(F.col("order_date") < F.lit(as_of)).withColumn("age", age)
+    fall = 0.5 ** (1 / half_life_weeks)
+    weight = F.pow(F.lit(fall), F.floor(F.col("age") / 7))
+    stats = past.groupBy("region", F.dayofweek("order_date").alias("weekday")).agg(
+        F.sum(weight * F.col("revenue")).alias("total"),
+        F.sum(weight * F.col("revenue") * F.col("revenue")).alias("total_sq"),
+        F.max(F.col("age") % 7).alias("latest"),
     )
-    regions = daily.where(F.col("order_date") < F.lit(as_of)).select("region").distinct()
+    regions = past.groupBy("region").agg(F.max("age").alias("oldest"))
     first, last = as_of + timedelta(days=1), as_of + timedelta(days=days)
     calendar = regions.select(
-        "region", F.explode(F.sequence(F.lit(first), F.lit(last))).alias("forecast_date")
+        "region", "oldest", F.explode(F.sequence(F.lit(first), F.lit(last))).alias("forecast_date")
     ).withColumn("weekday", F.dayofweek("forecast_date"))
     cond = calendar["region"].eqNullSafe(stats["region"]) & (calendar["weekday"] == stats["weekday"])
+    weeks = F.floor((F.col("oldest") - F.col("latest")) / 7) + 1
+    weights = (1 - F.pow(F.lit(fall), weeks)) / (1 - fall)
     joined = calendar.join(stats, cond, "left").select(
-        calendar["region"], "forecast_date", F.coalesce("mean", F.lit(0.0)).alias("mean"),
-        F.coalesce("mean_sq", F.lit(0.0)).alias("mean_sq"),
+        calendar["region"], "forecast_date", F.coalesce(F.col("total") / weights, F.lit(0.0)).alias("mean"),
+        F.coalesce(F.col("total_sq") / weights, F.lit(0.0)).alias("mean_sq"),
     )
     sd = F.sqrt(F.greatest(F.col("mean_sq") - F.col("mean") * F.col("mean"), F.lit(0.0)))
     return joined.select(

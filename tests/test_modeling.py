@@ -45,3 +45,14 @@ def test_forecast_totals_on_held_out_month(spark, medium_dir):
     assert abs(err.f - err.y) < 0.2 * err.y
     assert forecast.groupBy("region").count().where("count != 30").count() == 0
     assert forecast.where("lower_80 > forecast_revenue OR upper_80 < forecast_revenue").count() == 0
+
+
+def test_forecast_uses_old_days_and_favours_new_ones(spark):
+    as_of = date(2026, 1, 1)
+    ages = [("steady", n, 10.0) for n in range(1, 201)] + [("paused", n, 10.0) for n in range(100, 201)]
+    ages += [("grown", n, 10.0 if n <= 100 else 0.0) for n in range(1, 201)]
+    daily = spark.createDataFrame([(r, as_of - timedelta(days=n), v) for r, n, v in ages], "region string, order_date date, revenue double")
+    found = {(r.region, r.forecast_revenue) for r in modeling.weekday_forecast(daily, as_of).collect()}
+    assert {v for r, v in found if r == "steady"} == {10.0}
+    assert all(0 < v < 5 for r, v in found if r == "paused")
+    assert all(5 < v < 10 for r, v in found if r == "grown")
