@@ -7,12 +7,13 @@ table.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwright.llm import chat_perspectives, decontamination, quality_outliers, sentencepiece_sampling, sharding, simhash, suffix_dedup, token_counts, toxicity, warc
+from cartwright.llm import centroid_clustering, chat_perspectives, decontamination, quality_outliers, sentencepiece_sampling, sharding, simhash, suffix_dedup, token_counts, toxicity, warc
 from cartwright.workspace import new_workspace
 
 SHARDS = tuple(f"shard-{i:03d}" for i in range(64))
@@ -108,3 +109,15 @@ def encode_documents(documents: DataFrame) -> DataFrame:
     with open(_tokenizer_file("piece_bpe_32k.model"), "rb") as f:
         model = f.read()
     return sentencepiece_sampling.encode_sampled(documents, model).withColumn("n_tokens", F.size("tokens"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every embedding vector, how far it lies from the centroid, and how tight its cluster and all are."""
+    found = centroid_clustering.cluster_vectors(_table(spark, data_dir, "embeddings"), k=8, width=64, rounds=10, seed=3)
+    hashes = [(i, hashlib.sha256(",".join(map(str, c)).encode()).hexdigest()) for i, c in enumerate(found.centroids.tolist())]
+    spread = found.members.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    total = spread.agg(F.sum("cluster_inertia")).first()[0]
+    clusters = spread.join(spark.createDataFrame(hashes, "cluster int, centroid_sha256 string"), "cluster")
+    return found.members.join(F.broadcast(clusters), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", F.lit(total).cast("long").alias("inertia"), "centroid_sha256"
+    )
