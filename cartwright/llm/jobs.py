@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwright.llm import centroid_clustering, chat_perspectives, decontamination, quality_outliers, sentencepiece_sampling, sharding, simhash, suffix_dedup, token_counts, toxicity, warc
+from cartwright.llm import centroid_clustering, chat_perspectives, collocations, decontamination, quality_outliers, sentencepiece_sampling, sharding, simhash, suffix_dedup, token_counts, toxicity, warc
 from cartwright.workspace import new_workspace
 
 SHARDS = tuple(f"shard-{i:03d}" for i in range(64))
@@ -121,3 +121,8 @@ def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.members.join(F.broadcast(clusters), "cluster").select(
         "vec_id", "cluster", "distance", "cluster_inertia", F.lit(total).cast("long").alias("inertia"), "centroid_sha256"
     )
+
+
+def collocations_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of two or three words in every language of the documents."""
+    return collocations.mine_collocations(_table(spark, data_dir, "documents"))
