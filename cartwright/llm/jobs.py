@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwright.llm import centroid_clustering, chat_perspectives, collocations, decontamination, quality_outliers, sentencepiece_sampling, sharding, simhash, suffix_dedup, token_counts, toxicity, warc
+from cartwright.llm import centroid_clustering, chat_perspectives, collocations, decontamination, line_quality, quality_outliers, sentencepiece_sampling, sharding, simhash, suffix_dedup, token_counts, toxicity, warc
 from cartwright.workspace import new_workspace
 
 SHARDS = tuple(f"shard-{i:03d}" for i in range(64))
@@ -126,3 +126,12 @@ def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def collocations_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2,000 strongest phrases of two or three words in every language of the documents."""
     return collocations.mine_collocations(_table(spark, data_dir, "documents"))
+
+
+def line_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of good text in every document, by a model of its lines that is fitted on three quarters of the labels."""
+    documents, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    field = line_quality.learn_field(documents, labels.where(~held_out))
+    scores = line_quality.score_quality(documents, field)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
