@@ -9,9 +9,9 @@ counted once in every shard, which makes one full cycle wherever it began, and
 the scans end when no shard has anything new to count.
 
 Which phrases have reached the threshold is passed to the tasks as a table of
-bits of fixed size. Two phrases that share a bit cost a little work, since some
-phrases are counted needlessly, but change no result. The counts themselves
-stay in distributed tables, spelled out.
+bits of fixed size. Phrases that share a hash or a bit cost a little work, since
+longer ones are then counted needlessly, but change no result. The counts
+themselves stay in distributed tables, spelled out.
 """
 
 from __future__ import annotations
@@ -23,7 +23,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+import zstandard
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartwright.workspace import new_workspace
@@ -31,8 +32,8 @@ from cartwright.workspace import new_workspace
 SHARDS = 3
 """Shards of a cycle."""
 
-TABLE_BITS = 26
-"""The table of reached phrases has two to this power bits (8 MB)."""
+TABLE_BITS = 25
+"""The table of reached phrases has two to this power bits (4 MB) for each length."""
 
 BLOCK_BYTES = 8 << 20
 """Text that a task counts at a time."""
@@ -44,7 +45,7 @@ _BREAKS = b".,;:!?\n\x0b\x0c\r"
 _PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t" + _BREAKS, b"abcdefghijklmnopqrstuvwxyz " + b"\n" * len(_BREAKS))
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
-COUNTS = "lang string, phrase string, words int, slot long, n long"
+COUNTS = "lang string, phrase string, words int, hash long, n long"
 
 
 def _slots(hashes: np.ndarray) -> np.ndarray:
@@ -57,10 +58,10 @@ def _reached(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 
 
 def count_phrases(lang: str, text: bytes, most_words: int, first_scan: bool, before: np.ndarray, now: np.ndarray) -> Iterator[tuple[pa.Array, int, np.ndarray, np.ndarray]]:
-    """Phrases to count in a block of text: their spelling, number of words, slots in the table, and counts.
+    """Phrases to count in a block of text: their spelling, number of words, hashes, and counts.
 
-    Pieces of ``text`` end at line feeds, words at spaces. ``now`` has the bits
-    of phrases that have reached the threshold, ``before`` those that had when
+    Pieces of ``text`` end at line feeds, words at spaces. ``now`` has, for each
+    length, the bits of phrases that have reached the threshold, ``before`` those that had when
     the shard was last scanned. A phrase counts now if it could not then;
     single words count on the first scan.
     """
@@ -76,14 +77,14 @@ def count_phrases(lang: str, text: bytes, most_words: int, first_scan: bool, bef
         else:
             whole = whole[:-1] & inside[n - 1 :]
             at = np.flatnonzero(whole)
-            at = at[_reached(now, hashes[at]) & _reached(now, hashes[at + 1])]
+            at = at[_reached(now[n - 2], hashes[at]) & _reached(now[n - 2], hashes[at + 1])]
             if not first_scan:
-                at = at[~(_reached(before, hashes[at]) & _reached(before, hashes[at + 1]))]
+                at = at[~(_reached(before[n - 2], hashes[at]) & _reached(before[n - 2], hashes[at + 1]))]
             hashes = (hashes[:-1] ^ (hashes[:-1] >> np.uint64(31))) * _ODD + single[n - 1 :]
         if len(at):
             example, count = _distinct(ids, at, n, len(spelled))
             phrase = pc.binary_join_element_wise(*(spelled.take(pa.array(ids[example + i])) for i in range(n)), b" ")
-            yield phrase, n, _slots(hashes[example]), count
+            yield phrase, n, hashes[example], count
 
 
 def _distinct(ids: np.ndarray, at: np.ndarray, n: int, vocabulary: int) -> tuple[np.ndarray, np.ndarray]:
@@ -114,26 +115,30 @@ def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
     yield from ((of, b"\n".join([*parts, b""])) for of, parts in texts.items())
 
 
-def _scan(shard: DataFrame, most_words: int, first_scan: bool, before: np.ndarray, now: np.ndarray) -> DataFrame:
-    """Counts of a shard's phrases, summed within blocks."""
+def _scan(shard: DataFrame, most_words: int, first_scan: bool, before: np.ndarray, now: np.ndarray, folder: str) -> None:
+    """Store the counts of a shard's phrases, summed within blocks."""
+    tables = shard.sparkSession.sparkContext.broadcast([zstandard.compress(t.tobytes()) for t in (before, now)])
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = [np.frombuffer(zstandard.decompress(t), np.uint8).reshape(most_words - 1, -1) for t in tables.value]
         for lang, text in _blocks(batches):
-            for phrase, n, slot, found in count_phrases(lang, text, most_words, first_scan, before, now):
-                columns = [pa.repeat(lang, len(phrase)), phrase.cast(pa.string()), pa.repeat(pa.scalar(n, pa.int32()), len(phrase)), pa.array(slot), pa.array(found)]
-                yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "words", "slot", "n"])
+            for phrase, n, hashes, found in count_phrases(lang, text, most_words, first_scan, *known):
+                columns = [pa.repeat(lang, len(phrase)), phrase.cast(pa.string()), pa.repeat(pa.scalar(n, pa.int32()), len(phrase)), pa.array(hashes.view(np.int64)), pa.array(found)]
+                yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "words", "hash", "n"])
 
-    return shard.mapInArrow(count, COUNTS)
+    shard.mapInArrow(count, COUNTS).write.partitionBy("words").parquet(folder)
+    tables.destroy()
 
 
-def _table_of(reached: DataFrame) -> np.ndarray:
-    """The bits of the phrases' slots; built in parts, so that only the table of fixed size reaches the driver."""
-    slot = F.col("slot") + 1
-    parts = reached.groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
-    table = np.zeros((1 << TABLE_BITS) // 8, np.uint8)
-    for part, bits in parts.collect():
-        table[(part - 1) * len(bits) : part * len(bits)] = np.frombuffer(bits, np.uint8)
-    return table
+def _tables_of(counts: DataFrame, most_words: int, least: int) -> np.ndarray:
+    """The bits of phrases that have reached ``least``; built in parts, so that only tables of fixed size reach the driver."""
+    reached = counts.where(F.col("words") < most_words).groupBy("hash", "words").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    slot = F.shiftrightunsigned("hash", 64 - TABLE_BITS) + 1
+    parts = reached.groupBy("words", F.bitmap_bucket_number(slot).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
+    tables = np.zeros((most_words - 1, (1 << TABLE_BITS) // 8), np.uint8)
+    for words, part, bits in parts.collect():
+        tables[words - 1, (part - 1) * len(bits) : part * len(bits)] = np.frombuffer(bits, np.uint8)
+    return tables
 
 
 def frequent_phrases(documents: DataFrame, most_words: int, least: int, text: str = "text", lang: str = "lang", shards: int = SHARDS) -> tuple[DataFrame, DataFrame]:
@@ -152,19 +157,17 @@ def frequent_phrases(documents: DataFrame, most_words: int, least: int, text: st
     rows.write.partitionBy("shard").parquet(f"{folder}/texts")
 
     texts = spark.read.schema("lang string, text binary, shard int").parquet(f"{folder}/texts")
-    empty = np.zeros((1 << TABLE_BITS) // 8, np.uint8)
+    empty = np.zeros((most_words - 1, (1 << TABLE_BITS) // 8), np.uint8)
     used, now, scans, idle, step = [empty] * shards, empty, [], 0, 0
     while idle < shards:
         shard, first_scan = step % shards, step < shards
         idle = 0 if first_scan or (used[shard] != now).any() else idle + 1
         if not idle:
             scans.append(f"{folder}/scan-{step}")
-            counted = _scan(texts.where(F.col("shard") == shard).select("lang", "text"), most_words, first_scan, used[shard], now)
-            counted.write.partitionBy("words").parquet(scans[-1])
+            _scan(texts.where(F.col("shard") == shard).select("lang", "text"), most_words, first_scan, used[shard], now, scans[-1])
             used[shard] = now
-            shorter = _counts(spark, scans).where(F.col("words") < most_words)
-            totals = shorter.groupBy("lang", "phrase").agg(F.sum("n").alias("n"), F.min("slot").alias("slot"))
-            now = _table_of(totals.where(F.col("n") >= least))
+            if not _counts(spark, scans[-1:]).where(F.col("words") < most_words).isEmpty():
+                now = _tables_of(_counts(spark, scans), most_words, least)
         step += 1
 
     counts = _counts(spark, scans)
@@ -174,8 +177,8 @@ def frequent_phrases(documents: DataFrame, most_words: int, least: int, text: st
     return spark.read.parquet(f"{folder}/frequent"), spark.read.parquet(f"{folder}/languages")
 
 
-def _counts(spark, scans: list[str]) -> DataFrame:
-    tables = [spark.read.schema("lang string, phrase string, slot long, n long, words int").parquet(scan) for scan in scans]
+def _counts(spark: SparkSession, scans: list[str]) -> DataFrame:
+    tables = [spark.read.schema("lang string, phrase string, hash long, n long, words int").parquet(scan) for scan in scans]
     counts = tables[0]
     for table in tables[1:]:
         counts = counts.union(table)
