@@ -8,16 +8,18 @@ so far allow longer ones to be counted from the next shard on. A phrase is
 counted once in every shard, which makes one full cycle wherever it began, and
 the scans end when no shard has anything new to count.
 
-Which phrases have reached the threshold is passed to the tasks as a table of
-bits of fixed size. Phrases that share a hash or a bit cost a little work, since
-longer ones are then counted needlessly, but change no result. The counts
-themselves stay in distributed tables, spelled out.
+The scans count hashes. Each hash is filed with its range, whose sums say which
+phrases have reached the threshold, and a table of bits of fixed size passes
+that on to the next scan. Phrases that share a hash or a bit cost a little work,
+since some are counted needlessly, but change no result: a last scan spells
+out the phrases that reached the threshold and counts them as they are written.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -45,46 +47,69 @@ _BREAKS = b".,;:!?\n\x0b\x0c\r"
 _PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t" + _BREAKS, b"abcdefghijklmnopqrstuvwxyz " + b"\n" * len(_BREAKS))
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
-COUNTS = "lang string, phrase string, words int, hash long, n long"
+RANGE_BYTES = 16 << 20
+"""Text per range of hashes, on average."""
+
+HASHES = "words int, range long, hashes binary, counts binary"
 
 
 def _slots(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
 
 
+def _ranges(hashes: np.ndarray, range_bits: int) -> np.ndarray:
+    """The range that each hash lies in, by its leading bits."""
+    return (hashes >> np.uint64(1) >> np.uint64(63 - range_bits)).astype(np.int64)
+
+
 def _reached(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     slot = _slots(hashes)
     return (table[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool)
 
 
-def count_phrases(lang: str, text: bytes, most_words: int, first_scan: bool, before: np.ndarray, now: np.ndarray) -> Iterator[tuple[pa.Array, int, np.ndarray, np.ndarray]]:
-    """Phrases to count in a block of text: their spelling, number of words, hashes, and counts.
-
-    Pieces of ``text`` end at line feeds, words at spaces. ``now`` has, for each
-    length, the bits of phrases that have reached the threshold, ``before`` those that had when
-    the shard was last scanned. A phrase counts now if it could not then;
-    single words count on the first scan.
-    """
-    words = pa.array(filter(None, text.replace(b"\n", b" \n ").split(b" ")), pa.binary()).dictionary_encode()
-    ids, spelled = words.indices.to_numpy().astype(np.int64), words.dictionary
-    seed = xxhash.xxh64_intdigest(lang.encode())
-    single = np.fromiter((xxhash.xxh64_intdigest(w, seed) for w in spelled.to_pylist()), np.uint64, len(spelled))[ids]
-    inside = ids != pc.index(spelled, pa.scalar(b"\n", pa.binary())).as_py()
-    hashes, whole = single, inside
-    for n in range(1, most_words + 1):
-        if n == 1:
-            at = np.flatnonzero(whole) if first_scan else np.zeros(0, np.int64)
-        else:
-            whole = whole[:-1] & inside[n - 1 :]
-            at = np.flatnonzero(whole)
-            at = at[_reached(now[n - 2], hashes[at]) & _reached(now[n - 2], hashes[at + 1])]
-            if not first_scan:
-                at = at[~(_reached(before[n - 2], hashes[at]) & _reached(before[n - 2], hashes[at + 1]))]
-            hashes = (hashes[:-1] ^ (hashes[:-1] >> np.uint64(31))) * _ODD + single[n - 1 :]
-        if len(at):
-            example, count = _distinct(ids, at, n, len(spelled))
-            phrase = pc.binary_join_element_wise(*(spelled.take(pa.array(ids[example + i])) for i in range(n)), b" ")
-            yield phrase, n, hashes[example], count
+class Block:
+    """The words of a block of text, whose pieces end at line feeds and words at spaces."""
+
+    def __init__(self, lang: str, text: bytes):
+        words = pa.array(filter(None, text.replace(b"\n", b" \n ").split(b" ")), pa.binary()).dictionary_encode()
+        self.ids, self.spelled = words.indices.to_numpy().astype(np.int64), words.dictionary
+        seed = xxhash.xxh64_intdigest(lang.encode())
+        self.single = np.fromiter((xxhash.xxh64_intdigest(w, seed) for w in self.spelled.to_pylist()), np.uint64, len(self.spelled))[self.ids]
+        self.inside = self.ids != pc.index(self.spelled, pa.scalar(b"\n", pa.binary())).as_py()
+
+    def phrases(self, most_words: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For every number of words: where its phrases begin, and a hash for every place."""
+        hashes, whole = self.single, self.inside
+        yield 1, np.flatnonzero(whole), hashes
+        for n in range(2, most_words + 1):
+            whole = whole[:-1] & self.inside[n - 1 :]
+            hashes = (hashes[:-1] ^ (hashes[:-1] >> np.uint64(31))) * _ODD + self.single[n - 1 :]
+            yield n, np.flatnonzero(whole), hashes
+
+    def new_hashes(self, most_words: int, first_scan: bool, before: np.ndarray, now: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Number of words, hashes and counts of the phrases that this scan counts.
+
+        ``now`` has, for each length, the bits of phrases that have reached the
+        threshold, ``before`` those that had when the shard was last scanned. A
+        phrase counts if it could not then; single words count on the first scan.
+        """
+        shorter = None
+        for n, at, hashes in self.phrases(most_words):
+            if n > 1:
+                at = at[_reached(now[n - 2], shorter[at]) & _reached(now[n - 2], shorter[at + 1])]
+                if not first_scan:
+                    at = at[~(_reached(before[n - 2], shorter[at]) & _reached(before[n - 2], shorter[at + 1]))]
+            if len(at) and (first_scan or n > 1):
+                yield n, *np.unique(hashes[at], return_counts=True)
+            shorter = hashes
+
+    def spelled_out(self, reached: np.ndarray) -> Iterator[tuple[int, pa.Array, np.ndarray]]:
+        """Number of words, spelling and counts of all phrases whose bits are set in ``reached``."""
+        for n, at, hashes in self.phrases(len(reached)):
+            at = at[_reached(reached[n - 1], hashes[at])]
+            if len(at):
+                example, count = _distinct(self.ids, at, n, len(self.spelled))
+                yield n, pc.binary_join_element_wise(*(self.spelled.take(pa.array(self.ids[example + i])) for i in range(n)), b" "), count
 
 
 def _distinct(ids: np.ndarray, at: np.ndarray, n: int, vocabulary: int) -> tuple[np.ndarray, np.ndarray]:
@@ -115,29 +140,52 @@ def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
     yield from ((of, b"\n".join([*parts, b""])) for of, parts in texts.items())
 
 
-def _scan(shard: DataFrame, most_words: int, first_scan: bool, before: np.ndarray, now: np.ndarray, folder: str) -> None:
-    """Store the counts of a shard's phrases, summed within blocks."""
+def _packed(values: np.ndarray) -> bytes:
+    """Compressed, with the bytes of equal weight side by side."""
+    return zstandard.compress(np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T).tobytes(), 1)
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1).T).view(np.uint64)[:, 0]
+
+
+def _scan(shard: DataFrame, most_words: int, first_scan: bool, before: np.ndarray, now: np.ndarray, range_bits: int, folder: str) -> None:
+    """Store the hashes that a shard's scan counts, by length and range."""
     tables = shard.sparkSession.sparkContext.broadcast([zstandard.compress(t.tobytes()) for t in (before, now)])
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = [np.frombuffer(zstandard.decompress(t), np.uint8).reshape(most_words - 1, -1) for t in tables.value]
+        known = [np.frombuffer(zstandard.decompress(t), np.uint8).reshape(most_words, -1) for t in tables.value]
         for lang, text in _blocks(batches):
-            for phrase, n, hashes, found in count_phrases(lang, text, most_words, first_scan, *known):
-                columns = [pa.repeat(lang, len(phrase)), phrase.cast(pa.string()), pa.repeat(pa.scalar(n, pa.int32()), len(phrase)), pa.array(hashes.view(np.int64)), pa.array(found)]
-                yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "words", "hash", "n"])
-
-    shard.mapInArrow(count, COUNTS).write.partitionBy("words").parquet(folder)
+            for n, hashes, found in Block(lang, text).new_hashes(most_words, first_scan, *known):
+                of = _ranges(hashes, range_bits)
+                cuts = np.flatnonzero(np.diff(of, prepend=-1))
+                for i, j in zip(cuts, [*cuts[1:], len(of)], strict=True):
+                    packed = _packed(np.diff(hashes[i:j], prepend=np.uint64(0))), _packed(found[i:j].astype(np.uint64))
+                    columns = [pa.array([n], pa.int32()), pa.array([int(of[i])]), *(pa.array([p]) for p in packed)]
+                    yield pa.RecordBatch.from_arrays(columns, ["words", "range", "hashes", "counts"])
+
+    shard.mapInArrow(count, HASHES).write.partitionBy("words").parquet(folder)
     tables.destroy()
 
 
-def _tables_of(counts: DataFrame, most_words: int, least: int) -> np.ndarray:
-    """The bits of phrases that have reached ``least``; built in parts, so that only tables of fixed size reach the driver."""
-    reached = counts.where(F.col("words") < most_words).groupBy("hash", "words").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    slot = F.shiftrightunsigned("hash", 64 - TABLE_BITS) + 1
-    parts = reached.groupBy("words", F.bitmap_bucket_number(slot).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
-    tables = np.zeros((most_words - 1, (1 << TABLE_BITS) // 8), np.uint8)
-    for words, part, bits in parts.collect():
-        tables[words - 1, (part - 1) * len(bits) : part * len(bits)] = np.frombuffer(bits, np.uint8)
+def _tables_of(scans: DataFrame, tables: np.ndarray, least: int, range_bits: int) -> np.ndarray:
+    """``tables`` with the bits of all phrases in ``scans`` that have reached ``least``; every range makes its own part."""
+    slots = 1 << max(0, TABLE_BITS - range_bits)
+
+    def reached(group: pa.Table) -> pa.Table:
+        hashes = np.concatenate([np.cumsum(_unpacked(h)) for h in group["hashes"].to_pylist()])
+        counts = np.concatenate([_unpacked(c) for c in group["counts"].to_pylist()])
+        order = np.argsort(hashes)
+        new = np.flatnonzero(np.diff(hashes[order], prepend=~hashes[order[:1]]))
+        slot = np.unique(_slots(hashes[order][new][np.add.reduceat(counts[order], new) >= least]))
+        bits = np.zeros(slots, np.uint8)
+        bits[slot % slots] = 1
+        first = group["range"][0].as_py() << TABLE_BITS >> range_bits
+        return pa.table({"words": group["words"][:1], "first": [first], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
+
+    tables = tables.copy()
+    for words, first, bits in scans.groupBy("words", "range").applyInArrow(reached, "words int, first long, bits binary").collect():
+        tables[words - 1, first // 8 : first // 8 + len(bits)] |= np.frombuffer(bits, np.uint8)
     return tables
 
 
@@ -155,34 +203,49 @@ def frequent_phrases(documents: DataFrame, most_words: int, least: int, text: st
     rows = documents.select(F.coalesce(F.col(f"`{lang}`"), F.lit("und")).alias("lang"), F.col(f"`{text}`").cast("binary").alias("text"))
     rows = rows.where(F.octet_length("text") > 0).withColumn("shard", F.monotonically_increasing_id() % shards)
     rows.write.partitionBy("shard").parquet(f"{folder}/texts")
-
     texts = spark.read.schema("lang string, text binary, shard int").parquet(f"{folder}/texts")
-    empty = np.zeros((most_words - 1, (1 << TABLE_BITS) // 8), np.uint8)
-    used, now, scans, idle, step = [empty] * shards, empty, [], 0, 0
+    total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    range_bits = min(TABLE_BITS - 3, (total // RANGE_BYTES).bit_length())
+
+    now = np.zeros((most_words, (1 << TABLE_BITS) // 8), np.uint8)
+    used, scans, idle, step = [now] * shards, [], 0, 0
     while idle < shards:
         shard, first_scan = step % shards, step < shards
         idle = 0 if first_scan or (used[shard] != now).any() else idle + 1
         if not idle:
             scans.append(f"{folder}/scan-{step}")
-            _scan(texts.where(F.col("shard") == shard).select("lang", "text"), most_words, first_scan, used[shard], now, scans[-1])
+            _scan(texts.where(F.col("shard") == shard).select("lang", "text"), most_words, first_scan, used[shard], now, range_bits, scans[-1])
             used[shard] = now
-            if not _counts(spark, scans[-1:]).where(F.col("words") < most_words).isEmpty():
-                now = _tables_of(_counts(spark, scans), most_words, least)
+            if not _counted(spark, scans[-1:]).where(F.col("words") < most_words).isEmpty():
+                now = _tables_of(_counted(spark, scans).where(F.col("words") < most_words), now, least, range_bits)
         step += 1
+    now = _tables_of(_counted(spark, scans).where(F.col("words") == most_words), now, least, range_bits)
+    _spell_out(texts.select("lang", "text"), now, least, f"{folder}/frequent")
+    counts = spark.read.parquet(f"{folder}/frequent")
+    return counts.where("words > 0"), counts.where("words = 0").select("lang", "n")
 
-    counts = _counts(spark, scans)
-    totals = counts.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
-    totals.where(F.col("n") >= least).write.parquet(f"{folder}/frequent")
-    counts.where("words = 1").groupBy("lang").agg(F.sum("n").alias("n")).write.parquet(f"{folder}/languages")
-    return spark.read.parquet(f"{folder}/frequent"), spark.read.parquet(f"{folder}/languages")
 
+def _counted(spark: SparkSession, scans: list[str]) -> DataFrame:
+    tables = [spark.read.schema("range long, hashes binary, counts binary, words int").parquet(scan) for scan in scans]
+    return reduce(DataFrame.union, tables)
 
-def _counts(spark: SparkSession, scans: list[str]) -> DataFrame:
-    tables = [spark.read.schema("lang string, phrase string, hash long, n long, words int").parquet(scan) for scan in scans]
-    counts = tables[0]
-    for table in tables[1:]:
-        counts = counts.union(table)
-    return counts
+
+def _spell_out(texts: DataFrame, reached: np.ndarray, least: int, folder: str) -> None:
+    """Store the exact counts of phrases that reached the threshold, and each language's words as a phrase of none."""
+    table = texts.sparkSession.sparkContext.broadcast(zstandard.compress(reached.tobytes()))
+    lengths = len(reached)
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = np.frombuffer(zstandard.decompress(table.value), np.uint8).reshape(lengths, -1)
+        for lang, text in _blocks(batches):
+            block = Block(lang, text)
+            for n, phrase, found in [(0, pa.array([""]), block.inside.sum(keepdims=True)), *block.spelled_out(known)]:
+                columns = [pa.repeat(lang, len(phrase)), phrase.cast(pa.string()), pa.repeat(pa.scalar(n, pa.int32()), len(phrase)), pa.array(found)]
+                yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "words", "n"])
+
+    counts = texts.mapInArrow(count, "lang string, phrase string, words int, n long").groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
+    counts.where((F.col("n") >= least) | (F.col("words") == 0)).write.parquet(folder)
+    table.destroy()
 
 
 def _scored(frequent: DataFrame) -> DataFrame:
