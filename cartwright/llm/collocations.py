@@ -50,6 +50,9 @@ _ODD = np.uint64(0x9E3779B97F4A7C15)
 RANGE_BYTES = 16 << 20
 """Text per range of hashes, on average."""
 
+DROPPED_BITS = np.uint64(20)
+"""Last bits of a hash that are not stored."""
+
 HASHES = "words int, range long, hashes binary, counts binary"
 
 
@@ -160,7 +163,7 @@ def _scan(shard: DataFrame, most_words: int, first_scan: bool, before: np.ndarra
                 of = _ranges(hashes, range_bits)
                 cuts = np.flatnonzero(np.diff(of, prepend=-1))
                 for i, j in zip(cuts, [*cuts[1:], len(of)], strict=True):
-                    packed = _packed(np.diff(hashes[i:j], prepend=np.uint64(0))), _packed(found[i:j].astype(np.uint64))
+                    packed = _packed(np.diff(hashes[i:j] >> DROPPED_BITS, prepend=np.uint64(0))), _packed(found[i:j].astype(np.uint64))
                     columns = [pa.array([n], pa.int32()), pa.array([int(of[i])]), *(pa.array([p]) for p in packed)]
                     yield pa.RecordBatch.from_arrays(columns, ["words", "range", "hashes", "counts"])
 
@@ -173,7 +176,7 @@ def _tables_of(scans: DataFrame, tables: np.ndarray, least: int, range_bits: int
     slots = 1 << max(0, TABLE_BITS - range_bits)
 
     def reached(group: pa.Table) -> pa.Table:
-        hashes = np.concatenate([np.cumsum(_unpacked(h)) for h in group["hashes"].to_pylist()])
+        hashes = np.concatenate([np.cumsum(_unpacked(h)) for h in group["hashes"].to_pylist()]) << DROPPED_BITS
         counts = np.concatenate([_unpacked(c) for c in group["counts"].to_pylist()])
         order = np.argsort(hashes)
         new = np.flatnonzero(np.diff(hashes[order], prepend=~hashes[order[:1]]))
