@@ -29,7 +29,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartwright.workspace import new_workspace
+from cartwright.workspace import new_workspace, passing_shuffles
 
 SHARDS = 3
 """Shards of a cycle."""
@@ -210,20 +210,21 @@ def frequent_phrases(documents: DataFrame, most_words: int, least: int, text: st
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     range_bits = min(TABLE_BITS - 3, (total // RANGE_BYTES).bit_length())
 
-    now = np.zeros((most_words, (1 << TABLE_BITS) // 8), np.uint8)
-    used, scans, idle, step = [now] * shards, [], 0, 0
-    while idle < shards:
-        shard, first_scan = step % shards, step < shards
-        idle = 0 if first_scan or (used[shard] != now).any() else idle + 1
-        if not idle:
-            scans.append(f"{folder}/scan-{step}")
-            _scan(texts.where(F.col("shard") == shard).select("lang", "text"), most_words, first_scan, used[shard], now, range_bits, scans[-1])
-            used[shard] = now
-            if not _counted(spark, scans[-1:]).where(F.col("words") < most_words).isEmpty():
-                now = _tables_of(_counted(spark, scans).where(F.col("words") < most_words), now, least, range_bits)
-        step += 1
-    now = _tables_of(_counted(spark, scans).where(F.col("words") == most_words), now, least, range_bits)
-    _spell_out(texts.select("lang", "text"), now, least, f"{folder}/frequent")
+    with passing_shuffles(spark):
+        now = np.zeros((most_words, (1 << TABLE_BITS) // 8), np.uint8)
+        used, scans, idle, step = [now] * shards, [], 0, 0
+        while idle < shards:
+            shard, first_scan = step % shards, step < shards
+            idle = 0 if first_scan or (used[shard] != now).any() else idle + 1
+            if not idle:
+                scans.append(f"{folder}/scan-{step}")
+                _scan(texts.where(F.col("shard") == shard).select("lang", "text"), most_words, first_scan, used[shard], now, range_bits, scans[-1])
+                used[shard] = now
+                if not _counted(spark, scans[-1:]).where(F.col("words") < most_words).isEmpty():
+                    now = _tables_of(_counted(spark, scans).where(F.col("words") < most_words), now, least, range_bits)
+            step += 1
+        now = _tables_of(_counted(spark, scans).where(F.col("words") == most_words), now, least, range_bits)
+        _spell_out(texts.select("lang", "text"), now, least, f"{folder}/frequent")
     counts = spark.read.parquet(f"{folder}/frequent")
     return counts.where("words > 0"), counts.where("words = 0").select("lang", "n")
 
