@@ -17,20 +17,24 @@ from pyspark.sql import functions as F
 from cartwright import AS_OF, schemas
 from cartwright.functions import midnight_utc
 from cartwright.operators import (
+    baskets,
     check_runs,
     dashboard,
+    erasure,
     history,
+    identity,
     incremental,
     ingest,
-    marts,
     modeling,
     quality,
     reports,
+    restatements,
+    segments,
     sketches,
 )
 from cartwright.plans import history as hist_plan
 from cartwright.plans import incremental as incr_plan
-from cartwright.plans import warehouse
+from cartwright.plans import release, warehouse
 from cartwright.plans.models import WarehouseModels
 from cartwright.sources import csv, landing
 from cartwright.sources.store import VersionedTable, write_table
@@ -38,6 +42,7 @@ from cartwright.sources.tables import RawTables
 from cartwright.streaming import feeds
 from cartwright.streaming import ingest as stream_ingest
 from cartwright.streaming import report as report_stream
+from cartwright.streaming.shop_feed import ShopFeed
 from cartwright.workspace import cut_lineage, new_workspace
 
 
@@ -163,8 +168,7 @@ DASHBOARD_REGIONS = ("Valdemora", "Costa Serena", "Bahía Dorada")
 
 def orders_enriched_frame(m: WarehouseModels) -> DataFrame:
     """The reporting table as a lazy DataFrame."""
-    segments = marts.customer_segments(m.raw_customers, m.customer_orders_summary)
-    return dashboard.orders_enriched(m.fct_orders, m.fct_order_items, segments)
+    return m.orders_enriched
 
 
 def orders_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -457,6 +461,20 @@ def load_batches_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return VersionedTable(spark, f"{new_workspace(spark, 'products')}/raw_products").publish(merged)
 
 
+def load_batches_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the orders of all batches into the order feed and publish a new version."""
+    updates = ingest.latest_by_batch(ingest.with_load_time(ingest.carts_to_orders(_batches(spark, data_dir))), "order_id")
+    merged = ingest.upsert_rows(RawTables(spark, data_dir).raw_orders, updates, "order_id")
+    return VersionedTable(spark, f"{new_workspace(spark, 'orders')}/raw_orders").publish(merged)
+
+
+def load_batches_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the order lines of all batches into the line feed and publish a new version."""
+    updates = ingest.latest_by_batch(ingest.with_load_time(ingest.carts_to_order_items(_batches(spark, data_dir))), "order_item_id")
+    merged = ingest.upsert_rows(RawTables(spark, data_dir).raw_order_items, updates, "order_item_id")
+    return VersionedTable(spark, f"{new_workspace(spark, 'order_items')}/raw_order_items").publish(merged)
+
+
 # Incremental loads --------------------------------------------------------------
 
 FIRST_LOAD_CUTOFF = datetime(2026, 1, 1, tzinfo=timezone.utc)
@@ -520,6 +538,12 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental.late_arrival_profile(RawTables(spark, data_dir).raw_orders)
 
 
+def late_line_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per load day: what late and corrected lines change on days already reported."""
+    m = models(spark, data_dir)
+    return restatements.late_line_impact(m.raw_order_items, m.stg_orders, m.stg_products)
+
+
 # Customer history ---------------------------------------------------------------
 
 
@@ -571,6 +595,13 @@ def payload_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_ingest.ingest_stream(spark, data_dir, new_workspace(spark, "stream_ingest"))
 
 
+def shop_feed_to_reporting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every landed shop batch into the raw tables and return the reporting table published last."""
+    feed = ShopFeed(spark, new_workspace(spark, "shop_feed"), _raw_tables(spark, data_dir))
+    feed.run(data_dir, available_now=True).awaitTermination()
+    return feed.reporting_table()
+
+
 # Approximate and predictive reports -----------------------------------------------
 
 
@@ -680,3 +711,58 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each monthly first-purchase cohort that buys again in each later month."""
     return reports.cohort_retention(models(spark, data_dir).fct_orders)
+
+
+# Customers across tables ------------------------------------------------------------
+
+
+def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts that ever shared an email address, directly or through others."""
+    raw = RawTables(spark, data_dir)
+    users = raw.api_batches.select(F.explode("users").alias("u")).select(F.col("u.id").alias("customer_id"), "u.email")
+    seen = [df.select("customer_id", "email") for df in (raw.raw_customers, raw.customer_extracts, users)]
+    return identity.identity_groups(_union(seen))
+
+
+def frequently_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten products most often bought with each product."""
+    return baskets.bought_together(cut_lineage(models(spark, data_dir).fct_order_items.select("order_id", "product_id")))
+
+
+FIRST_SEGMENT_DATE = date(2023, 1, 1)
+"""First report date of the segment history: the start of the order feed."""
+
+
+def customer_segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers that moved from one recency segment to another, month by month."""
+    m = models(spark, data_dir)
+    return segments.segment_migration(m.stg_orders, m.raw_customers, FIRST_SEGMENT_DATE, AS_OF)
+
+
+def deleted_customer_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite the customer master, the extracts and the batches without the personal data of deleted customers."""
+    raw, root = RawTables(spark, data_dir), new_workspace(spark, "erasure")
+    deleted = write_table(erasure.deleted_customers(raw.customer_extracts), f"{root}/deleted")
+    write_table(erasure.erase_customers(raw.raw_customers, deleted), f"{root}/raw_customers")
+    write_table(erasure.erase_customers(raw.customer_extracts, deleted), f"{root}/customer_extracts")
+    return write_table(erasure.erase_users(raw.api_batches, deleted), f"{root}/api_batches")
+
+
+# Releases ---------------------------------------------------------------------------
+
+PREVIOUS_BUILD = datetime(2026, 6, 1, tzinfo=timezone.utc)
+"""Load time up to which the feeds went into the build before this one."""
+
+
+def warehouse_build_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows added, removed and changed between the previous build and this one, per table and column."""
+    raw = RawTables(spark, data_dir)
+    feeds_before = [incr_plan.ingested_before(feed, PREVIOUS_BUILD) for feed in (raw.raw_orders, raw.raw_order_items)]
+    return release.build_diff(models(spark, data_dir), WarehouseModels(*feeds_before, raw.raw_products))
+
+
+def publish_checked_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the facts without orders that fail a check; return those orders with the reasons."""
+    m, root = models(spark, data_dir), new_workspace(spark, "release")
+    orders, items = (write_table(df, f"{root}/built/{name}") for name, df in (("fct_orders", m.fct_orders), ("fct_order_items", m.fct_order_items)))
+    return release.publish_checked(orders, items, m.raw_customers, root)

@@ -44,28 +44,11 @@ COLUMNS_HISTORY = (
 )
 
 
-def clean_extract(extract: DataFrame) -> DataFrame:
-    """An extract cleaned like the customer master, exact repeats once."""
-    return clean_customers(extract).distinct()
-
-
-def latest_extract_rows(rows: DataFrame) -> DataFrame:
-    """Per key, the row extracted last within one extract (ties broken by the row's values)."""
-    cols = [KEY, *ATTRIBUTES]
+def extract_rows(extract: DataFrame) -> DataFrame:
+    """The one cleaned row that counts for each key of an extract: that extracted last, of equally late ones the greatest."""
+    cleaned = clean_customers(extract, keep=("extracted_at",))
     order = F.struct("extracted_at", *ATTRIBUTES)
-    return rows.groupBy(KEY).agg(F.max_by(F.struct(*cols), order).alias("_r")).select("_r.*")
-
-
-def duplicate_keys(source: DataFrame, key: str = KEY) -> DataFrame:
-    """Keys held by more than one distinct source row."""
-    return source.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-
-
-def require_unique_key(source: DataFrame, key: str = KEY) -> None:
-    """Fail when one key has differing rows in the source."""
-    clash = duplicate_keys(source, key).limit(1).collect()
-    if clash:
-        raise ValueError(f"source holds differing rows for {key} {clash[0][key]}")
+    return cleaned.groupBy(KEY).agg(F.max_by(F.struct(KEY, *ATTRIBUTES), order).alias("_r")).select("_r.*")
 
 
 def version_id(key: Column, updated_at: Column) -> Column:

@@ -211,6 +211,11 @@ def batch_summary(batches: DataFrame) -> DataFrame:
     )
 
 
+def with_load_time(rows: DataFrame) -> DataFrame:
+    """Batch rows as the raw feeds have them: loaded at the batch's time."""
+    return rows.withColumn("ingested_at", F.timestamp_seconds(batch_epoch_seconds(F.col("batch_timestamp"))))
+
+
 def latest_by_batch(rows: DataFrame, key: str, position: Column | None = None) -> DataFrame:
     """Per non-null ``key``, the row of the greatest batch timestamp (then the last position)."""
     order = F.struct("batch_timestamp", position) if position is not None else F.col("batch_timestamp")

@@ -2,8 +2,7 @@
 
 Feeds are append-only logs: an order or line can be delivered again with a
 later ``ingested_at``. ``latest_by_key`` reduces a feed to its current rows
-with a hash aggregate (partial aggregation on the map side, one shuffle on
-the key) instead of a sort-based window.
+with one aggregate (reduced on the map side first, one shuffle on the key).
 """
 
 from __future__ import annotations
@@ -31,14 +30,12 @@ EXCLUDED_STATUSES = ("test", "sample")
 def latest_by_key(df: DataFrame, key: str, order_col: str = "ingested_at") -> DataFrame:
     """Per ``key`` the row with the greatest ``order_col``; the other columns keep their order.
 
-    Rows tied on key and ``order_col`` must be identical, so the tie is harmless.
+    Rows tied on key and ``order_col`` must be identical, so the tie is
+    harmless and every column can be picked on its own. Columns that a query
+    has no use for are then never read.
     """
-    cols = df.columns
-    return (
-        df.groupBy(key)
-        .agg(F.max_by(F.struct(*cols), F.col(order_col)).alias("_latest"))
-        .select("_latest.*")
-    )
+    latest = {c: F.max(c) if c == order_col else F.max_by(c, order_col) for c in df.columns if c != key}
+    return df.groupBy(key).agg(*[value.alias(c) for c, value in latest.items()]).select(*df.columns)
 
 
 def current_orders(raw_orders: DataFrame) -> DataFrame:
@@ -75,8 +72,8 @@ def stg_orders(raw_orders: DataFrame) -> DataFrame:
     return clean_orders(current_orders(raw_orders))
 
 
-def clean_customers(customers: DataFrame) -> DataFrame:
-    """Trim and case-normalise the customer text fields (no age column)."""
+def clean_customers(customers: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Trim and case-normalise the customer text fields (no age column); ``keep`` names extra columns to carry through."""
     return customers.select(
         "customer_id",
         clean_text("customer_name").alias("customer_name"),
@@ -84,6 +81,7 @@ def clean_customers(customers: DataFrame) -> DataFrame:
         clean_upper("country").alias("country"),
         "signup_date",
         clean_lower("preferred_language").alias("preferred_language"),
+        *keep,
     )
 
 
@@ -113,8 +111,8 @@ def stg_products(raw_products: DataFrame) -> DataFrame:
     )
 
 
-def price_order_items(items: DataFrame) -> DataFrame:
-    """Add the euro unit price and the exact line total from the price paid."""
+def price_order_items(items: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Add the euro unit price and the exact line total from the price paid; ``keep`` names extra columns to carry through."""
     return items.select(
         "order_item_id",
         "order_id",
@@ -123,6 +121,7 @@ def price_order_items(items: DataFrame) -> DataFrame:
         "unit_price_cents",
         cents_to_euros("unit_price_cents").alias("unit_price"),
         line_total("quantity", "unit_price_cents").alias("line_total"),
+        *keep,
     )
 
 

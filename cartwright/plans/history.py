@@ -33,14 +33,11 @@ def run_snapshots(
     extracts: DataFrame,
     root: str,
     snapshot: Callable[[DataFrame | None, DataFrame, object], DataFrame],
-    unique_source: bool,
     columns: str,
 ) -> DataFrame:
     """Apply every extract in order with ``snapshot``; return the final history.
 
-    With ``unique_source`` a key with differing rows in one extract is an
-    error; otherwise the key's row extracted last within the extract wins.
-    Without extracts the history is empty and has ``columns``.
+    Of a key's rows within one extract, that extracted last counts. Without extracts the history is empty and has ``columns``.
     """
     table = VersionedTable(spark, root)
     runs = extract_runs(extracts)
@@ -52,11 +49,7 @@ def run_snapshots(
         # The run time stays inside Spark as a scalar subquery over the small
         # runs table, so no instant passes through the driver's local time zone.
         run_time = runs.where(F.col("extract_day") == F.lit(day)).select("run_time").scalar()
-        if unique_source:
-            source = history.clean_extract(rows.select(history.KEY, *history.ATTRIBUTES))
-            history.require_unique_key(source)
-        else:
-            source = history.clean_extract(history.latest_extract_rows(rows))
+        source = history.extract_rows(rows)
         table.publish(snapshot(table.read(), source, run_time))
     final = table.read()
     if final is None:
@@ -66,9 +59,9 @@ def run_snapshots(
 
 def timestamp_history(spark: SparkSession, extracts: DataFrame, root: str) -> DataFrame:
     """History versioned on the signup date as update time."""
-    return run_snapshots(spark, extracts, root, history.snapshot_by_timestamp, unique_source=True, columns=history.TIMESTAMP_HISTORY)
+    return run_snapshots(spark, extracts, root, history.snapshot_by_timestamp, columns=history.TIMESTAMP_HISTORY)
 
 
 def column_change_history(spark: SparkSession, extracts: DataFrame, root: str) -> DataFrame:
     """History that versions any change of name, email or country."""
-    return run_snapshots(spark, extracts, root, history.snapshot_by_columns, unique_source=False, columns=history.COLUMNS_HISTORY)
+    return run_snapshots(spark, extracts, root, history.snapshot_by_columns, columns=history.COLUMNS_HISTORY)

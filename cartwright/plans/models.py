@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwright import AS_OF
-from cartwright.operators import marts, reports, staging
+from cartwright.operators import dashboard, marts, reports, staging
 from cartwright.workspace import cut_lineage
 
 
@@ -120,3 +120,9 @@ class WarehouseModels:
     @cached_property
     def monthly_region_revenue(self) -> DataFrame:
         return reports.monthly_region_revenue(self.fct_order_items)
+
+    @cached_property
+    def orders_enriched(self) -> DataFrame:
+        """The dashboard's reporting table: one row per order with its main category and its customer's segment."""
+        segments = marts.customer_segments(self.raw_customers, self.customer_orders_summary)
+        return dashboard.orders_enriched(self.fct_orders, self.fct_order_items, segments)

@@ -31,9 +31,29 @@ def _empty_if_missing(df: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
-def read_api_responses(spark: SparkSession, path: str) -> DataFrame:
-    """Saved shop-API responses (users and carts of one batch per document)."""
-    return _empty_if_missing(read_documents(spark, path, schemas.API_BATCHES), schemas.API_BATCHES)
+_NAMED_TIME = r"(\d{4}-\d{2}-\d{2}T\d{2}-\d{2}-\d{2})"
+
+
+def _responses(spark: SparkSession, path: str, array: str) -> DataFrame:
+    """The saved answers of one kind, each with the batch timestamp that its name carries."""
+    saved = read_documents(spark, path, StructType([schemas.API_BATCHES[array]])).select(array, F.col("_metadata.file_path").alias("path"))
+    named = F.regexp_extract("path", _NAMED_TIME, 1)
+    unnamed = F.raise_error(F.concat(F.lit("no batch timestamp in the name of "), "path")).cast("string")
+    time = F.regexp_replace(named, r"T(\d{2})-(\d{2})-(\d{2})", "T$1:$2:$3")
+    return saved.select(F.when(named == "", unnamed).otherwise(time).alias("batch_timestamp"), array).dropDuplicates(["batch_timestamp"])
+
+
+def read_api_responses(spark: SparkSession, users_path: str, carts_path: str) -> DataFrame:
+    """Batches from the shop's saved answers: a document of users and one of carts each, paired by the time in their names.
+
+    A missing array reads as empty. A document that isn't valid JSON stops the
+    read with an error that names it, and so does a batch with one answer only.
+    """
+    users, carts = _responses(spark, users_path, "users"), _responses(spark, carts_path, "carts")
+    paired = users.withColumn("has_users", F.lit(True)).join(carts.withColumn("has_carts", F.lit(True)), "batch_timestamp", "full")
+    alone = F.raise_error(F.concat(F.lit("only one saved answer for batch "), "batch_timestamp")).cast("string")
+    checked = F.when(F.col("has_users") & F.col("has_carts"), F.col("batch_timestamp")).otherwise(alone)
+    return _empty_if_missing(paired.withColumn("batch_timestamp", checked), schemas.API_BATCHES)
 
 
 def read_check_run_files(spark: SparkSession, path: str) -> DataFrame:

@@ -10,12 +10,15 @@ bounded run ends by publishing that view as a versioned table.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwright.sources.store import VersionedTable, is_complete, list_dirs
 
 EPOCH = "epoch"
+COMPACTED = "upto"
 
 
 class ChangeLog:
@@ -35,28 +38,35 @@ class ChangeLog:
         if not is_complete(self.spark, folder):
             changes.write.mode("overwrite").parquet(folder)
 
+    def _complete(self, kind: str) -> list[tuple[int, str]]:
+        """Batch ids and paths of the committed folders of one kind, in order."""
+        named = [(int(d.partition("=")[2]), f"{self.root}/{d}") for d in list_dirs(self.spark, self.root) if d.startswith(f"{kind}=")]
+        return [(epoch, path) for epoch, path in sorted(named) if is_complete(self.spark, path)]
+
     def changes(self) -> DataFrame | None:
-        """Every committed change, with the batch id it came from."""
-        folders = [
-            f"{self.root}/{d}"
-            for d in sorted(list_dirs(self.spark, self.root))
-            if d.startswith(f"{EPOCH}=") and is_complete(self.spark, f"{self.root}/{d}")
-        ]
-        if not folders:
-            return None
-        return self.spark.read.option("basePath", self.root).parquet(*folders)
+        """Every committed change since the last compaction, and what that kept, with the batch id each came from."""
+        compacted = self._complete(COMPACTED)[-1:]
+        tables = [self.spark.read.parquet(path) for _, path in compacted]
+        folders = [path for epoch, path in self._complete(EPOCH) if not compacted or epoch > compacted[0][0]]
+        if folders:
+            tables.append(self.spark.read.option("basePath", self.root).parquet(*folders))
+        return reduce(DataFrame.unionByName, tables) if tables else None
+
+    def _newest(self, key: str, order: Column) -> DataFrame | None:
+        rows = self.changes()
+        return None if rows is None else rows.groupBy(key).agg(F.max_by(F.struct(*rows.columns), order).alias("_c")).select("_c.*")
 
     def current(self, key: str, order: Column) -> DataFrame | None:
         """Per key, the change with the greatest ``order`` (a column or struct of the change rows)."""
-        rows = self.changes()
-        if rows is None:
-            return None
-        cols = [c for c in rows.columns if c != EPOCH]
-        return (
-            rows.groupBy(key)
-            .agg(F.max_by(F.struct(*cols), order).alias("_c"))
-            .select("_c.*")
-        )
+        rows = self._newest(key, order)
+        return None if rows is None else rows.drop(EPOCH)
+
+    def compact(self, key: str, order: Column, epoch_id: int) -> None:
+        """Store the newest rows of all batches up to ``epoch_id``, so that readers pass over the folders before."""
+        rows = self._newest(key, order)
+        folder = f"{self.root}/{COMPACTED}={epoch_id:012d}"
+        if rows is not None and not is_complete(self.spark, folder):
+            rows.write.mode("overwrite").parquet(folder)
 
     def publish_current(self, key: str, order: Column, table: VersionedTable) -> DataFrame | None:
         """Write the current view as the table's next version (compaction of the log)."""

@@ -58,6 +58,11 @@ class IngestTables:
         key, order = _winner(name)
         return self.logs[name].current(key, order)
 
+    def compact(self, epoch_id: int) -> None:
+        """Reduce every log to its newest rows up to ``epoch_id``."""
+        for name, log in self.logs.items():
+            log.compact(*_winner(name), epoch_id)
+
     def publish(self) -> dict[str, DataFrame | None]:
         """Publish every table's current rows as its next version."""
         out = {}

@@ -80,12 +80,7 @@ def _as_set(rows, cols):
     return sorted((tuple(r[c] for c in cols) for r in rows), key=repr)
 
 
-def test_timestamp_history_rejects_conflicting_extract_rows(spark, odd_dir):
-    with pytest.raises(ValueError):
-        jobs.customer_history_snapshot(spark, odd_dir)
-
-
-@pytest.mark.parametrize("which", ["small_dir"])
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
 def test_timestamp_history_matches_step_by_step_model(spark, request, which):
     data_dir = request.getfixturevalue(which)
     got = jobs.customer_history_snapshot(spark, data_dir)
@@ -168,10 +163,11 @@ def test_earlier_or_null_signup_date_is_ignored(spark):
         assert [(r.email, r.valid_to) for r in h.collect()] == [("a@x.es", None)]
 
 
-def test_differing_rows_for_one_key_are_rejected(spark):
-    src = _extract(spark, [(1, "Ana", "a@x.es", "ES", None, "es"), (1, "Ana", "b@x.es", "ES", None, "es")])
-    with pytest.raises(ValueError):
-        history.require_unique_key(src)
+def test_row_extracted_last_counts(spark):
+    """Of rows extracted at the same time, the greatest after cleaning."""
+    rows = [(1, "Zoe", "a@x.es", "ES", None, "es", T1), (1, "Ana", "b@x.es", "ES", None, "es", T2), (1, " Ana ", "C@x.es", "ES", None, "es", T2)]
+    columns = "customer_id long, customer_name string, email string, country string, signup_date date, preferred_language string, extracted_at timestamp"
+    assert [tuple(r)[:3] for r in history.extract_rows(spark.createDataFrame(rows, columns)).collect()] == [(1, "Ana", "c@x.es")]
 
 
 def test_current_customers_are_the_open_versions(spark, small_dir):
