@@ -75,6 +75,6 @@ def publish_checked(orders: DataFrame, items: DataFrame, raw_customers: DataFram
     """Publish orders without failures and their lines below ``root``; store the others with their reasons and return those."""
     failures = write_table(order_failures(orders, items, raw_customers), f"{root}/failures")
     for name, rows in (("fct_orders", orders), ("fct_order_items", items)):
-        write_table(rows.join(failures, "order_id", "left_anti"), f"{root}/published/{name}")
-        write_table(rows.join(failures, "order_id"), f"{root}/quarantine/{name}")
+        write_table(rows.join(failures, "order_id", "left_anti").select(*rows.columns), f"{root}/published/{name}")
+        write_table(rows.join(failures, "order_id").select(*rows.columns, "failed_checks"), f"{root}/quarantine/{name}")
     return failures
