@@ -15,11 +15,11 @@ segments whose gram occurs in more than one document.
 Before segments leave a task, those equal to one of an earlier document in the
 same block are settled on the spot, so a passage that a large share of all
 documents have does not pile up in one bucket. A gram can still be crowded when
-the text around it changes from document to document. Its segments are filed
-window by window under a hash of the whole window, so that equal strings meet
-and different ones spread over all buckets. Which grams are crowded is
-estimated from some of the documents; it decides where strings are compared,
-not what is found.
+the text around it changes from document to document. Such grams are passed
+over: a window is filed under the smallest hash of its other grams, and under a
+hash of its own if it has none. Equal strings still meet, and different ones
+spread over all buckets. Which grams are crowded is estimated from some of the
+documents; it decides where strings are compared, not what is found.
 """
 
 from __future__ import annotations
@@ -53,6 +53,8 @@ SAMPLED = 50
 """One in so many documents is looked at to tell which grams are crowded."""
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
+_PASSED_OVER = np.uint64(2**64 - 1)
+_TABLE_BITS = 20
 
 
 def _gram_hashes(text: np.ndarray, at: np.ndarray | None = None) -> np.ndarray:
@@ -74,17 +76,43 @@ def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def cut_segments(text: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+class Crowded:
+    """Hashes of grams that no window is filed under."""
+
+    def __init__(self, hashes: np.ndarray):
+        self.hashes = np.unique(hashes)
+        self.slots = np.zeros(1 << _TABLE_BITS, bool)
+        self.slots[self._slot(self.hashes)] = True
+
+    @staticmethod
+    def _slot(hashes: np.ndarray) -> np.ndarray:
+        return (hashes >> np.uint64(64 - _TABLE_BITS)).astype(np.int64)
+
+    def passed_over(self, hashes: np.ndarray) -> np.ndarray:
+        """``hashes`` with those of crowded grams made the largest there is."""
+        if not len(self.hashes):
+            return hashes
+        likely = np.flatnonzero(self.slots[self._slot(hashes)])
+        hashes = hashes.copy()
+        hashes[likely[np.isin(hashes[likely], self.hashes)]] = _PASSED_OVER
+        return hashes
+
+
+NONE_CROWDED = Crowded(np.zeros(0, np.uint64))
+
+
+def cut_segments(text: np.ndarray, ends: np.ndarray, length: int, crowded: Crowded = NONE_CROWDED) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Segments of joined documents: start, length, place of the gram within, and the gram's hash.
 
     ``ends`` says where each document ends. Every window of ``length`` bytes
-    inside a document lies in exactly one segment.
+    inside a document lies in exactly one segment. Segments of crowded grams
+    alone have the largest hash there is.
     """
     none = np.zeros(0, np.int64)
     if len(text) < length:
         return none, none, none, none.view(np.uint64)
     span = length - GRAM + 1
-    hashes = _gram_hashes(text)
+    hashes = crowded.passed_over(_gram_hashes(text))
     smallest = _sliding_min(hashes, span)
     inside = np.ones(len(smallest), bool)
     for end in ends[:-1]:
@@ -146,11 +174,11 @@ SEGMENTS = "bucket int, keys binary, starts binary, sizes binary, grams binary,
 """Segments of one bucket and block; rows without text hold spans already settled."""
 
 
-def _unsettled(keys: list[int], texts: list[bytes], length: int) -> tuple:
+def _unsettled(keys: list[int], texts: list[bytes], length: int, crowded: Crowded) -> tuple:
     """The joined text of a block, its grams' hashes and its segments, with those that no earlier document of the block has marked."""
     text = np.frombuffer(b"".join(texts), np.uint8)
     ends = np.cumsum([len(t) for t in texts])
-    starts, sizes, grams, smallest = cut_segments(text, ends, length)
+    starts, sizes, grams, smallest = cut_segments(text, ends, length, crowded)
     document = np.searchsorted(ends, starts, "right")
     key = np.array(keys, np.int64)[document]
     at = starts - np.concatenate(([0], ends[:-1]))[document]
@@ -164,9 +192,9 @@ def _settled_row(key: np.ndarray, at: np.ndarray, sizes: np.ndarray, buckets: in
     return int(spans[0][0] % buckets), _pack(spans[0]), _pack(spans[1]), _pack(spans[2]), None, None
 
 
-def _segment_rows(keys: list[int], texts: list[bytes], length: int, buckets: int, crowded: np.ndarray) -> Iterator[tuple]:
-    """Rows of ``SEGMENTS`` for a block. ``crowded`` has the hashes of grams whose windows are filed one by one."""
-    text, hashes, segments, open_ = _unsettled(keys, texts, length)
+def _segment_rows(keys: list[int], texts: list[bytes], length: int, buckets: int, crowded: Crowded) -> Iterator[tuple]:
+    """Rows of ``SEGMENTS`` for a block."""
+    text, hashes, segments, open_ = _unsettled(keys, texts, length, crowded)
     if not len(open_):
         return
     if not open_.all():
@@ -174,7 +202,7 @@ def _segment_rows(keys: list[int], texts: list[bytes], length: int, buckets: int
         yield _settled_row(key, at, sizes, buckets)
     starts, sizes, grams, key, at, filed = (x[open_] for x in segments)
 
-    many = np.isin(filed, crowded)
+    many = filed == _PASSED_OVER
     if many.any():
         n = sizes[many] - length + 1
         shift = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
@@ -309,18 +337,32 @@ def _judge(text, begins, sizes, keys, starts, length: int) -> tuple[np.ndarray,
     return keys[member], starts[member] + at, starts[member] + at + size
 
 
-def crowded_grams(rows: DataFrame, length: int) -> np.ndarray:
-    """Hashes of the grams under which too many different segments would be filed, judged by a sample of ``rows``."""
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, texts in _blocks(batches):
-            _, _, segments, open_ = _unsettled(keys, texts, length)
-            grams, n = np.unique(segments[-1][open_], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(n.astype(np.int64))], ["gram", "n"])
+def crowded_grams(rows: DataFrame, length: int) -> Crowded:
+    """Grams under which too many different segments would be filed, judged by a sample of ``rows``.
 
+    A common phrase has many grams, and passing over one leaves the next. So
+    all grams near those found first are counted as well.
+    """
     sample = rows.where(F.pmod(F.xxhash64("key"), F.lit(SAMPLED)) == 0)
-    counts = sample.mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    return np.array([r["gram"] for r in counts.where(F.col("n") * SAMPLED > CROWDED).collect()], np.int64).view(np.uint64)
+
+    def common(near: Crowded | None) -> np.ndarray:
+        def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for keys, texts in _blocks(batches):
+                _, hashes, (starts, sizes, *_, smallest), open_ = _unsettled(keys, texts, length, NONE_CROWDED)
+                if near is None:
+                    grams = smallest[open_]
+                else:
+                    chosen = np.flatnonzero(open_ & (near.passed_over(smallest) == _PASSED_OVER))
+                    n = sizes[chosen] - GRAM + 1
+                    grams = hashes[np.repeat(starts[chosen] - np.cumsum(n) + n, n) + np.arange(n.sum())]
+                grams, n = np.unique(grams, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(n.astype(np.int64))], ["gram", "n"])
+
+        counts = sample.mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+        return np.array([r["gram"] for r in counts.where(F.col("n") * SAMPLED > CROWDED).collect()], np.int64).view(np.uint64)
+
+    first = common(None)
+    return Crowded(np.concatenate((first, common(Crowded(first))))) if len(first) else NONE_CROWDED
 
 
 def earlier_passages(documents: DataFrame, key: str = "doc_id", text: str = "text", length: int = LENGTH) -> DataFrame:
@@ -448,5 +490,5 @@ def without_earlier_passages(documents: DataFrame, key: str = "doc_id", text: st
         return pa.array(kept, pa.string())
 
     joined = documents.join(spans, documents[key] == spans["passages_of"], "left")
-    remaining = cut(documents[text], spans["passages"]).alias(text)
+    remaining = cut.asNondeterministic()(documents[text], spans["passages"]).alias(text)  # so that filters on the result don't cut it twice
     return joined.select(*[remaining if c == text else documents[c] for c in documents.columns])

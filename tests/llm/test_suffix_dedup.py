@@ -56,7 +56,7 @@ def test_crowded_grams_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(suffix_dedup, "SAMPLED", 1)
     rows = mixed(3)
     table = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
-    assert len(suffix_dedup.crowded_grams(table.selectExpr("doc_id key", "cast(text as binary) text"), 50))
+    assert len(suffix_dedup.crowded_grams(table.selectExpr("doc_id key", "cast(text as binary) text"), 50).hashes)
     found = {r.doc_id: (bytes(r.kept), r.n_spans) for r in remove_earlier_passages(table).collect()}
     assert found == plain_removal(rows)
 
@@ -68,15 +68,18 @@ def test_a_phrase_in_changing_text_spreads_over_buckets(spark, monkeypatch):
     rows = [(i, f"{prose(i, 4)} {phrase} {prose(-i, 4)}") for i in range(2_000)]
     table = spark.createDataFrame(rows, "key long, text string").selectExpr("key", "cast(text as binary) text")
     crowded = suffix_dedup.crowded_grams(table, 50)
-    unevenness = []
-    for hot in (np.zeros(0, np.uint64), crowded):
-        filed = np.zeros(40, int)
+    unevenness, volume = [], []
+    for hot in (suffix_dedup.NONE_CROWDED, crowded):
+        filed, size_filed = np.zeros(40, int), 0
         for bucket, _, _, size, _, text in suffix_dedup._segment_rows([k for k, _ in rows], [t.encode() for _, t in rows], 50, 40, hot):
             if text is not None:
+                size_filed += suffix_dedup._unpack(size, np.int64).sum()
                 filed[bucket] += (suffix_dedup._unpack(size, np.int64) - 49).sum()
         unevenness.append(filed.max() / filed.mean())
+        volume.append(size_filed)
     assert unevenness[0] > 5
     assert unevenness[1] < 2
+    assert volume[1] < 1.5 * volume[0]
 
 
 def test_odd_documents(spark, odd_documents, odd_texts):
