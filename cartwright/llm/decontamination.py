@@ -1,14 +1,16 @@
 """Documents that contain benchmark items, word for word or with edits.
 
-A copy with edits still has many short strings, called grams, in common with
-its item. How many survive depends on where the edits fall; drawing that many
-times for an item's length tells the number that nearly all copies reach. A
-document is a candidate where so many of its grams are the item's within the
-length of a copy. Grams begin at every byte, so it makes no difference what
-stands before or after a copy. Short items have shorter grams.
-
-Each candidate is verified by the exact edit distance between the item and the
-text around the grams.
+A random walk embeds strings such that few edits become few differing
+positions: at each step the walk writes down the character it stands on, and a
+random function of step and character says whether it moves on. A walk begins at
+every byte of a text, and some of its steps are sampled for a key. Copies agree
+with their item in the keys of all walks that meet no edit. Drawing edits at
+random tells how many keys nearly all copies keep for an item's length.
+
+A document is a candidate where a window of an item's size has so many of the
+item's keys, each at about its place. As walks begin at every byte, a window is
+tried again and again, and what stands before or after a copy makes no difference. Short items have shorter walks. Each candidate is verified by the exact
+edit distance between the item and the text around the window.
 """
 
 from __future__ import annotations
@@ -28,17 +30,20 @@ SIMILARITY = 0.8
 RECALL = 0.99
 """Share of copies to find among those with as many edits as ``SIMILARITY`` allows, if edits fall anywhere with equal chance."""
 
-GRAMS = (7, 6, 5, 4, 3, 2, 1)
-"""Bytes of the grams that are looked up; an item has the longest of which enough survive."""
+WALKS = 1
+"""Walks with moves and samples of their own. One is enough for ``RECALL``, as it begins anew at every byte of an item."""
+
+SAMPLES = (7, 6, 5, 4, 3, 2, 1)
+"""Sampled steps of a walk, every second one; an item has the most with which enough keys survive."""
 
 ENOUGH = 3
-"""Surviving grams that tell a copy from other text."""
+"""Surviving keys that tell a copy from other text."""
 
-TRIALS = 2_000
-"""Draws of edits behind the number of grams that survive."""
+TRIALS = 400
+"""Draws of edits behind the number of keys that survive."""
 
 LONGEST_DRAWN = 512
-"""Bytes of an item for which edits are drawn; a longer one needs as many grams as one of this length."""
+"""Bytes of an item for which edits are drawn; longer ones keep keys in proportion."""
 
 ITEM_BYTES = 4 << 20
 """Benchmark text that is broadcast at a time; a larger benchmark takes several passes."""
@@ -46,9 +51,15 @@ ITEM_BYTES = 4 << 20
 BLOCK_BYTES = 1 << 20
 """Document text that a task searches at a time."""
 
-GRAM = 3
+GRAMS = (3, 4)
 """Characters of the grams by which hopeless candidates are told before their distance is measured."""
 
+SIDE_BY_SIDE = 1 << 14
+"""Walks made at a time; few enough to stay in a processor's cache."""
+
+PADDING = 2 * max(SAMPLES)
+"""Bytes that a walk can go beyond the end of a text."""
+
 _TABLE_BITS = 20
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -78,30 +89,36 @@ def edit_distance_within(item: bytes, text: bytes) -> int:
 
 
 @cache
-def surviving_grams(size: int, edits: int, length: int) -> int:
-    """Grams of ``length`` bytes that all but the unluckiest copies keep, of an item with ``size`` bytes."""
-    changed = np.sort(np.random.default_rng(size).random((TRIALS, size)).argsort(axis=1)[:, :edits], axis=1)
-    between = np.diff(changed, axis=1, prepend=-1, append=size) - 1
-    return int(np.quantile(np.maximum(between - length + 1, 0).sum(axis=1), 1 - RECALL, method="lower"))
-
-
-def gram_length(size: int, similarity: float) -> tuple[int, int]:
-    """Bytes of the grams by which an item of ``size`` bytes is looked for, and how many a copy has at least."""
-    size = min(size, LONGEST_DRAWN)
-    size -= size % 8 if size > 64 else 0
-    edits = int(size * (1 - similarity))
+def surviving_keys(size: int, edits: int, samples: int) -> int:
+    """Keys that all but the unluckiest copies keep, of an item with ``size`` bytes."""
+    rng = np.random.default_rng(size)
+    edited = rng.random((TRIALS, size)).argsort(axis=1) < edits
+    before = np.concatenate((np.zeros((TRIALS, 1), np.int32), np.cumsum(edited, axis=1, dtype=np.int32)), axis=1)
+    ends = np.arange(size) + samples + rng.binomial(samples - 1, 0.25, (TRIALS, size))
+    kept = (ends <= size) & (np.take_along_axis(before, np.minimum(ends, size), axis=1) == before[:, :-1])
+    return int(np.quantile(kept.sum(axis=1), 1 - RECALL, method="lower"))
+
+
+def walk_length(size: int, similarity: float) -> tuple[int, int]:
+    """Samples of the walks by which an item of ``size`` bytes is looked for, and how many keys a copy has at least."""
+    drawn = min(size, LONGEST_DRAWN)
+    drawn -= drawn % 8 if drawn > 64 else 0
+    edits = int(drawn * (1 - similarity))
     for enough in (ENOUGH, 1):
-        for length in GRAMS:
-            if length <= size and (kept := surviving_grams(size, edits, length)) >= enough:
-                return length, kept
+        for samples in SAMPLES:
+            if samples <= drawn and (kept := surviving_keys(drawn, edits, samples)) >= enough:
+                return samples, kept * max(size, LONGEST_DRAWN) // LONGEST_DRAWN
     return 1, 1
 
 
-class GramTable:
-    """Where each gram stands in the items, for items with grams of one length."""
+class WalkTable:
+    """Where each key of one walk stands in the items, for items with walks of one length."""
 
-    def __init__(self, length: int, items: dict[int, bytes], needed: list[int], similarity: float):
-        self.length = length
+    def __init__(self, seed: int, samples: int, items: dict[int, bytes], needed: list[int], similarity: float):
+        self.steps = 2 * samples - 2
+        # A bit per step, then the letter. Of two steps on one letter exactly one moves, so no walk gets stuck.
+        first = np.random.default_rng([seed, samples]).integers(0, 2, (256, samples - 1))
+        self.moves = ((2 - first) << 2 * np.arange(samples - 1)).sum(axis=1) << 8 | np.arange(256)
         self.numbers, self.needed = np.array(list(items), np.int64), np.array(needed, np.int64)
         self.sizes = np.array([len(item) for item in items.values()], np.int64)
         self.slack = (self.sizes * (1 - similarity)).astype(np.int64)
@@ -110,7 +127,8 @@ class GramTable:
         slots, places = [], []
         for n, (item, apart) in enumerate(zip(items.values(), self.apart.tolist(), strict=True)):
             seen: dict[int, int] = {}
-            for at, slot in enumerate(self._slots(np.frombuffer(item + bytes(8), np.uint8))[: len(item) - length + 1].tolist()):
+            keys, ends = self._walk(np.frombuffer(item + bytes(PADDING), np.uint8))
+            for at, slot in enumerate(keys[ends < len(item)].tolist()):
                 if slot not in seen or at - seen[slot] > apart:  # in periodic items a near place stands for those after it
                     seen[slot] = at
                     slots.append(slot)
@@ -120,14 +138,26 @@ class GramTable:
         self.count = np.bincount(slots, minlength=1 << _TABLE_BITS).astype(np.int32)
         self.first = (np.cumsum(self.count) - self.count).astype(np.int32)
 
-    def _slots(self, text: np.ndarray) -> np.ndarray:
-        """Where the gram at each byte is filed. ``text`` is padded by eight bytes."""
-        words = np.ndarray(len(text) - 8, "<u8", text, strides=(1,))
-        return ((words << np.uint64(64 - 8 * self.length)) * _ODD >> np.uint64(64 - _TABLE_BITS)).astype(np.int64)
+    def _walk(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For the walk from each byte: where its key is filed, and where it ends. ``text`` is padded by ``PADDING`` bytes."""
+        letters = self.moves.take(text)
+        slots, ends = np.empty((2, len(text) - PADDING), np.int64)
+        for begin in range(0, len(slots), SIDE_BY_SIDE):
+            at = np.arange(begin, min(begin + SIDE_BY_SIDE, len(slots)))
+            letter = letters[at[0] : at[-1] + 1]
+            keys = letter & 255
+            for step in range(self.steps):
+                at += letter >> (8 + step) & 1
+                letter = letters.take(at)
+                if step % 2:
+                    keys = keys << 8 | letter & 255
+            ends[begin : begin + len(at)] = at
+            slots[begin : begin + len(at)] = (keys.view(np.uint64) * _ODD >> np.uint64(64 - _TABLE_BITS)).view(np.int64)
+        return slots, ends
 
     def candidates(self, text: np.ndarray, ends: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
         """(document, item, from, to) of the stretches that may hold a copy."""
-        slots = self._slots(text)
+        slots, _ = self._walk(text)
         count = self.count.take(slots)
         at = np.flatnonzero(count)
         count, first = count[at], self.first.take(slots[at])
@@ -161,24 +191,34 @@ class Benchmark:
         self.items, self.similarity = items, similarity
         chosen: dict[int, dict[int, int]] = defaultdict(dict)
         for number, item in enumerate(items):
-            length, needed = gram_length(len(item), similarity)
-            chosen[length][number] = needed
-        self.tables = [GramTable(length, {n: items[n] for n in needed}, list(needed.values()), similarity) for length, needed in chosen.items()]
-        self.grams = [[item[i : i + GRAM] for i in range(len(item) - GRAM + 1)] for item in items]
+            samples, needed = walk_length(len(item), similarity)
+            chosen[samples][number] = needed
+        self.tables = [
+            WalkTable(seed, samples, {n: items[n] for n in needed}, list(needed.values()), similarity) for samples, needed in chosen.items() for seed in range(WALKS)
+        ]
+        self.grams = [[[item[i : i + n] for i in range(len(item) - n + 1)] for n in GRAMS] for item in items]
 
     def _hopeless(self, number: int, part: bytes, slack: int) -> bool:
-        """An edit changes at most ``GRAM`` grams of the item, so with few enough edits the others are in the text."""
-        there = {part[i : i + GRAM] for i in range(len(part) - GRAM + 1)}
-        return sum(g in there for g in self.grams[number]) < len(self.grams[number]) - GRAM * slack
+        """An edit changes at most as many grams of the item as one has characters, so with few enough edits the others are in the text."""
+        for n, grams in zip(GRAMS, self.grams[number], strict=True):
+            there = {part[i : i + n] for i in range(len(part) - n + 1)}
+            if sum(map(there.__contains__, grams)) < len(grams) - n * slack:
+                return True
+        return False
 
     def found_in(self, texts: list[bytes]) -> list[tuple[int, int, int]]:
         """(text, item, edits) for every item that a text contains, with the fewest edits seen."""
         joined = b" ".join(texts)
-        text = np.frombuffer(joined + bytes(9), np.uint8)
+        text = np.frombuffer(joined + bytes(1 + PADDING), np.uint8)
         ends = np.cumsum([len(t) + 1 for t in texts])
         best: dict[tuple[int, int], int] = {}
+        tried: set[tuple[int, int, int, int]] = set()
         for table in self.tables:
-            for document, number, begin, end in table.candidates(text, ends):
+            for candidate in table.candidates(text, ends):
+                if candidate in tried:
+                    continue
+                tried.add(candidate)
+                document, number, begin, end = candidate
                 item, part = self.items[number], joined[begin:end]
                 slack = int(len(item) * (1 - self.similarity))
                 if best.get((document, number)) == 0 or len(part) < len(item) - slack or self._hopeless(number, part, slack):
