@@ -30,6 +30,9 @@ from pyspark.sql import functions as F
 from cartwright.operators.components import connected_components
 from cartwright.workspace import cut_lineage
 
+PARTS = 32
+"""Parts in which the fingerprints of one group learn its smallest key."""
+
 SHINGLE_WORDS = 4
 """Words in a shingle."""
 
@@ -275,6 +278,10 @@ def near_duplicate_groups(
     grouped = unique.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
         "fingerprint", "first", F.coalesce("component", "fingerprint").alias("component")
     )
-    smallest = grouped.groupBy("component").agg(F.min("first").alias("component_id"))
-    named = grouped.join(smallest, "component").select("fingerprint", "component_id")
+    grouped = cut_lineage(grouped.withColumn("part", F.pmod(F.xxhash64("fingerprint"), F.lit(PARTS)).cast("int")))
+    smallest = grouped.groupBy("component").agg(F.min("first").alias("component_id"), F.count("*").alias("n"))
+    # Only groups of several fingerprints need their smallest key looked up, in parts, so that a large one is shared out.
+    parts = F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("part")
+    several = smallest.where("n > 1").select("component", "component_id", parts)
+    named = grouped.join(several, ["component", "part"], "left").select("fingerprint", F.coalesce("component_id", "first").alias("component_id"))
     return prints.join(named, "fingerprint").select(F.col(f"`{key}`"), "fingerprint", "component_id")
