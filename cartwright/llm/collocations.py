@@ -34,8 +34,8 @@ from cartwright.workspace import new_workspace, passing_shuffles
 SHARDS = 3
 """Shards of a cycle."""
 
-TABLE_BITS = 25
-"""The table of reached phrases has two to this power bits (4 MB) for each length."""
+TABLE_BITS = 27
+"""The table of reached phrases has two to this power bits (16 MB) for each length."""
 
 BLOCK_BYTES = 8 << 20
 """Text that a task counts at a time."""
@@ -184,10 +184,11 @@ def _tables_of(scans: DataFrame, tables: np.ndarray, least: int, range_bits: int
         bits = np.zeros(slots, np.uint8)
         bits[slot % slots] = 1
         first = group["range"][0].as_py() << TABLE_BITS >> range_bits
-        return pa.table({"words": group["words"][:1], "first": [first], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
+        return pa.table({"words": group["words"][:1], "first": [first], "bits": [zstandard.compress(np.packbits(bits, bitorder="little").tobytes())]})
 
     tables = tables.copy()
     for words, first, bits in scans.groupBy("words", "range").applyInArrow(reached, "words int, first long, bits binary").collect():
+        bits = zstandard.decompress(bits)
         tables[words - 1, first // 8 : first // 8 + len(bits)] |= np.frombuffer(bits, np.uint8)
     return tables
 

@@ -32,8 +32,8 @@ def _tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shard of every document, for writing a training set in balanced pieces."""
-    return sharding.assign_shards(_table(spark, data_dir, "documents").select("doc_id"), "doc_id", SHARDS)
+    """Every document with its shard, for writing a training set in balanced pieces."""
+    return sharding.assign_shards(_table(spark, data_dir, "documents"), "doc_id", SHARDS)
 
 
 def chat_samples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,19 +70,20 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write all pages to web archives, then list the archives' records."""
+    """Write all pages to web archives, then list the archives' records. Stored payloads are measured anew."""
     warc.register(spark)
     folder = new_workspace(spark, "warc")
     warc.archive_pages(_table(spark, data_dir, "pages")).write.format("warc").mode("append").save(folder)
-    records = spark.read.format("warc").option("payloads", "false").load(folder)
+    records = spark.read.format("warc").load(folder)
+    stored = F.col("payload").isNotNull()
 
     def page(column: str):
         return F.regexp_extract(column, r"^<urn:page:(-?\d+)>$", 1).cast("long")
 
     return records.select(
         page("record_id").alias("page_id"),
-        "payload_bytes",
-        F.regexp_replace("payload_digest", "^sha1:", "").alias("payload_digest"),
+        F.when(stored, F.octet_length("payload")).otherwise(F.col("payload_bytes")).cast("long").alias("payload_bytes"),
+        F.when(stored, warc.payload_digest(F.col("payload"))).otherwise(F.regexp_replace("payload_digest", "^sha1:", "")).alias("payload_digest"),
         "record_type",
         page("refers_to").alias("refers_to"),
     )

@@ -17,6 +17,7 @@ are stored once.
 
 from __future__ import annotations
 
+import io
 import struct
 import uuid
 import zlib
@@ -24,7 +25,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyarrow import fs as pafs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import (
     DataSource,
@@ -56,7 +57,12 @@ HEADERS = {
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 """What a revisit record names as the reason that its payload is elsewhere."""
 
-CHUNK = 1 << 16
+CHUNK = 1 << 12
+"""Bytes read or unpacked at a time, about as many as a record's headers take."""
+
+BUFFER = 1 << 20
+"""Bytes of an archive fetched at a time, whatever number of records they hold."""
+
 DATE = "2026-07-01T00:00:00Z"
 
 
@@ -100,19 +106,20 @@ class _Member:
         if self.gzip and len(first) > 24 and first[3] & 4 and first[12:14] == b"sl":
             self.packed_length = struct.unpack("<I", first[16:20])[0]
         self.unpack = zlib.decompressobj(31) if self.gzip else None
-        self._take(first)
+        self._take(first, CHUNK)
 
-    def _take(self, chunk: bytes) -> None:
-        if self.gzip:
-            self.data += self.unpack.decompress(chunk)
-            self.ended = self.unpack.eof or not chunk
-        else:
-            self.data += chunk
-            self.ended = not chunk
+    def _take(self, chunk: bytes, most: int) -> None:
+        """Add what ``chunk`` holds; of packed bytes, those that make more than ``most`` wait."""
+        self.data += self.unpack.decompress(chunk, most) if self.gzip else chunk
+        self.ended = not chunk or self.gzip and self.unpack.eof
+
+    def _next(self, most: int) -> None:
+        waiting = self.unpack.unconsumed_tail if self.gzip else b""
+        self._take(waiting or self.file.read(max(most, CHUNK)), max(most, CHUNK))
 
     def until(self, n: int) -> None:
         while len(self.data) < n and not self.ended:
-            self._take(self.file.read(CHUNK))
+            self._next(n - len(self.data))
 
     def find(self, mark: bytes, at: int = 0) -> int:
         """Where ``mark`` ends; reads on until it is found."""
@@ -131,7 +138,7 @@ class _Member:
         else:
             while not self.ended:
                 self.data.clear()
-                self._take(self.file.read(CHUNK))
+                self._next(BUFFER)
             self.file.seek(self.file.tell() - len(self.unpack.unused_data))
 
 
@@ -194,7 +201,7 @@ class WarcReader(DataSourceReader):
     def read(self, partition: ArchiveFile) -> Iterator[tuple]:
         if partition.size:
             store, _ = _filesystem(self.path)
-            with store.open_input_file(partition.path) as file:
+            with store.open_input_file(partition.path) as stored, io.BufferedReader(stored, BUFFER) as file:
                 yield from read_records(file, partition.size, self.wanted, self.payloads)
 
 
@@ -259,8 +266,9 @@ def register(spark: SparkSession) -> None:
     spark.dataSource.register(WarcSource)
 
 
-def _base32(hex_column):
-    """Upper-case base32 of a 40-digit SHA-1: 5 hex digits make 4 letters."""
+def payload_digest(payload: Column) -> Column:
+    """A payload's SHA-1 in upper-case base32: 5 hex digits make 4 letters."""
+    hex_column = F.sha1(payload)
     letters = F.lit("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
 
     def four(i: int):
@@ -276,7 +284,7 @@ def archive_pages(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
     The response is the page with the largest id. Payloads under
     ``least_bytes`` are always stored. A null html is an empty payload, a null
     url leaves the header out. Rows that share a page id each give a record;
-    with equal payloads too, one of them holds it.
+    with equal payloads too, each of them holds it.
     """
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     rows = pages.select("page_id", "url", payload.alias("payload"))
@@ -290,7 +298,7 @@ def archive_pages(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
         F.concat(F.lit("<urn:page:"), F.col("page_id"), F.lit(">")).alias("record_id"),
         F.col("url").alias("target_uri"),
         F.when(revisits, F.concat(F.lit("<urn:page:"), F.col("holder"), F.lit(">"))).alias("refers_to"),
-        F.concat(F.lit("sha1:"), _base32(F.col("sha1"))).alias("payload_digest"),
+        F.concat(F.lit("sha1:"), payload_digest(F.col("payload"))).alias("payload_digest"),
         "payload_bytes",
         F.when(~revisits, F.col("payload")).alias("payload"),
     )

@@ -3,8 +3,11 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import io
 import os
 
+from pyspark.sql import Row
+
 from cartwright.llm import warc
 
 
@@ -50,3 +53,22 @@ def test_archives_from_elsewhere(spark, scratch):
     found = spark.read.format("warc").load(f"{scratch}/archive")
     assert [bytes(r.payload) for r in found.collect()] == [body] * 5
     assert found.where("record_type = 'response'").count() == 0
+
+
+def test_unwanted_payloads_stay_packed():
+    """Of a filtered record, little more than its headers is unpacked."""
+    record = warc.packed_record(Row(
+        record_type="response", record_id="<urn:page:1>", target_uri=None, refers_to=None, payload_digest="sha1:x", payload_bytes=10**7, payload=b"a" * 10**7
+    ))
+    member = warc._Member(io.BytesIO(record), len(record))
+    member.find(b"\r\n\r\n")
+    assert len(member.data) <= 2 * warc.CHUNK
+    assert not list(warc.read_records(io.BytesIO(record * 3), 3 * len(record), {"record_type": frozenset({"revisit"})}, True))
+    assert [len(r[-1]) for r in warc.read_records(io.BytesIO(record * 3), 3 * len(record), {}, True)] == [10**7] * 3
+
+
+def test_no_pages(spark, scratch):
+    warc.register(spark)
+    none = spark.createDataFrame([], "page_id long, url string, html string")
+    warc.archive_pages(none).write.format("warc").mode("append").save(f"{scratch}/archive")
+    assert spark.read.format("warc").load(f"{scratch}/archive").count() == 0
