@@ -43,17 +43,17 @@ from cartwright.streaming import feeds
 from cartwright.streaming import ingest as stream_ingest
 from cartwright.streaming import report as report_stream
 from cartwright.streaming.shop_feed import ShopFeed
-from cartwright.workspace import cut_lineage, new_workspace
+from cartwright.workspace import new_workspace, stored_copy
 
 
 def models(spark: SparkSession, data_dir: str, as_of: date = AS_OF, shared_staging: bool = False) -> WarehouseModels:
     """The model graph over the raw feeds in ``data_dir``.
 
     ``shared_staging`` is for jobs that build several models from the same
-    staged feeds: the current orders and lines are checkpointed once instead
+    staged feeds: the current orders and lines are stored once instead
     of being reduced from the raw feeds for every model.
     """
-    return WarehouseModels.from_raw(RawTables(spark, data_dir), as_of, checkpoint_staging=shared_staging)
+    return WarehouseModels.from_raw(RawTables(spark, data_dir), as_of, store_staging=shared_staging)
 
 
 # Staging -------------------------------------------------------------------
@@ -504,8 +504,7 @@ def merge_upsert_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     target = table.publish(_first_run_models(spark, data_dir).fct_orders)
     touched = incremental.changed_order_ids(raw.raw_orders, raw.raw_order_items, FIRST_LOAD_CUTOFF)
     updates = models(spark, data_dir).fct_orders.join(touched, "order_id", "left_semi")
-    incremental.require_unique(updates, "order_id")
-    return table.publish(incremental.merge_upsert(target, updates, "order_id"))
+    return incr_plan.merge_into(table, target, updates, "order_id")
 
 
 def incremental_order_fact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -623,7 +622,7 @@ def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def churn_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability of each customer placing no order in the 180 days after the reporting date."""
     m = models(spark, data_dir)
-    fct = cut_lineage(m.fct_orders)
+    fct = stored_copy(m.fct_orders, "fct_orders")
     model = modeling.fit_churn_model(fct, AS_OF)
     return modeling.churn_scores(model, fct, m.raw_customers, AS_OF)
 
@@ -726,7 +725,7 @@ def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequently_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten products most often bought with each product."""
-    return baskets.bought_together(cut_lineage(models(spark, data_dir).fct_order_items.select("order_id", "product_id")))
+    return baskets.bought_together(stored_copy(models(spark, data_dir).fct_order_items.select("order_id", "product_id"), "bought"))
 
 
 FIRST_SEGMENT_DATE = date(2023, 1, 1)

@@ -2,8 +2,8 @@
 
 Extracts are grouped by the UTC date of ``extracted_at``; each group is one
 run whose run time is its greatest ``extracted_at``. Runs apply oldest first
-and publish the history as a new version after each, so every run starts
-from a written table rather than from the lineage of all earlier runs.
+and store their versions after each, so every run starts from a written table
+rather than from the lineage of all earlier runs.
 """
 
 from __future__ import annotations
@@ -16,9 +16,12 @@ from pyspark.sql import functions as F
 
 from cartwright.functions import utc_date
 from cartwright.operators import history
-from cartwright.sources.store import VersionedTable
+from cartwright.sources.store import is_complete, list_dirs
 from cartwright.workspace import cut_lineage
 
+RUN = "run"
+IS_OPEN = "is_open"
+
 
 def extract_runs(extracts: DataFrame) -> DataFrame:
     """One row per extract: its UTC day and its run time (greatest extracted_at), checkpointed."""
@@ -37,11 +40,29 @@ def run_snapshots(
 ) -> DataFrame:
     """Apply every extract in order with ``snapshot``; return the final history.
 
-    Of a key's rows within one extract, that extracted last counts. Without extracts the history is empty and has ``columns``.
+    Of a key's rows within one extract, that extracted last counts. Each run
+    reads its extract and the open versions, and stores what it made of them
+    in a folder of its own: the versions it closed, which no later run reads
+    or writes again, apart from those it left open. The history is every
+    run's closed versions and the last run's open ones.
+
+    A run whose folder is complete is not repeated, so a stopped job resumes
+    at the first extract not yet applied, and a new extract costs one run.
+    Without extracts the history is empty and has ``columns``.
     """
-    table = VersionedTable(spark, root)
+    stored = f"{columns}, {RUN} date, {IS_OPEN} int"
+
+    def versions(is_open: int, folders: list[str]) -> DataFrame:
+        rows = spark.read.schema(stored).option("basePath", root).parquet(*folders)
+        return rows.where(F.col(IS_OPEN) == is_open).drop(RUN, IS_OPEN)
+
     runs = extract_runs(extracts)
+    done = sorted(f"{root}/{name}" for name in list_dirs(spark, root) if name.startswith(f"{RUN}="))
+    done = [folder for folder in done if is_complete(spark, folder)]
     for day in [r["extract_day"] for r in runs.orderBy("extract_day").collect()]:
+        folder = f"{root}/{RUN}={day}"
+        if done and folder <= done[-1]:
+            continue
         # Bounds that Parquet can compare with a row group's statistics.
         start = (day - date(1970, 1, 1)).days * 86_400
         rows = extracts.where(F.col("extracted_at") >= F.timestamp_seconds(F.lit(start)))
@@ -49,12 +70,13 @@ def run_snapshots(
         # The run time stays inside Spark as a scalar subquery over the small
         # runs table, so no instant passes through the driver's local time zone.
         run_time = runs.where(F.col("extract_day") == F.lit(day)).select("run_time").scalar()
-        source = history.extract_rows(rows)
-        table.publish(snapshot(table.read(), source, run_time))
-    final = table.read()
-    if final is None:
+        opened = versions(1, done[-1:]) if done else None
+        made = snapshot(opened, history.extract_rows(rows), run_time)
+        made.withColumn(IS_OPEN, F.col("valid_to").isNull().cast("int")).write.mode("overwrite").partitionBy(IS_OPEN).parquet(folder)
+        done.append(folder)
+    if not done:
         return spark.createDataFrame([], columns)
-    return final
+    return versions(0, done).unionByName(versions(1, done[-1:]))
 
 
 def timestamp_history(spark: SparkSession, extracts: DataFrame, root: str) -> DataFrame:

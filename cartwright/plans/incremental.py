@@ -12,10 +12,23 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwright.functions import utc_date
 from cartwright.operators import incremental
 from cartwright.operators.incremental import DEFAULT_START_DATE
 from cartwright.plans.models import WarehouseModels
-from cartwright.sources.store import VersionedTable, is_complete, list_dirs
+from cartwright.sources.store import VersionedTable, is_complete
+from cartwright.workspace import stored_for_now
+
+
+def merge_into(target: VersionedTable, current: DataFrame, updates: DataFrame, key: str) -> DataFrame:
+    """Merge ``updates`` into ``current`` and publish the result as the target's next version.
+
+    The updates are stored first, so the check for duplicate keys and the
+    merge both read them instead of each running the query behind them.
+    """
+    with stored_for_now(updates, "updates") as stored:
+        incremental.require_unique(stored, key)
+        return target.publish(incremental.merge_upsert(current, stored, key))
 
 
 def load_order_fact(
@@ -37,8 +50,7 @@ def load_order_fact(
         return target.publish(m.fct_orders)
     sliced = incremental.incremental_slice(m.stg_orders, current, start_date)
     updates = incremental.fact_rows_for(sliced, m.stg_order_items)
-    incremental.require_unique(updates, "order_id")
-    return target.publish(incremental.merge_upsert(current, updates, "order_id"))
+    return merge_into(target, current, updates, "order_id")
 
 
 def ingested_before(raw: DataFrame, cutoff: datetime) -> DataFrame:
@@ -48,6 +60,14 @@ def ingested_before(raw: DataFrame, cutoff: datetime) -> DataFrame:
 
 REPLAY_RUNS = "runs"
 REPLAY_TARGET = "target"
+EPOCH_DAY = date(1970, 1, 1)
+
+
+def _load_days(raw_orders: DataFrame, raw_order_items: DataFrame) -> tuple[date, date] | None:
+    """First and last load day of both feeds; None when they are empty."""
+    loads = raw_orders.select("ingested_at").unionByName(raw_order_items.select("ingested_at"))
+    days = loads.agg(utc_date(F.min("ingested_at")).alias("first"), utc_date(F.max("ingested_at")).alias("last")).first()
+    return None if days["first"] is None else (days["first"], days["last"])
 
 
 def replay_daily_schedule(
@@ -61,31 +81,36 @@ def replay_daily_schedule(
     """Replay a daily incremental schedule over a whole feed; return the final target.
 
     The merges of every run are computed once (``replay_log``) and committed
-    below ``root/runs`` in folders of ``days_per_commit`` consecutive run days,
-    partitioned by run day: the target after run D is the latest row per
-    order over the partitions up to D. A folder counts only once its write
-    committed, so a restarted replay skips finished folders and resumes at
-    the first unfinished run day. The final target is published last.
+    below ``root/runs`` in folders of ``days_per_commit`` run days: the target
+    after run D is the latest row per order over the run days up to D.
+
+    Folders follow the calendar, whatever day the feed starts or ends on, and
+    one is written only when rows of a later day have been loaded, since more
+    rows can still arrive for the last day. A replay restarted after a stop,
+    or after the feed grew, keeps the committed folders and redoes every run
+    day after them. The final target is published last.
     """
     log = incremental.replay_log(raw_orders, raw_order_items, start_date)
-    # The log is derived once per attempt, into the shared checkpoint folder,
-    # and every commit folder is cut from that copy.
-    staged = log.checkpoint(eager=True)
-    bounds = staged.agg(F.min("run_day").alias("lo"), F.max("run_day").alias("hi")).collect()[0]
-    runs_root = f"{root.rstrip('/')}/{REPLAY_RUNS}"
-    if bounds["lo"] is not None:
-        first, last = bounds["lo"], bounds["hi"]
-        while first <= last:
-            upto = min(first + timedelta(days=days_per_commit - 1), last)
-            folder = f"{runs_root}/days={first.isoformat()}_{upto.isoformat()}"
-            if not is_complete(spark, folder):
-                chunk = staged.where(F.col("run_day").between(F.lit(first), F.lit(upto)))
-                chunk.write.mode("overwrite").partitionBy("run_day").parquet(folder)
-            first = upto + timedelta(days=1)
-    committed = [f"{runs_root}/{d}" for d in sorted(list_dirs(spark, runs_root)) if d.startswith("days=")]
-    if not committed:
-        final = spark.createDataFrame([], log.drop("run_day").schema)
-    else:
-        merges = spark.read.option("basePath", runs_root).parquet(*committed).drop("days")
-        final = incremental.replay_result(merges)
-    return VersionedTable(spark, f"{root.rstrip('/')}/{REPLAY_TARGET}").publish(final)
+    table = VersionedTable(spark, f"{root.rstrip('/')}/{REPLAY_TARGET}")
+    loaded = _load_days(raw_orders, raw_order_items)
+    if loaded is None:
+        return table.publish(log.drop("run_day"))
+    first, last = [(day - EPOCH_DAY).days // days_per_commit for day in loaded]
+
+    def folder(period: int) -> str:
+        start = EPOCH_DAY + timedelta(days=period * days_per_commit)
+        return f"{root.rstrip('/')}/{REPLAY_RUNS}/days={start}_{start + timedelta(days=days_per_commit - 1)}"
+
+    closed = range(first, last)
+    missing = [period for period in closed if not is_complete(spark, folder(period))]
+    resume = min(missing, default=last)
+    period_of = F.floor(F.unix_date("run_day") / days_per_commit).cast("int")
+    merges = log.withColumn("period", period_of).where(F.col("period") >= resume)
+    # Stored by period, so that each commit reads its own run days alone.
+    with stored_for_now(merges, "replay_log", ["period"]) as staged:
+        for period in missing:
+            staged.where(F.col("period") == period).drop("period").write.mode("overwrite").parquet(folder(period))
+        runs = staged.where(F.col("period") == last).drop("period")
+        if closed:
+            runs = runs.unionByName(spark.read.schema(log.schema).parquet(*[folder(period) for period in closed]))
+        return table.publish(incremental.replay_result(runs))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cartwright import AS_OF
 from cartwright.operators import dashboard, marts, reports, staging
-from cartwright.workspace import cut_lineage
+from cartwright.workspace import stored_copy
 
 
 class WarehouseModels:
@@ -30,37 +30,37 @@ class WarehouseModels:
         raw_products: DataFrame | None = None,
         raw_customers: DataFrame | None = None,
         as_of: date = AS_OF,
-        checkpoint_staging: bool = False,
+        store_staging: bool = False,
     ):
         self.raw_orders = raw_orders
         self.raw_order_items = raw_order_items
         self.raw_products = raw_products
         self.raw_customers = raw_customers
         self.as_of = as_of
-        self.checkpoint_staging = checkpoint_staging
+        self.store_staging = store_staging
 
     @classmethod
-    def from_raw(cls, raw, as_of: date = AS_OF, checkpoint_staging: bool = False) -> "WarehouseModels":
+    def from_raw(cls, raw, as_of: date = AS_OF, store_staging: bool = False) -> "WarehouseModels":
         """Models over a ``RawTables`` handle.
 
-        ``checkpoint_staging`` writes the staged orders and lines once to the
-        shared checkpoint folder: a job that reads them for several models
+        ``store_staging`` writes the staged orders and lines once, as columnar
+        tables in the shared folder: a job that reads them for several models
         then reduces each feed to its current rows (a full shuffle) once
-        instead of once per model, and recovers from the checkpoint, not the
-        raw feeds, after losing an executor.
+        instead of once per model, each model reads only its own columns, and
+        a lost executor never sends the job back to the raw feeds.
         """
-        return cls(raw.raw_orders, raw.raw_order_items, raw.raw_products, raw.raw_customers, as_of, checkpoint_staging)
+        return cls(raw.raw_orders, raw.raw_order_items, raw.raw_products, raw.raw_customers, as_of, store_staging)
 
-    def _staged(self, df: DataFrame) -> DataFrame:
-        return cut_lineage(df) if self.checkpoint_staging else df
+    def _staged(self, df: DataFrame, name: str) -> DataFrame:
+        return stored_copy(df, name) if self.store_staging else df
 
     @cached_property
     def stg_orders(self) -> DataFrame:
-        return self._staged(staging.stg_orders(self.raw_orders))
+        return self._staged(staging.stg_orders(self.raw_orders), "stg_orders")
 
     @cached_property
     def stg_order_items(self) -> DataFrame:
-        return self._staged(staging.stg_order_items(self.raw_order_items))
+        return self._staged(staging.stg_order_items(self.raw_order_items), "stg_order_items")
 
     @cached_property
     def stg_products(self) -> DataFrame:

@@ -4,8 +4,9 @@
 tables in dependency order, each built from the written copies of the tables
 before it, so no model is computed twice and every later step starts from a
 committed table. ``run_test_suite`` evaluates the declared checks over those
-tables: all row-level checks of a table share one aggregate, uniqueness is a
-grouped count per column and relationships are anti-joins of per-key counts.
+tables: all row-level checks of a table share one aggregate and all its lists
+of accepted values one grouping of the rejected values, uniqueness is a grouped
+count per column and relationships are anti-joins of per-key counts.
 """
 
 from __future__ import annotations
@@ -248,20 +249,32 @@ def _row_violation(check: Check, as_of: date) -> Column | None:
     return None
 
 
+def _rejected_value_counts(df: DataFrame, checks: list[Check]) -> DataFrame:
+    """Per accepted-values check, how many different values it rejects.
+
+    One pass keeps the rejected values alone, mostly few, and groups them for
+    all checks together. A check that rejects nothing counts 0.
+    """
+    rejected = [
+        F.when(~F.col(ch.column).isin(*ch.args[0]), F.struct(F.lit(ch.unique_id).alias("unique_id"), F.col(ch.column).cast("string").alias("value")))
+        for ch in checks
+    ]
+    found = df.select(F.explode(F.filter(F.array(*rejected), lambda r: r.isNotNull())).alias("r")).select("r.*").distinct()
+    declared = df.sparkSession.range(1).select(F.explode(F.array(*[F.lit(ch.unique_id) for ch in checks])).alias("unique_id"))
+    every = found.unionByName(declared.withColumn("value", F.lit(None).cast("string")))
+    return every.groupBy("unique_id").agg(F.count("value").alias("failures"))
+
+
 def _failure_counts(name: str, df: DataFrame, checks: list[Check], as_of: date) -> list[DataFrame]:
     frames = []
     row_level = [(ch, _row_violation(ch, as_of)) for ch in checks]
     aggs = [F.count_if(v).alias(ch.unique_id) for ch, v in row_level if v is not None]
-    aggs += [
-        F.count_distinct(F.when(F.col(ch.column).isNotNull() & ~F.col(ch.column).isin(*ch.args[0]), F.col(ch.column))).alias(
-            ch.unique_id
-        )
-        for ch in checks
-        if ch.kind == "accepted_values"
-    ]
     if aggs:
-        ids = [a for a in df.agg(*aggs).columns]
-        frames.append(df.agg(*aggs).unpivot([], ids, "unique_id", "failures"))
+        counted = df.agg(*aggs)
+        frames.append(counted.unpivot([], counted.columns, "unique_id", "failures"))
+    accepted_values = [ch for ch in checks if ch.kind == "accepted_values"]
+    if accepted_values:
+        frames.append(_rejected_value_counts(df, accepted_values))
     for ch in checks:
         if ch.kind == "unique":
             dup = quality.duplicated_values(df, ch.column)

@@ -40,6 +40,12 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling job made for itself."""
+    fs, hpath = _hadoop_fs(spark, path)
+    fs.delete(hpath, True)
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Replace the table at ``path`` whole and return a scan of what was written.
 

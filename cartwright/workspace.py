@@ -15,6 +15,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartwright.sources.store import remove_folder, write_table
+
 
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
@@ -48,6 +50,25 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored_copy(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` to a new columnar table in the shared folder and return a scan of it.
+
+    For intermediate results that several queries read: each reads only the
+    columns it uses, and a lost executor never sends it back to the raw feeds.
+    """
+    return write_table(df, f"{new_workspace(df.sparkSession, label)}/{label}")
+
+
+@contextmanager
+def stored_for_now(df: DataFrame, label: str, partition_by: list[str] | None = None) -> Iterator[DataFrame]:
+    """Like ``stored_copy``, for a block of work: the copy is removed when the block ends."""
+    folder = new_workspace(df.sparkSession, label)
+    try:
+        yield write_table(df, folder, partition_by)
+    finally:
+        remove_folder(df.sparkSession, folder)
+
+
 @contextmanager
 def passing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Remove each query's shuffle files as soon as it ends, for jobs of many steps that store what each returns."""

@@ -184,3 +184,18 @@ def test_histories_without_extracts_have_their_own_columns(spark, small_dir, scr
     none = spark.read.parquet(f"{small_dir}/customer_extracts.parquet").limit(0)
     for run, columns in ((column_change_history, history.COLUMNS_HISTORY), (timestamp_history, history.TIMESTAMP_HISTORY)):
         assert run(spark, none, f"{scratch}/{run.__name__}").schema == spark.createDataFrame([], columns).schema
+
+
+def test_new_extract_leaves_stored_versions_alone_and_costs_one_run(spark, small_dir, scratch):
+    import os
+
+    from cartwright.plans.history import column_change_history
+
+    extracts = spark.read.parquet(f"{small_dir}/customer_extracts.parquet")
+    column_change_history(spark, extracts.where("extracted_at < timestamp '2026-01-01'"), scratch)
+    before = {f: os.path.getmtime(f"{scratch}/{f}/_SUCCESS") for f in os.listdir(scratch)}
+    grown = column_change_history(spark, extracts.where("extracted_at < timestamp '2026-04-01'"), scratch)
+    assert len(os.listdir(scratch)) == len(before) + 1
+    assert {f: os.path.getmtime(f"{scratch}/{f}/_SUCCESS") for f in before} == before
+    expected = expected_column_history([run for run in _runs(small_dir) if run[0] < datetime(2026, 4, 1)])
+    assert _as_set([r.asDict() for r in grown.collect()], grown.columns) == _as_set(expected, grown.columns)

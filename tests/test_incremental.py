@@ -118,6 +118,27 @@ def test_replay_resumes_after_a_stop(spark, small_dir, scratch):
     assert sorted(tuple(r) for r in again.collect()) == expected
 
 
+def test_replay_restarted_on_a_grown_feed_equals_a_fresh_one(spark, small_dir, scratch):
+    from cartwright.plans.incremental import replay_daily_schedule
+    from cartwright.sources.tables import RawTables
+
+    raw = RawTables(spark, small_dir)
+    # The first replay ends at noon: more rows of its last day arrive afterwards.
+    earlier = "ingested_at < timestamp '2025-03-12 12:00:00'"
+    replay_daily_schedule(spark, f"{scratch}/grown", raw.raw_orders.where(earlier), raw.raw_order_items.where(earlier))
+    grown = replay_daily_schedule(spark, f"{scratch}/grown", raw.raw_orders, raw.raw_order_items)
+    fresh = replay_daily_schedule(spark, f"{scratch}/fresh", raw.raw_orders, raw.raw_order_items)
+    assert sorted(map(repr, grown.collect())) == sorted(map(repr, fresh.collect()))
+
+
+def test_replay_of_empty_feeds_is_empty(spark, small_dir, scratch):
+    from cartwright.plans.incremental import replay_daily_schedule
+    from cartwright.sources.tables import RawTables
+
+    raw = RawTables(spark, small_dir)
+    assert replay_daily_schedule(spark, scratch, raw.raw_orders.limit(0), raw.raw_order_items.limit(0)).count() == 0
+
+
 def test_late_arrival_lateness_counts(spark):
     from datetime import datetime, timezone
 

@@ -111,3 +111,14 @@ def test_warehouse_build_writes_every_model(spark, small_dir):
     }
     got = {r.table_name: r.rows for r in jobs.warehouse_build(spark, small_dir).collect()}
     assert got == expected
+
+
+def test_suite_counts_different_rejected_values_without_multiplying_rows(spark):
+    from cartwright.plans.warehouse import Check, _failure_counts
+
+    # Made-up rows: two statuses outside the list, one of them twice, and a null that passes.
+    rows = spark.createDataFrame([("a", 1), ("x", 1), ("x", 2), ("y", 1), (None, 1)], "status string, month int")
+    checks = [Check("statuses", "t", "status", "accepted_values", (["a"],)), Check("months", "t", "month", "accepted_values", ([1, 2],))]
+    (counts,) = _failure_counts("t", rows, checks, date(2026, 7, 1))
+    assert {r.unique_id: r.failures for r in counts.collect()} == {"statuses": 2, "months": 0}
+    assert "Expand" not in counts._jdf.queryExecution().executedPlan().toString()
