@@ -8,7 +8,9 @@ cannot distort, and a document too far away, by Mahalanobis distance, is
 rejected.
 
 The estimate concentrates in steps. Each takes the three quarters of a group
-that lie closest to the last centre and measures centre and spread anew. A step
+that lie closest to the last centre and measures centre and spread anew, which
+never widens the spread. Every group starts from several centres; after a few
+steps the start with the smallest determinant goes on until it settles. A step
 is one aggregation over all documents, so a source of any size is shared out
 over all tasks. Sources with few documents are judged with their language, and
 languages with few documents with the whole corpus.
@@ -39,8 +41,14 @@ WINDOW = 8
 CORE = 0.75
 """Share of a group that the estimate rests on."""
 
-STEPS = 4
-"""Concentration steps."""
+STARTS = (0.5, 0.25, 0.75)
+"""Quantiles of the statistics that serve as first centres."""
+
+FIRST_STEPS = 2
+"""Concentration steps that every start takes before the best is chosen."""
+
+SETTLED = 0.01
+"""A group has settled when a step lowers its determinant by a smaller share than this."""
 
 LEAST_GROUP = 200
 """Groups with fewer documents are judged with the next larger one."""
@@ -142,19 +150,26 @@ def _grouped(rows: DataFrame, least: int, broadcast_groups: int) -> DataFrame:
 
 
 def _inverted(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The inverse of each group's covariance, widened by the least spreads."""
+    """Determinant and inverse of each covariance, widened by the least spreads."""
     k = len(SPREADS)
     for frame in frames:
         spread = np.nan_to_num(np.array(frame["spread"].tolist(), float)).reshape(-1, k, k)
         spread = spread + np.diag(np.square(list(SPREADS.values())))
-        yield pd.DataFrame({"group": frame["group"], "centre": frame["centre"], "inverse": list(np.linalg.inv(spread).reshape(-1, k * k))})
+        inverse = list(np.linalg.inv(spread).reshape(-1, k * k))
+        yield frame[["group", "start", "centre"]].assign(inverse=inverse, determinant=np.linalg.det(spread))
 
 
 def _estimate(core: DataFrame) -> DataFrame:
-    """Centre and inverse covariance of each group of ``core``."""
+    """Centre, inverse covariance and its determinant for each group and start of ``core``."""
     spread = F.array(*[F.covar_pop(a, b) for a in SPREADS for b in SPREADS])
-    measured = core.groupBy("group").agg(F.array(*[F.avg(a) for a in SPREADS]).alias("centre"), spread.alias("spread"))
-    return measured.mapInPandas(_inverted, "group string, centre array<double>, inverse array<double>")
+    measured = core.groupBy("group", "start").agg(F.array(*[F.avg(a) for a in SPREADS]).alias("centre"), spread.alias("spread"))
+    return measured.mapInPandas(_inverted, "group string, start int, centre array<double>, inverse array<double>, determinant double")
+
+
+def _tightest(estimates: DataFrame) -> DataFrame:
+    """Each group's estimate with the smallest determinant; of equal ones that of the first start."""
+    best = F.min_by(F.struct(*estimates.columns), F.struct("determinant", "start"))
+    return estimates.groupBy("group").agg(best.alias("best")).select("best.*")
 
 
 def _distance() -> Column:
@@ -164,25 +179,37 @@ def _distance() -> Column:
     return sum((off[i] * off[j] * F.col("inverse")[i * k + j] for i in range(k) for j in range(k)), F.lit(0.0))
 
 
-def robust_distances(rows: DataFrame, core: float = CORE, steps: int = STEPS, broadcast_groups: int = BROADCAST_GROUPS) -> DataFrame:
+def robust_distances(rows: DataFrame, core: float = CORE, broadcast_groups: int = BROADCAST_GROUPS) -> DataFrame:
     """``rows`` (with ``group`` and the transformed statistics) with their squared ``distance``.
 
-    The first centre is each group's medians. Distances are scaled so that the
-    median one is as large as for normal data.
+    Distances are scaled so that the median one is as large as for normal data.
     """
     unit = F.array(*[F.lit(float(a == b) / SPREADS[a] ** 2) for a in SPREADS for b in SPREADS])
-    medians = rows.groupBy("group").agg(F.array(*[F.percentile_approx(a, 0.5, 1000) for a in SPREADS]).alias("centre"))
-    state = cut_lineage(medians.withColumn("inverse", unit))
-    broadcast = state.count() <= broadcast_groups
-
-    def placed() -> DataFrame:
-        return _with_facts(rows, state, ["group"], broadcast).withColumn("distance", _distance()).drop("centre", "inverse")
-
-    for _ in range(steps):
-        reach = placed().groupBy("group").agg(F.percentile_approx("distance", core, 1000).alias("reach"))
-        state = cut_lineage(_estimate(_with_facts(placed(), reach, ["group"], broadcast).where("distance <= reach")))
-    usual = placed().groupBy("group").agg(F.greatest(F.lit(1.0), F.percentile_approx("distance", 0.5, 1000) / MEDIAN).alias("usual"))
-    return _with_facts(placed(), usual, ["group"], broadcast).withColumn("distance", F.col("distance") / F.col("usual")).drop("usual")
+    quantiles = rows.groupBy("group").agg(*[F.percentile_approx(a, list(STARTS), 1000).alias(a) for a in SPREADS])
+    centres = F.array(*[F.array(*[F.col(a)[i] for a in SPREADS]) for i in range(len(STARTS))])
+    state = cut_lineage(quantiles.select("group", F.posexplode(centres).alias("start", "centre")).withColumn("inverse", unit))
+    broadcast = state.count() <= broadcast_groups * len(STARTS)
+
+    def placed(state: DataFrame) -> DataFrame:
+        facts = state.select("group", "start", "centre", "inverse")
+        return _with_facts(rows, facts, ["group"], broadcast).withColumn("distance", _distance()).drop("centre", "inverse")
+
+    def concentrated(state: DataFrame) -> DataFrame:
+        reach = placed(state).groupBy("group", "start").agg(F.percentile_approx("distance", core, 1000).alias("reach"))
+        return cut_lineage(_estimate(_with_facts(placed(state), reach, ["group", "start"], broadcast).where("distance <= reach")))
+
+    for _ in range(FIRST_STEPS):
+        state = concentrated(state)
+    state = cut_lineage(_tightest(state))
+    moving = True
+    while moving:
+        after = concentrated(state)
+        before = state.select(F.col("group").alias("of"), F.col("determinant").alias("was"))
+        moving = not after.join(before, F.col("group") == F.col("of")).where(F.col("determinant") < (1 - SETTLED) * F.col("was")).isEmpty()
+        state = cut_lineage(_tightest(state.union(after)))
+
+    usual = placed(state).groupBy("group").agg(F.greatest(F.lit(1.0), F.percentile_approx("distance", 0.5, 1000) / MEDIAN).alias("usual"))
+    return _with_facts(placed(state), usual, ["group"], broadcast).withColumn("distance", F.col("distance") / F.col("usual")).drop("usual", "start")
 
 
 def judge_quality(documents: DataFrame, least_group: int = LEAST_GROUP, cutoff: float = CUTOFF, broadcast_groups: int = BROADCAST_GROUPS) -> DataFrame:

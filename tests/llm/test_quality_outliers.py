@@ -2,7 +2,9 @@ from __future__ import annotations
 
 import re
 
-from cartwright.llm.quality_outliers import judge_quality
+import numpy as np
+
+from cartwright.llm.quality_outliers import SPREADS, judge_quality, robust_distances
 from tests.llm.conftest import prose
 
 
@@ -49,3 +51,32 @@ def test_outliers_go_and_ordinary_documents_stay(spark):
 
 def test_empty_table(spark):
     assert judge_quality(spark.createDataFrame([], "doc_id long, text string, lang string, source string")).count() == 0
+
+
+def plain_distances(rows: np.ndarray) -> np.ndarray:
+    """Squared distances from the tightest three quarters found from many random starts."""
+    least = np.diag(np.square(list(SPREADS.values())))
+    random = np.random.default_rng(5)
+    best = None
+    for _ in range(60):
+        core = rows[random.choice(len(rows), 8, replace=False)]
+        for _ in range(40):
+            centre, spread = core.mean(0), np.cov(core.T, bias=True) + least
+            off = rows - centre
+            distance = np.einsum("ij,jk,ik->i", off, np.linalg.inv(spread), off)
+            core = rows[np.argsort(distance)[: int(0.75 * len(rows))]]
+        if best is None or np.linalg.det(spread) < best[0]:
+            best = np.linalg.det(spread), distance
+    return best[1] / max(1.0, np.median(best[1]) / 3.357)
+
+
+def test_distances_match_the_tightest_core_of_many_starts(spark):
+    """Two made-up groups; in one, a fifth of the rows forms a far cluster of its own."""
+    random = np.random.default_rng(3)
+    even = random.normal(0, 1, (400, 4)) * [0.3, 1, 2, 2]
+    split = np.vstack([random.normal(0, 1, (320, 4)), random.normal(12, 0.2, (80, 4))])
+    rows = [(g, i, *map(float, r)) for g, table in (("even", even), ("split", split)) for i, r in enumerate(table)]
+    found = robust_distances(spark.createDataFrame(rows, ["group", "id", *SPREADS])).toPandas()
+    for group, table in (("even", even), ("split", split)):
+        got = found[found["group"] == group].sort_values("id")["distance"].to_numpy()
+        np.testing.assert_allclose(got, plain_distances(table), rtol=0.15, atol=0.3)
