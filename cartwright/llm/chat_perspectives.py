@@ -7,12 +7,13 @@ turns instruct every sample and are nobody's point of view.
 
 Long conversations are rendered in parts of consecutive turns, so that a
 conversation of any length is spread over many rows and tasks. Joining the
-parts of one sample in order gives the whole dialogue.
+parts of one sample in order gives the whole dialogue, and the masks count
+through it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 TURNS_PER_PART = 512
@@ -22,22 +23,55 @@ UNNAMED = "unknown"
 """The speaker of turns that name none."""
 
 
+END = "<|im_end|>\n"
+"""What closes a turn."""
+
+
+def _head(speaker: Column, mine: Column) -> Column:
+    """The header of a turn: the assistant's when the sample is from its speaker's view."""
+    return (
+        F.when(speaker == "system", F.lit("<|im_start|>system\n"))
+        .when(mine, F.lit("<|im_start|>assistant\n"))
+        .otherwise(F.concat(F.lit("<|im_start|>user name="), speaker, F.lit("\n")))
+    )
+
+
 def _rendered(turn: Column, speaker: Column) -> Column:
     """One turn as text in three pieces: header, words, end mark."""
     mine = turn["speaker"] == speaker
-    head = (
-        F.when(turn["speaker"] == "system", F.lit("<|im_start|>system\n"))
-        .when(mine, F.lit("<|im_start|>assistant\n"))
-        .otherwise(F.concat(F.lit("<|im_start|>user name="), turn["speaker"], F.lit("\n")))
+    return F.struct(_head(turn["speaker"], mine).alias("head"), turn["text"].alias("words"), F.lit(END).alias("end"), mine.alias("mine"))
+
+
+def _views(turns: DataFrame) -> DataFrame:
+    """Every participant with every part of the conversation, and the characters of their sample before it.
+
+    Works on lengths alone: those of a part as others see it, less what the
+    assistant's shorter headers save in the participant's own turns.
+    """
+    seen = F.length(_head(F.col("speaker"), F.lit(False))) + F.length("text") + len(END)
+    said = turns.groupBy("conv", "part", "speaker").agg(F.count("*").alias("own"), F.sum(seen).alias("chars"))
+    parts = said.groupBy("conv", "part").agg(F.sum("chars").alias("chars"))
+    speakers = said.where("speaker <> 'system'").select(F.col("conv").alias("of"), "speaker").distinct()
+    own = said.select(F.col("conv").alias("own_conv"), F.col("part").alias("own_part"), F.col("speaker").alias("own_speaker"), "own")
+    saved = F.length(_head(F.col("speaker"), F.lit(False))) - F.length(_head(F.col("speaker"), F.lit(True)))
+    earlier = Window.partitionBy("conv", "speaker").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        parts.join(speakers, F.col("conv").eqNullSafe(F.col("of")))
+        .join(
+            own,
+            F.col("conv").eqNullSafe(F.col("own_conv")) & (F.col("part") == F.col("own_part")) & (F.col("speaker") == F.col("own_speaker")),
+            "left",
+        )
+        .withColumn("length", F.col("chars") - F.coalesce("own", F.lit(0)) * saved)
+        .select(F.col("conv").alias("of"), F.col("part").alias("of_part"), "speaker", F.coalesce(F.sum("length").over(earlier), F.lit(0)).alias("begins"))
     )
-    return F.struct(head.alias("head"), turn["text"].alias("words"), F.lit("<|im_end|>\n").alias("end"), mine.alias("mine"))
 
 
-def _spans(pieces: Column) -> Column:
-    """Start and end, in characters of the part's text, of what the speaker says, end mark included."""
+def _spans(pieces: Column, begins: Column) -> Column:
+    """Start and end, in characters of the whole sample, of what the speaker says, end mark included."""
     walked = F.aggregate(
         pieces,
-        F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<struct<start:bigint,end:bigint>>").alias("spans")),
+        F.struct(begins.cast("long").alias("at"), F.array().cast("array<struct<start:bigint,end:bigint>>").alias("spans")),
         lambda acc, p: F.struct(
             (acc["at"] + F.length(p["head"]) + F.length(p["words"]) + F.length(p["end"])).alias("at"),
             F.when(
@@ -70,8 +104,9 @@ def rotate_perspectives(
     """One row per conversation, participant and part.
 
     Columns: the conversation's key, ``speaker`` (whose view it is), ``part``,
-    ``n_turns``, ``rendered`` (the text) and ``mask`` (spans of ``rendered`` to
-    learn, as character offsets).
+    ``n_turns``, ``rendered`` (the text), ``begins`` (characters in the parts
+    before) and ``mask`` (spans to learn, as character offsets in the whole
+    sample, all parts joined). Other columns of the input are ignored.
 
     Exact repeats of a row count once. Turns without a number come first, in
     part -1; turns that share a number are ordered by speaker and text. A null
@@ -93,11 +128,8 @@ def rotate_perspectives(
         .withColumn("part", F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(-1)))
     )
     parts = turns.groupBy("conv", "part").agg(F.sort_array(F.collect_list(F.struct("turn", "speaker", "text"))).alias("turns"))
-    said = F.array_distinct(F.transform("turns", lambda t: t["speaker"]))
-    speakers = (
-        parts.select("conv", F.explode(F.array_remove(said, "system")).alias("speaker")).distinct().withColumnRenamed("conv", "of")
-    )
-    pieces = parts.join(speakers, F.col("conv").eqNullSafe(F.col("of"))).withColumn(
+    views = _views(turns)
+    pieces = parts.join(views, F.col("conv").eqNullSafe(F.col("of")) & (F.col("part") == F.col("of_part"))).withColumn(
         "pieces", F.transform("turns", lambda t: _rendered(t, F.col("speaker")))
     )
     return pieces.select(
@@ -106,5 +138,6 @@ def rotate_perspectives(
         "part",
         F.size("turns").alias("n_turns"),
         F.array_join(F.transform("pieces", lambda p: F.concat(p["head"], p["words"], p["end"])), "").alias("rendered"),
-        _spans(F.col("pieces")).alias("mask"),
+        "begins",
+        _spans(F.col("pieces"), F.col("begins")).alias("mask"),
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from cartwright.llm.chat_perspectives import rotate_perspectives
 
 SCHEMA = "conv_id long, turn int, role string, text string"
@@ -20,12 +22,41 @@ def test_every_participant_is_the_assistant_once(spark):
 
 
 def test_long_dialogues_come_in_parts(spark):
-    rows = [(1, i, "ab"[i % 2], f"t{i}") for i in range(25)]
-    table = spark.createDataFrame(rows, SCHEMA)
-    whole = {r.speaker: r.rendered for r in rotate_perspectives(table).collect()}
-    parts = sorted(rotate_perspectives(table, turns_per_part=10).collect(), key=lambda r: (r.speaker, r.part))
-    assert len(parts) == 6
-    assert {s: "".join(r.rendered for r in parts if r.speaker == s) for s in "ab"} == whole
+    """Joined, the parts and their masks are those of the dialogue in one piece; cleo speaks in one part alone."""
+    rows = [(c, i, "cleo" if i == 14 else "system" if i == 3 else ("ann", "bob")[i % 2], f"t{i}") for c in (1, None) for i in range(25)]
+    table = spark.createDataFrame(rows, SCHEMA).withColumn("of", F.lit("x")).withColumn("part", F.lit(7))
+    whole = {(r.conv_id, r.speaker): r for r in rotate_perspectives(table).collect()}
+    parts = sorted(rotate_perspectives(table, turns_per_part=10).collect(), key=lambda r: r.part)
+    assert len(whole) == 6 and len(parts) == 18
+    for key, sample in whole.items():
+        mine = [r for r in parts if (r.conv_id, r.speaker) == key]
+        assert "".join(r.rendered for r in mine) == sample.rendered
+        assert [m for r in mine for m in r.mask] == sample.mask
+
+
+def plain_samples(rows):
+    """Text and learned passages of every sample, turn by turn."""
+    samples = {}
+    for conv, speaker in {(r[0], r[2]) for r in rows if r[2] != "system"}:
+        text, learned = "", []
+        for _, _, who, said in sorted(r for r in rows if r[0] == conv):
+            text += f"<|im_start|>{'system' if who == 'system' else 'assistant' if who == speaker else 'user name=' + who}\n"
+            if who == speaker:
+                learned.append((len(text), len(text) + len(said) + len("<|im_end|>")))
+            text += f"{said}<|im_end|>\n"
+        samples[conv, speaker] = text, learned
+    return samples
+
+
+def test_samples_match_a_plain_rendering(spark):
+    rows = [(c, i, ("system", "ann", "bob", "cleo")[(i * i + c) % 4], "é😀 " * (i % 5)) for c in range(4) for i in range(30)]
+    parts = sorted(rotate_perspectives(spark.createDataFrame(rows, SCHEMA), turns_per_part=7).collect(), key=lambda r: r.part)
+    found = {}
+    for r in parts:
+        text, learned = found.get((r.conv_id, r.speaker), ("", []))
+        assert r.begins == len(text)
+        found[r.conv_id, r.speaker] = text + r.rendered, learned + [(m.start, m.end) for m in r.mask]
+    assert found == plain_samples(rows)
 
 
 def test_odd_rows(spark):
