@@ -42,28 +42,26 @@ def _rendered(turn: Column, speaker: Column) -> Column:
     return F.struct(_head(turn["speaker"], mine).alias("head"), turn["text"].alias("words"), F.lit(END).alias("end"), mine.alias("mine"))
 
 
-def _views(turns: DataFrame) -> DataFrame:
+def _views(parts: DataFrame) -> DataFrame:
     """Every participant with every part of the conversation, and the characters of their sample before it.
 
     Works on lengths alone: those of a part as others see it, less what the
     assistant's shorter headers save in the participant's own turns.
     """
-    seen = F.length(_head(F.col("speaker"), F.lit(False))) + F.length("text") + len(END)
-    said = turns.groupBy("conv", "part", "speaker").agg(F.count("*").alias("own"), F.sum(seen).alias("chars"))
-    parts = said.groupBy("conv", "part").agg(F.sum("chars").alias("chars"))
-    speakers = said.where("speaker <> 'system'").select(F.col("conv").alias("of"), "speaker").distinct()
-    own = said.select(F.col("conv").alias("own_conv"), F.col("part").alias("own_part"), F.col("speaker").alias("own_speaker"), "own")
+    lengths = F.transform("turns", lambda t: F.struct(t["speaker"].alias("speaker"), F.length(t["text"]).alias("words")))
+    seen = F.length(_head(F.col("speaker"), F.lit(False))) + F.col("words") + len(END)
+    said = parts.select("conv", "part", F.explode(lengths).alias("t")).select("conv", "part", "t.*")
+    said = said.groupBy("conv", "part", "speaker").agg(F.count("*").alias("own"), F.sum(seen).alias("chars"))
+    speakers = said.where("speaker <> 'system'").select("conv", "speaker").distinct()
     saved = F.length(_head(F.col("speaker"), F.lit(False))) - F.length(_head(F.col("speaker"), F.lit(True)))
     earlier = Window.partitionBy("conv", "speaker").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     return (
-        parts.join(speakers, F.col("conv").eqNullSafe(F.col("of")))
-        .join(
-            own,
-            F.col("conv").eqNullSafe(F.col("own_conv")) & (F.col("part") == F.col("own_part")) & (F.col("speaker") == F.col("own_speaker")),
-            "left",
-        )
+        said.groupBy("conv", "part")
+        .agg(F.sum("chars").alias("chars"))
+        .join(speakers, "conv")
+        .join(said.select("conv", "part", "speaker", "own"), ["conv", "part", "speaker"], "left")
         .withColumn("length", F.col("chars") - F.coalesce("own", F.lit(0)) * saved)
-        .select(F.col("conv").alias("of"), F.col("part").alias("of_part"), "speaker", F.coalesce(F.sum("length").over(earlier), F.lit(0)).alias("begins"))
+        .select("conv", "part", "speaker", F.coalesce(F.sum("length").over(earlier), F.lit(0)).alias("begins"))
     )
 
 
@@ -117,23 +115,19 @@ def rotate_perspectives(
     conversation with system turns alone gives no row.
     """
     name = F.regexp_replace(F.trim(F.col(f"`{speaker}`").cast("string")), r"[\s<>|]+", "_")
-    turns = (
-        conversations.select(
-            F.col(f"`{conversation}`").alias("conv"),
-            F.col(f"`{turn}`").cast("long").alias("turn"),
-            F.when(F.length(name) > 0, name).otherwise(F.lit(UNNAMED)).alias("speaker"),
-            F.regexp_replace(F.coalesce(F.col(f"`{text}`"), F.lit("")), r"<\|(im_start|im_end)\|>", r"< |$1|>").alias("text"),
-        )
-        .distinct()
-        .withColumn("part", F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(-1)))
-    )
-    parts = turns.groupBy("conv", "part").agg(F.sort_array(F.collect_list(F.struct("turn", "speaker", "text"))).alias("turns"))
-    views = _views(turns)
-    pieces = parts.join(views, F.col("conv").eqNullSafe(F.col("of")) & (F.col("part") == F.col("of_part"))).withColumn(
+    turns = conversations.select(
+        # Inside a struct, a null key equals another null key, so that joins and groups share one partitioning.
+        F.struct(F.col(f"`{conversation}`").alias("key")).alias("conv"),
+        F.col(f"`{turn}`").cast("long").alias("turn"),
+        F.when(F.length(name) > 0, name).otherwise(F.lit(UNNAMED)).alias("speaker"),
+        F.regexp_replace(F.coalesce(F.col(f"`{text}`"), F.lit("")), r"<\|(im_start|im_end)\|>", r"< |$1|>").alias("text"),
+    ).withColumn("part", F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(-1)))
+    parts = turns.groupBy("conv", "part").agg(F.sort_array(F.collect_set(F.struct("turn", "speaker", "text"))).alias("turns"))
+    pieces = parts.join(_views(parts), ["conv", "part"]).withColumn(
         "pieces", F.transform("turns", lambda t: _rendered(t, F.col("speaker")))
     )
     return pieces.select(
-        F.col("conv").alias(conversation),
+        F.col("conv.key").alias(conversation),
         "speaker",
         "part",
         F.size("turns").alias("n_turns"),
