@@ -58,22 +58,28 @@ def test_saved_documents_read_whole_and_missing_arrays_are_empty(spark, scratch)
     from cartwright.operators import ingest
     from cartwright.sources import documents
 
-    os.makedirs(f"{scratch}/api")
-    # Made-up shop-API responses; the second has no carts array at all.
-    docs = [
-        {"batch_timestamp": "2024-01-01T00:00:00", "users": [{"id": 1, "firstName": "Ana"}], "carts": [{"id": 1, "userId": 1, "products": [{"id": 5, "price": 0.125}]}]},
-        {"batch_timestamp": "2024-01-02T00:00:00", "users": []},
-    ]
-    for i, d in enumerate(docs):
-        with open(f"{scratch}/api/b{i}.json", "w", encoding="utf-8") as fh:
-            json.dump(d, fh, indent=2)
-    batches = documents.read_api_responses(spark, f"{scratch}/api")
-    summary = {r.batch_timestamp: (r.orders, r.line_items, r.customers) for r in ingest.batch_summary(batches).collect()}
+    def save(kind, time, text):
+        os.makedirs(f"{scratch}/{kind}", exist_ok=True)
+        with open(f"{scratch}/{kind}/{time}.json", "w", encoding="utf-8") as fh:
+            fh.write(text)
+
+    def read():
+        return documents.read_api_responses(spark, f"{scratch}/users", f"{scratch}/carts")
+
+    # Made-up shop-API responses; the second batch has an empty users array and no carts array at all.
+    save("users", "2024-01-01T00-00-00", json.dumps({"users": [{"id": 1, "firstName": "Ana"}]}, indent=2))
+    save("carts", "2024-01-01T00-00-00", json.dumps({"carts": [{"id": 1, "userId": 1, "products": [{"id": 5, "price": 0.125}]}]}, indent=2))
+    save("users", "2024-01-02T00-00-00", json.dumps({"users": []}))
+    save("carts", "2024-01-02T00-00-00", "{}")
+    summary = {r.batch_timestamp: (r.orders, r.line_items, r.customers) for r in ingest.batch_summary(read()).collect()}
     assert summary == {"2024-01-01T00:00:00": (1, 1, 1), "2024-01-02T00:00:00": (0, 0, 0)}
-    with open(f"{scratch}/api/bad.json", "w", encoding="utf-8") as fh:
-        fh.write('{"batch_timestamp": "2024-01-03T00:00:00", "users": [')
-    with pytest.raises(Exception):
-        documents.read_api_responses(spark, f"{scratch}/api").collect()
+    save("users", "2024-01-03T00-00-00", '{"users": []}')
+    with pytest.raises(Exception, match="only one saved answer for batch 2024-01-03T00:00:00"):
+        read().collect()
+    # A document cut off in the middle stops the read with its name.
+    save("carts", "2024-01-03T00-00-00", '{"carts": [')
+    with pytest.raises(Exception, match="2024-01-03T00-00-00.json"):
+        read().collect()
 
 
 def test_check_run_files(spark, scratch):
