@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwright import AS_OF
@@ -48,17 +48,26 @@ def current_order_items(raw_order_items: DataFrame) -> DataFrame:
     return latest_by_key(raw_order_items, "order_item_id")
 
 
+def is_real_order() -> Column:
+    """Whether a raw order belongs in the warehouse: not a test or sample order, and its status is known."""
+    return F.coalesce(~clean_lower("status").isin(*EXCLUDED_STATUSES), F.lit(False))
+
+
 def clean_orders(orders: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Normalise status, region and currency, drop test, sample and null-status orders.
 
     ``keep`` names extra columns carried through unchanged after the cleaned ones.
     """
-    status = clean_lower("status")
-    return orders.where(~status.isin(*EXCLUDED_STATUSES)).select(
+    return clean_order_columns(orders.where(is_real_order()), keep)
+
+
+def clean_order_columns(orders: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The columns of ``clean_orders``, for every order given."""
+    return orders.select(
         "order_id",
         "customer_id",
         "order_date",
-        status.alias("status"),
+        clean_lower("status").alias("status"),
         clean_text("region").alias("region"),
         clean_upper("currency").alias("currency"),
         F.year("order_date").alias("order_year"),

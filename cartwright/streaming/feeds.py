@@ -21,9 +21,10 @@ from pyspark.sql.types import StructType
 from cartwright import schemas
 from cartwright.functions import cents_to_euros
 from cartwright.operators import marts
-from cartwright.operators.staging import clean_orders
+from cartwright.operators.staging import clean_order_columns, is_real_order
 from cartwright.sources.store import VersionedTable
 from cartwright.streaming.changelog import EPOCH, ChangeLog
+from cartwright.streaming.shares import newer_rows, packed, share_of, unpacked
 
 ORDER_FIELDS = [f.name for f in schemas.RAW_ORDERS.fields]
 
@@ -77,125 +78,74 @@ def dedup_order_stream(
 
 # Order fact stream: line deltas, then per-order state ----------------------------------
 
-LINE_STATE = (
-    "ingested_micros long, has_order boolean, order_id long, has_product boolean, product_id long, "
-    "has_quantity boolean, quantity long, has_cents boolean, cents long"
-)
+LINE_STATE = "lines binary"
 LINE_DELTA = (
     "order_id long, product_id long, line_delta int, quantity_delta long, quantity_known_delta int, "
     "cents_delta long, cents_known_delta int"
 )
-LINE_DELTA_COLUMNS = [
-    "order_id",
-    "product_id",
-    "line_delta",
-    "quantity_delta",
-    "quantity_known_delta",
-    "cents_delta",
-    "cents_known_delta",
-]
-
-
-def _contribution(order_id, product_id, quantity, cents, sign: int) -> tuple:
-    value = None if quantity is None or cents is None else sign * quantity * cents
-    return (
-        order_id,
-        product_id,
-        sign,
-        None if quantity is None else sign * quantity,
-        0 if quantity is None else sign,
-        value,
-        0 if value is None else sign,
-    )
 
 
-_DELTA_DTYPES = ["int64", "Int64", "int32", "Int64", "int32", "Int64", "int32"]
-
-
-def _delta_frame(rows: list[tuple]):
+def _signed_totals(lines, sign: int):
+    """What lines add to their orders (``sign`` 1) or take back from them (-1); lines without an order have no part."""
     import pandas as pd
 
-    columns = list(zip(*rows))
+    lines = lines[lines["has_order"]]
+    priced = lines["has_quantity"] & lines["has_cents"]
     return pd.DataFrame(
-        {name: pd.array(list(values), dtype=dtype) for name, values, dtype in zip(LINE_DELTA_COLUMNS, columns, _DELTA_DTYPES)}
+        {
+            "order_id": lines["order_id"],
+            "product_id": lines["product_id"].astype("Int64").where(lines["has_product"]),
+            "line_delta": sign,
+            "quantity_delta": sign * lines["quantity"],
+            "quantity_known_delta": sign * lines["has_quantity"].astype("int32"),
+            "cents_delta": sign * lines["quantity"] * lines["cents"],
+            "cents_known_delta": sign * priced.astype("int32"),
+        }
     )
 
 
 def line_deltas(key, batches, state):
-    """Per line: when a newer version arrives, retract the old version's totals from its order and add the new.
+    """Per share of lines: when a newer version of a line arrives, retract the old one's totals from its order and add the new.
 
-    A helper run per line id by ``applyInPandasWithState``; the state is the
-    line's current version. Nulls travel as flags beside zero-filled values
-    so ids never pass through floating point; load times are epoch
-    microseconds.
+    The state holds the current version of every line of the share. Nulls
+    travel as flags beside zero-filled values so ids never pass through
+    floating point; load times are epoch microseconds.
     """
     import pandas as pd
 
-    frames = list(batches)
-    rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-    i = int(rows["ingested_micros"].to_numpy().argmax())
-    ts = int(rows["ingested_micros"].iat[i])
-    value = {c: rows[c].iat[i] for c in ("has_order", "order_id", "has_product", "product_id", "has_quantity", "quantity", "has_cents", "cents")}
-    out = []
-    if state.exists:
-        old_ts, had_order, old_order, had_product, old_product, had_qty, old_qty, had_cents, old_cents = state.get
-        if not ts > old_ts:
-            return
-        if had_order:
-            out.append(
-                _contribution(
-                    int(old_order),
-                    int(old_product) if had_product else None,
-                    int(old_qty) if had_qty else None,
-                    int(old_cents) if had_cents else None,
-                    -1,
-                )
-            )
-    if value["has_order"]:
-        out.append(
-            _contribution(
-                int(value["order_id"]),
-                int(value["product_id"]) if value["has_product"] else None,
-                int(value["quantity"]) if value["has_quantity"] else None,
-                int(value["cents"]) if value["has_cents"] else None,
-                1,
-            )
-        )
-    state.update(
-        (
-            ts,
-            bool(value["has_order"]),
-            int(value["order_id"]),
-            bool(value["has_product"]),
-            int(value["product_id"]),
-            bool(value["has_quantity"]),
-            int(value["quantity"]),
-            bool(value["has_cents"]),
-            int(value["cents"]),
-        )
-    )
-    if out:
-        yield _delta_frame(out)
+    rows = pd.concat(list(batches), ignore_index=True).drop(columns="share")
+    held = unpacked(state.get[0]) if state.exists else None
+    changed, replaced = newer_rows(rows, held, "order_item_id", "ingested_micros")
+    if changed.empty:
+        return
+    if held is None:
+        state.update((packed(changed),))
+        deltas = _signed_totals(changed, 1)
+    else:
+        state.update((packed(pd.concat([held[~replaced], changed], ignore_index=True)),))
+        deltas = pd.concat([_signed_totals(held[replaced], -1), _signed_totals(changed, 1)], ignore_index=True)
+    if len(deltas):
+        yield deltas
 
 
 def line_delta_stream(items: DataFrame) -> DataFrame:
     """Signed changes to per-order line totals, from the line feed stream."""
+    zero = F.lit(0).cast("long")
     flagged = items.select(
-        "order_item_id",
+        share_of("order_item_id").alias("share"),
+        F.coalesce("order_item_id", zero).alias("order_item_id"),
         # Load times travel as epoch microseconds: exact, and free of any local time zone.
         F.unix_micros("ingested_at").alias("ingested_micros"),
         F.col("order_id").isNotNull().alias("has_order"),
-        F.coalesce("order_id", F.lit(0).cast("long")).alias("order_id"),
+        F.coalesce("order_id", zero).alias("order_id"),
         F.col("product_id").isNotNull().alias("has_product"),
-        F.coalesce("product_id", F.lit(0).cast("long")).alias("product_id"),
+        F.coalesce("product_id", zero).alias("product_id"),
         F.col("quantity").isNotNull().alias("has_quantity"),
-        F.coalesce(F.col("quantity").cast("long"), F.lit(0).cast("long")).alias("quantity"),
+        F.coalesce(F.col("quantity").cast("long"), zero).alias("quantity"),
         F.col("unit_price_cents").isNotNull().alias("has_cents"),
-        F.coalesce("unit_price_cents", F.lit(0).cast("long")).alias("cents"),
-    )
-    return flagged.groupBy("order_item_id").applyInPandasWithState(
-        line_deltas, LINE_DELTA, LINE_STATE, "append", "NoTimeout"
+        F.coalesce("unit_price_cents", zero).alias("cents"),
     )
+    return flagged.groupBy("share").applyInPandasWithState(line_deltas, LINE_DELTA, LINE_STATE, "append", "NoTimeout")
 
 
 def order_state_stream(orders: DataFrame, deltas: DataFrame) -> DataFrame:
@@ -225,22 +175,19 @@ def order_state_stream(orders: DataFrame, deltas: DataFrame) -> DataFrame:
 
 
 def fact_changes(order_state: DataFrame) -> DataFrame:
-    """Fact rows of changed orders, or a deletion marker for orders that are not (or no longer) clean."""
-    totals = order_state.select(
-        "order_id",
-        cents_to_euros(F.col("cents")).alias("total_amount"),
+    """Fact rows of changed orders, flagged as deleted where an order is not (or no longer) clean.
+
+    A single pass: the batch would otherwise update the state store once per use.
+    """
+    totals = [
+        cents_to_euros(F.col("cents")).cast(schemas.MONEY).alias("total_amount"),
         F.col("quantity").alias("item_count"),
         F.col("lines").cast("long").alias("line_item_count"),
-    )
-    headers = order_state.where(F.col("order_row").isNotNull()).select("order_row.*").drop("ingested_at")
-    facts = marts.fct_orders(clean_orders(headers), totals)
-    kept = facts.select(F.lit(False).alias("deleted"), *facts.columns)
-    dropped = order_state.select("order_id").join(facts.select("order_id"), "order_id", "left_anti")
-    markers = dropped.select(
-        F.lit(True).alias("deleted"),
-        *[F.col(c) if c == "order_id" else F.lit(None).cast(facts.schema[c].dataType).alias(c) for c in facts.columns],
-    )
-    return kept.unionByName(markers)
+    ]
+    header = [F.col(f"order_row.{c}") for c in ORDER_FIELDS if c not in ("order_id", "ingested_at")]
+    orders = order_state.select("order_id", *header, *totals).withColumn("deleted", ~is_real_order())
+    carried = ("total_amount", "item_count", "line_item_count", "deleted")
+    return marts.order_fact_columns(clean_order_columns(orders, carried), keep=("deleted",))
 
 
 def order_fact_stream(
@@ -257,8 +204,8 @@ def order_fact_stream(
     (retracting a replaced version from whichever order held it) and writes
     them with the exactly-once file sink; the second keeps each order's
     latest header and running totals in the state store and appends the
-    changed fact rows to a change log. Work per micro-batch follows the
-    changes, never the size of the fact.
+    changed fact rows to a change log. A micro-batch touches the shares of
+    lines that its changes fall into, never the fact itself.
     """
     deltas_path = f"{root}/line_deltas"
     items = feed_stream(spark, landing, "raw_order_items", schemas.RAW_ORDER_ITEMS, files_per_trigger)

@@ -147,3 +147,12 @@ def test_fact_stream_moves_a_line_between_orders(spark, scratch):
     assert _same(expected, result)
     rows = {r.order_id: (r.line_item_count, r.item_count) for r in result.collect()}
     assert rows == {1: (1, 0), 2: (1, 3)}
+
+
+def test_python_state_is_kept_by_share_of_lines(spark, small_dir, scratch):
+    from cartwright.streaming.shares import SHARES
+
+    feeds.order_fact_stream(spark, small_dir, scratch)
+    states = spark.read.format("statestore").load(f"{scratch}/_checkpoints/line_deltas")
+    assert RawTables(spark, small_dir).raw_order_items.select("order_item_id").distinct().count() > SHARES
+    assert 0 < states.count() <= SHARES
