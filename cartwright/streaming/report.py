@@ -15,13 +15,12 @@ the next through the exactly-once file sink:
 4. per group, all deltas are summed and changed report rows appended to a
    change log.
 
-Work per micro-batch follows the changes, not the size of the report.
+The Python steps keep the state of many keys together (see ``shares``); a
+micro-batch touches the shares its changes fall into, never the report itself.
 """
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,178 +30,112 @@ from cartwright.operators.staging import EXCLUDED_STATUSES, stg_products
 from cartwright.sources.store import VersionedTable
 from cartwright.streaming.changelog import EPOCH, ChangeLog
 from cartwright.streaming.feeds import LINE_DELTA, _run, feed_stream, line_delta_stream
+from cartwright.streaming.shares import newer_rows, packed, share_of, summed, unpacked
 
 GROUP = ["report_date", "region", "product_category", "order_year", "order_month"]
-GROUP_SCHEMA = "report_date date, region string, product_category string, order_year int, order_month int"
-CONTRIBUTION = (
-    GROUP_SCHEMA
-    + ", customer_id long, orders_delta int, items_delta long, items_known_delta int, "
-    "completed_cents_delta long, all_cents_delta long, all_known_delta int"
-)
-ORDER_STATE = "header string, categories string"
-PRESENCE_STATE = "orders long"
-PRESENCE = GROUP_SCHEMA + ", customers_delta int"
-SUMS = ["lines", "items", "items_known", "cents", "cents_known"]
-
-
-def _contributions(header: dict | None, categories: dict) -> dict:
-    """(group, customer) -> additive figures of one order, for its current header and lines."""
-    if not header or not header["valid"]:
-        return {}
-    out = {}
-    completed = header["status"] == "completed"
-    for category, sums in categories.items():
-        if sums["lines"] <= 0:
-            continue
-        key = (header["order_date"], header["region"], None if category == "" else category[1:], header["year"], header["month"], header["customer_id"])
-        out[key] = {
-            "orders_delta": 1,
-            "items_delta": sums["items"],
-            "items_known_delta": sums["items_known"],
-            "completed_cents_delta": sums["cents"] if completed else 0,
-            "all_cents_delta": sums["cents"],
-            "all_known_delta": sums["cents_known"],
-        }
-    return out
+PLACE = ["has_date", "day", "region", "product_category"]
+"""A report group as the Python steps see it: the date as days since 1970, zero-filled and flagged."""
+PLACE_SCHEMA = "has_date boolean, day int, region string, product_category string"
+CUSTOMER = ["has_customer", "customer_id"]
+FIGURES = ["orders_delta", "items_delta", "items_known_delta", "completed_cents_delta", "all_cents_delta", "all_known_delta"]
+CONTRIBUTION = f"{PLACE_SCHEMA}, has_customer boolean, customer_id long, " + ", ".join(f"{c} long" for c in FIGURES)
+ORDER_STATE = "headers binary, sums binary"
+PRESENCE_STATE = "orders binary"
+PRESENCE = f"{PLACE_SCHEMA}, customers_delta long"
+
+HEADER_FIELDS = [
+    ("ts", "long"),
+    ("valid", "boolean"),
+    ("completed", "boolean"),
+    ("has_date", "boolean"),
+    ("day", "int"),
+    ("region", "string"),
+    ("has_customer", "boolean"),
+    ("customer_id", "long"),
+]
+SUMS = ["line_delta", "quantity_delta", "quantity_known_delta", "cents_delta", "cents_known_delta"]
+
+
+def _contributions(headers, sums):
+    """What orders add to their report groups, for their current headers and line sums per category."""
+    both = sums[sums["line_delta"] > 0].merge(headers[headers["valid"]], on="order_id")
+    return both[PLACE + CUSTOMER].assign(
+        orders_delta=1,
+        items_delta=both["quantity_delta"],
+        items_known_delta=both["quantity_known_delta"],
+        completed_cents_delta=both["cents_delta"].where(both["completed"], 0),
+        all_cents_delta=both["cents_delta"],
+        all_known_delta=both["cents_known_delta"],
+    )
 
 
 def order_group_deltas(key, batches, state):
-    """Per order: keep the cleaned header and per-category line sums; emit the change of its group contributions."""
+    """Per share of orders: keep the cleaned headers and per-category line sums; emit the change of their group contributions."""
     import pandas as pd
 
     rows = pd.concat(list(batches), ignore_index=True)
-    if state.exists:
-        header_json, categories_json = state.get
-        header = json.loads(header_json) if header_json else None
-        categories = json.loads(categories_json)
-    else:
-        header, categories = None, {}
-    before = _contributions(header, categories)
-
-    headers = rows[rows["kind"] == "order"]
-    if len(headers):
-        newest = headers.loc[headers["ts"].idxmax()]
-        ts = int(newest["ts"])
-        if header is None or ts > header["ts"]:
-            date = newest["order_date"]
-            header = {
-                "ts": ts,
-                "valid": bool(newest["valid"]),
-                "status": newest["status"],
-                "region": None if pd.isna(newest["region"]) else newest["region"],
-                "order_date": None if date is None or pd.isna(date) else str(date),
-                "year": None if pd.isna(newest["order_year"]) else int(newest["order_year"]),
-                "month": None if pd.isna(newest["order_month"]) else int(newest["order_month"]),
-                "customer_id": None if pd.isna(newest["customer_id"]) else int(newest["customer_id"]),
-            }
-    for _, r in rows[rows["kind"] == "line"].iterrows():
-        # Category names are stored with a leading marker so a null category stays distinct.
-        category = "" if pd.isna(r["product_category"]) else "=" + r["product_category"]
-        sums = categories.setdefault(category, {s: 0 for s in SUMS})
-        sums["lines"] += int(r["line_delta"])
-        sums["items"] += 0 if pd.isna(r["quantity_delta"]) else int(r["quantity_delta"])
-        sums["items_known"] += int(r["quantity_known_delta"])
-        sums["cents"] += 0 if pd.isna(r["cents_delta"]) else int(r["cents_delta"])
-        sums["cents_known"] += int(r["cents_known_delta"])
-    categories = {c: v for c, v in categories.items() if any(v.values())}
-    after = _contributions(header, categories)
-    state.update((json.dumps(header) if header else None, json.dumps(categories)))
-
-    out = []
-    for group in before.keys() | after.keys():
-        old, new = before.get(group, {}), after.get(group, {})
-        diff = {k: new.get(k, 0) - old.get(k, 0) for k in (old.keys() | new.keys())}
-        if any(diff.values()):
-            report_date, region, category, year, month, customer = group
-            out.append(
-                {
-                    "report_date": None if report_date is None else pd.Timestamp(report_date).date(),
-                    "region": region,
-                    "product_category": category,
-                    "order_year": year,
-                    "order_month": month,
-                    "customer_id": customer,
-                    **diff,
-                }
-            )
-    if out:
-        frame = pd.DataFrame(out)
-        yield frame.astype(
-            {
-                "order_year": "Int32",
-                "order_month": "Int32",
-                "customer_id": "Int64",
-                "orders_delta": "int32",
-                "items_delta": "int64",
-                "items_known_delta": "int32",
-                "completed_cents_delta": "int64",
-                "all_cents_delta": "int64",
-                "all_known_delta": "int32",
-            }
-        )[[c.split()[0] for c in CONTRIBUTION.split(", ")]]
+    arrived = rows.loc[rows["is_order"], ["order_id", *(c for c, _ in HEADER_FIELDS)]]
+    lines = rows.loc[~rows["is_order"], ["order_id", "product_category", *SUMS]]
+    old_headers, old_sums = map(unpacked, state.get) if state.exists else (arrived[:0], lines[:0])
+
+    changed, replaced = newer_rows(arrived, old_headers, "order_id", "ts")
+    headers = pd.concat([old_headers[~replaced], changed], ignore_index=True)
+    sums = summed([old_sums, lines], ["order_id", "product_category"])
+    state.update((packed(headers), packed(sums)))
+
+    def touched(table):
+        return table[table["order_id"].isin(rows["order_id"])]
+
+    before = _contributions(touched(old_headers), touched(old_sums))
+    before[FIGURES] = -before[FIGURES]
+    change = summed([before, _contributions(touched(headers), touched(sums))], PLACE + CUSTOMER)
+    if len(change):
+        yield change
 
 
 def customer_presence(key, batches, state):
-    """Per (group, customer): count the customer's orders in the group; emit +1 / -1 on entering or leaving."""
+    """Per share of (group, customer): count the customer's orders in the group; emit how many customers entered less those that left."""
     import pandas as pd
 
-    rows = pd.concat(list(batches), ignore_index=True)
-    before = state.get[0] if state.exists else 0
-    after = before + int(rows["orders_delta"].sum())
-    state.update((after,))
-    change = (1 if after > 0 else 0) - (1 if before > 0 else 0)
-    if change:
-        report_date, region, category, year, month = key[:5]
-        yield pd.DataFrame(
-            [{"report_date": report_date, "region": region, "product_category": category, "order_year": year, "order_month": month, "customers_delta": change}]
-        ).astype({"order_year": "Int32", "order_month": "Int32", "customers_delta": "int32"})
+    rows = pd.concat(list(batches), ignore_index=True)[[*PLACE, "customer_id", "orders_delta"]]
+    held = unpacked(state.get[0]) if state.exists else rows[:0]
+    orders = summed([held, rows], [*PLACE, "customer_id"])
+    state.update((packed(orders),))
+    present = [table.loc[table["orders_delta"] > 0, PLACE].assign(customers_delta=sign) for table, sign in ((orders, 1), (held, -1))]
+    change = summed(present, PLACE)
+    if len(change):
+        yield change
 
 
 def _headers(orders: DataFrame) -> DataFrame:
     status = clean_lower("status")
     return orders.select(
-        "order_id",
-        F.lit("order").alias("kind"),
+        share_of("order_id").alias("share"),
+        F.coalesce("order_id", F.lit(0).cast("long")).alias("order_id"),
+        F.lit(True).alias("is_order"),
         F.unix_micros("ingested_at").alias("ts"),
         (status.isNotNull() & ~status.isin(*EXCLUDED_STATUSES)).alias("valid"),
-        status.alias("status"),
+        status.eqNullSafe("completed").alias("completed"),
+        F.col("order_date").isNotNull().alias("has_date"),
+        F.coalesce(F.unix_date("order_date"), F.lit(0)).alias("day"),
         clean_text("region").alias("region"),
-        "order_date",
-        F.year("order_date").alias("order_year"),
-        F.month("order_date").alias("order_month"),
-        "customer_id",
-        *[F.lit(None).cast(t).alias(c) for c, t in _LINE_FIELDS],
+        F.col("customer_id").isNotNull().alias("has_customer"),
+        F.coalesce("customer_id", F.lit(0).cast("long")).alias("customer_id"),
+        F.lit(None).cast("string").alias("product_category"),
+        *[F.lit(0).cast("long").alias(c) for c in SUMS],
     )
 
 
-_LINE_FIELDS = [
-    ("product_category", "string"),
-    ("line_delta", "int"),
-    ("quantity_delta", "long"),
-    ("quantity_known_delta", "int"),
-    ("cents_delta", "long"),
-    ("cents_known_delta", "int"),
-]
-_HEADER_FIELDS = [
-    ("ts", "long"),
-    ("valid", "boolean"),
-    ("status", "string"),
-    ("region", "string"),
-    ("order_date", "date"),
-    ("order_year", "int"),
-    ("order_month", "int"),
-    ("customer_id", "long"),
-]
-
-
 def _categorised(deltas: DataFrame, products: DataFrame) -> DataFrame:
     categories = products.select("product_id", F.col("category").alias("product_category"))
-    joined = deltas.join(categories, "product_id")
-    return joined.select(
+    filler = {"boolean": False, "string": None}
+    return deltas.join(categories, "product_id").select(
+        share_of("order_id").alias("share"),
         "order_id",
-        F.lit("line").alias("kind"),
-        *[F.lit(None).cast(t).alias(c) for c, t in _HEADER_FIELDS],
-        *[F.col(c).cast(t).alias(c) for c, t in _LINE_FIELDS],
+        F.lit(False).alias("is_order"),
+        *[F.lit(filler.get(t, 0)).cast(t).alias(c) for c, t in HEADER_FIELDS],
+        "product_category",
+        *[F.col(c).cast("long").alias(c) for c in SUMS],
     )
 
 
@@ -246,37 +179,23 @@ def daily_revenue_stream(
 
     orders = feed_stream(spark, landing, "raw_orders", schemas.RAW_ORDERS, files_per_trigger)
     deltas = spark.readStream.schema(LINE_DELTA).parquet(f"{root}/line_deltas")
-    per_order = _headers(orders).unionByName(_categorised(deltas, products)).groupBy("order_id")
-    contributions = per_order.applyInPandasWithState(order_group_deltas, CONTRIBUTION, ORDER_STATE, "append", "NoTimeout")
+    per_share = _headers(orders).unionByName(_categorised(deltas, products)).groupBy("share")
+    contributions = per_share.applyInPandasWithState(order_group_deltas, CONTRIBUTION, ORDER_STATE, "append", "NoTimeout")
     _start(contributions, f"{root}/contributions", f"{root}/_checkpoints/contributions", available_now, interval)
 
     contrib = spark.readStream.schema(CONTRIBUTION).parquet(f"{root}/contributions")
-    presence = contrib.where(F.col("customer_id").isNotNull()).groupBy(*GROUP, "customer_id").applyInPandasWithState(
-        customer_presence, PRESENCE, PRESENCE_STATE, "append", "NoTimeout"
-    )
+    known = contrib.where("has_customer").withColumn("share", share_of(*PLACE, "customer_id"))
+    presence = known.groupBy("share").applyInPandasWithState(customer_presence, PRESENCE, PRESENCE_STATE, "append", "NoTimeout")
     _start(presence, f"{root}/presence", f"{root}/_checkpoints/presence", available_now, interval)
 
-    zero = F.lit(0)
-    figures = contrib.select(
-        *GROUP, "orders_delta", "items_delta", "items_known_delta", "completed_cents_delta", "all_cents_delta",
-        "all_known_delta", zero.cast("int").alias("customers_delta"),
-    ).unionByName(
-        spark.readStream.schema(PRESENCE).parquet(f"{root}/presence").select(
-            *GROUP, *[zero.cast(t).alias(c) for c, t in [
-                ("orders_delta", "int"), ("items_delta", "long"), ("items_known_delta", "int"),
-                ("completed_cents_delta", "long"), ("all_cents_delta", "long"), ("all_known_delta", "int"),
-            ]], "customers_delta",
-        )
-    )
-    sums = figures.groupBy(*GROUP).agg(
-        F.sum("orders_delta").alias("orders"),
-        F.sum("items_delta").alias("items"),
-        F.sum("items_known_delta").alias("items_known"),
-        F.sum("completed_cents_delta").alias("completed_cents"),
-        F.sum("all_cents_delta").alias("all_cents"),
-        F.sum("all_known_delta").alias("all_known"),
-        F.sum("customers_delta").alias("customers"),
+    zero = F.lit(0).cast("long")
+    customers = spark.readStream.schema(PRESENCE).parquet(f"{root}/presence")
+    figures = contrib.select(*PLACE, *FIGURES, zero.alias("customers_delta")).unionByName(
+        customers.select(*PLACE, *[zero.alias(c) for c in FIGURES], "customers_delta")
     )
+    date = F.when(F.col("has_date"), F.date_from_unix_date("day"))
+    dated = figures.withColumns({"report_date": date, "order_year": F.year(date), "order_month": F.month(date)})
+    sums = dated.groupBy(*GROUP).agg(*[F.sum(c).alias(c.removesuffix("_delta")) for c in [*FIGURES, "customers_delta"]])
     log = ChangeLog(spark, f"{root}/report_changes")
     _run(sums, lambda batch, epoch_id: log.append(report_rows(batch), epoch_id), f"{root}/_checkpoints/report", available_now, interval)
 

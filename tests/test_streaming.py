@@ -156,3 +156,11 @@ def test_python_state_is_kept_by_share_of_lines(spark, small_dir, scratch):
     states = spark.read.format("statestore").load(f"{scratch}/_checkpoints/line_deltas")
     assert RawTables(spark, small_dir).raw_order_items.select("order_item_id").distinct().count() > SHARES
     assert 0 < states.count() <= SHARES
+
+
+def test_report_stream_keeps_its_state_by_share(spark, small_dir, scratch):
+    from cartwright.streaming.shares import SHARES
+
+    report_stream.daily_revenue_stream(spark, small_dir, scratch, RawTables(spark, small_dir).raw_products)
+    for step in ("contributions", "presence"):
+        assert 0 < spark.read.format("statestore").load(f"{scratch}/_checkpoints/{step}").count() <= SHARES + 1
