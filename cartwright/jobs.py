@@ -43,7 +43,7 @@ from cartwright.streaming import feeds
 from cartwright.streaming import ingest as stream_ingest
 from cartwright.streaming import report as report_stream
 from cartwright.streaming.shop_feed import ShopFeed
-from cartwright.workspace import new_workspace, stored_copy
+from cartwright.workspace import bounded_tasks, new_workspace, stored_copy
 
 
 def models(spark: SparkSession, data_dir: str, as_of: date = AS_OF, shared_staging: bool = False) -> WarehouseModels:
@@ -173,7 +173,8 @@ def orders_enriched_frame(m: WarehouseModels) -> DataFrame:
 
 def orders_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the one-row-per-order reporting table."""
-    return _stored(spark, orders_enriched_frame(models(spark, data_dir, shared_staging=True)), "orders_enriched")
+    with bounded_tasks(spark, data_dir):
+        return _stored(spark, orders_enriched_frame(models(spark, data_dir, shared_staging=True)), "orders_enriched")
 
 
 def filtered_orders(spark: SparkSession, data_dir: str) -> DataFrame:

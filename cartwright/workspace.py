@@ -8,6 +8,7 @@ never takes a table with it.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -15,7 +16,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwright.sources.store import remove_folder, write_table
+from cartwright.sources.store import remove_folder, stored_bytes, write_table
+from cartwright.sources.tables import SOURCE_SCHEMAS, table_path
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -79,3 +81,37 @@ def passing_shuffles(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         spark.conf.set(setting, before)
+
+
+TASK_BYTES = 32 * 1024 * 1024
+"""Most that a task of ``bounded_tasks`` reads from files or from one coalesced shuffle partition."""
+
+FEED_BYTES_PER_PARTITION = 8 * 1024 * 1024
+"""Stored feed bytes per shuffle partition; rows take several times their stored size once they are decoded."""
+
+
+@contextmanager
+def bounded_tasks(spark: SparkSession, data_dir: str) -> Iterator[None]:
+    """Run a block of work in tasks whose memory does not grow with the feeds: larger feeds get more tasks.
+
+    With a fixed number of shuffle partitions, and file splits that grow up to
+    their limit, each task's sorts and hash tables would grow with the input.
+    The session's own settings stay where they already make smaller tasks.
+    """
+    feeds = sum(stored_bytes(spark, table_path(data_dir, name)) for name in SOURCE_SCHEMAS)
+    partitions, split, advisory = "spark.sql.shuffle.partitions", "spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = {name: spark.conf.get(name) for name in (partitions, split, advisory)}
+    spark.conf.set(partitions, str(max(int(before[partitions]), feeds // FEED_BYTES_PER_PARTITION)))
+    for name in (split, advisory):
+        spark.conf.set(name, str(min(_in_bytes(before[name]), TASK_BYTES)))
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def _in_bytes(size: str) -> int:
+    """Bytes of a size setting such as ``64m``, ``128MB`` or ``1048576b``."""
+    number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", size.strip().lower()).groups()
+    return int(number) * 1024 ** " kmgtp".index(unit or " ")
