@@ -98,7 +98,12 @@ def order_items_enriched(stg_order_items: DataFrame, stg_orders: DataFrame, stg_
 
 def fct_orders(stg_orders: DataFrame, totals: DataFrame) -> DataFrame:
     """Every cleaned order with its totals (0 without lines) and a completion flag."""
-    return order_fact_columns(stg_orders.join(totals, "order_id", "left"))
+    return order_fact_columns(orders_with_totals(stg_orders, totals))
+
+
+def orders_with_totals(stg_orders: DataFrame, totals: DataFrame) -> DataFrame:
+    """Every cleaned order with its totals, null without lines."""
+    return stg_orders.join(totals, "order_id", "left")
 
 
 def order_fact_columns(joined: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -146,14 +151,16 @@ def fct_order_items(enriched: DataFrame) -> DataFrame:
 
 
 def customer_orders_summary(stg_orders: DataFrame, totals: DataFrame, as_of: date = AS_OF) -> DataFrame:
-    """Per customer: order counts, revenue over all statuses, mean order value, dates, recency.
+    """Per customer: order counts, revenue over all statuses, mean order value, dates, recency."""
+    return customer_history(orders_with_totals(stg_orders, totals), as_of)
+
+
+def customer_history(orders: DataFrame, as_of: date = AS_OF) -> DataFrame:
+    """``customer_orders_summary`` of orders that already carry their totals.
 
     Orders are unique after staging, so plain conditional counts give the
     distinct order counts without an Expand of the input.
     """
-    orders = stg_orders.select("order_id", "customer_id", "order_date", "status").join(
-        totals.select("order_id", "total_amount"), "order_id", "left"
-    )
     summary = orders.groupBy("customer_id").agg(
         F.count("order_id").alias("total_orders"),
         F.sum("total_amount").alias("total_revenue"),

@@ -1,9 +1,8 @@
 """Revenue reports: daily revenue, and the regional monthly analysis.
 
 Reports aggregate the line fact. Several distinct counts in one aggregate make
-Catalyst expand every input row once per distinct column, so the daily report
-first reduces lines to one row per order within each group and then needs a
-single distinct count (customers) on far fewer rows.
+Catalyst expand every input row once per distinct column, so the reports first
+reduce lines to one row per order within each group and count from there.
 """
 
 from __future__ import annotations
@@ -15,24 +14,35 @@ from cartwright.functions import round_ratio_pct
 
 DAILY_KEYS = ["order_date", "region", "product_category", "order_year", "order_month"]
 MONTHLY_KEYS = ["region", "order_year", "order_month"]
+CUSTOMER_SHARES = 16
+"""Parts into which the customers of a daily group are dealt."""
 
 
 def daily_revenue(fct_order_items: DataFrame) -> DataFrame:
-    """Per order date, region and category: orders, units, completed revenue, average, reach."""
-    per_order = fct_order_items.groupBy(*DAILY_KEYS, "order_id", "customer_id").agg(
+    """Per order date, region and category: orders, units, completed revenue, average, reach.
+
+    The lines are dealt once, by group and share of customers: all lines of a
+    customer in a group then lie together, so the distinct orders and
+    customers of a share are counted in place and only one row per group and
+    share moves again. The shares keep a very large group from landing in one task.
+    """
+    lines = fct_order_items.select(*DAILY_KEYS, "order_id", "customer_id", "quantity", "line_total", "is_revenue_recognized")
+    share = F.pmod(F.xxhash64("customer_id"), F.lit(CUSTOMER_SHARES)).alias("_share")
+    dealt = lines.select("*", share).repartition(*DAILY_KEYS, "_share")
+    per_order = dealt.groupBy(*DAILY_KEYS, "_share", "customer_id", "order_id").agg(
         F.sum("quantity").alias("_units"),
         F.sum(F.when(F.col("is_revenue_recognized"), F.col("line_total")).otherwise(F.lit(0))).alias(
             "_recognized"
         ),
         F.sum("line_total").alias("_all"),
-        F.count("line_total").alias("_priced_lines"),
     )
-    groups = per_order.groupBy(*DAILY_KEYS).agg(
-        F.count(F.lit(1)).alias("total_orders"),
+    sums = [F.sum(c).alias(c) for c in ("_units", "_recognized", "_all")]
+    per_customer = per_order.groupBy(*DAILY_KEYS, "_share", "customer_id").agg(F.count(F.lit(1)).alias("_orders"), *sums)
+    groups = per_customer.groupBy(*DAILY_KEYS).agg(
+        F.sum("_orders").alias("total_orders"),
         F.sum("_units").alias("total_items_sold"),
-        F.sum("_recognized").alias("_recognized"),
-        F.sum("_all").alias("_all"),
-        F.count_distinct("customer_id").alias("unique_customers"),
+        *sums[1:],
+        F.count("customer_id").alias("unique_customers"),
     )
     return groups.select(
         F.col("order_date").alias("report_date"),

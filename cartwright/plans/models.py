@@ -43,11 +43,12 @@ class WarehouseModels:
     def from_raw(cls, raw, as_of: date = AS_OF, store_staging: bool = False) -> "WarehouseModels":
         """Models over a ``RawTables`` handle.
 
-        ``store_staging`` writes the staged orders and lines once, as columnar
-        tables in the shared folder: a job that reads them for several models
-        then reduces each feed to its current rows (a full shuffle) once
-        instead of once per model, each model reads only its own columns, and
-        a lost executor never sends the job back to the raw feeds.
+        ``store_staging`` writes the staged lines, and the staged orders with
+        their totals, once, as columnar tables in the shared folder: a job
+        that reads them for several models then reduces each feed to its
+        current rows and adds up the lines (full shuffles) once instead of
+        once per model, each model reads only its own columns, and a lost
+        executor never sends the job back to the raw feeds.
         """
         return cls(raw.raw_orders, raw.raw_order_items, raw.raw_products, raw.raw_customers, as_of, store_staging)
 
@@ -56,7 +57,13 @@ class WarehouseModels:
 
     @cached_property
     def stg_orders(self) -> DataFrame:
-        return self._staged(staging.stg_orders(self.raw_orders), "stg_orders")
+        orders = staging.stg_orders(self.raw_orders)
+        return self.orders_with_totals.select(*orders.columns) if self.store_staging else orders
+
+    @cached_property
+    def orders_with_totals(self) -> DataFrame:
+        """The staged orders with their totals, null without lines."""
+        return self._staged(marts.orders_with_totals(staging.stg_orders(self.raw_orders), self.order_totals), "stg_orders")
 
     @cached_property
     def stg_order_items(self) -> DataFrame:
@@ -80,7 +87,7 @@ class WarehouseModels:
 
     @cached_property
     def customer_orders_summary(self) -> DataFrame:
-        return marts.customer_orders_summary(self.stg_orders, self.order_totals, self.as_of)
+        return marts.customer_history(self.orders_with_totals, self.as_of)
 
     @cached_property
     def product_activity(self) -> DataFrame:
@@ -99,7 +106,7 @@ class WarehouseModels:
 
     @cached_property
     def fct_orders(self) -> DataFrame:
-        return marts.fct_orders(self.stg_orders, self.order_totals)
+        return marts.order_fact_columns(self.orders_with_totals)
 
     @cached_property
     def fct_order_items(self) -> DataFrame:

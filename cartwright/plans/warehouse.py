@@ -47,7 +47,7 @@ def build_warehouse(m: WarehouseModels, root: str) -> dict[str, DataFrame]:
 
     enriched = put("int_order_items_enriched", m.order_items_enriched)
     summary = put("int_customer_orders", m.customer_orders_summary)
-    put("fct_orders", marts.fct_orders(m.stg_orders, m.order_totals), FACT_PARTITIONS)
+    put("fct_orders", m.fct_orders, FACT_PARTITIONS)
     line_fact = put("fct_order_items", marts.fct_order_items(enriched), FACT_PARTITIONS)
     put("dim_customers", marts.dim_customers(m.stg_customers, summary))
     put("dim_products", marts.dim_products(m.stg_products, marts.product_activity(enriched)))

@@ -11,8 +11,12 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+OPEN_FOLDERS = 64
+"""Folders that a task writes to side by side; rows for any further ones are sorted by folder first."""
+
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 _VERSION = re.compile(r"^v=(\d+)$")
 
 
@@ -55,16 +59,26 @@ def remove_folder(spark: SparkSession, path: str) -> None:
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Replace the table at ``path`` whole and return a scan of what was written.
 
-    With ``partition_by`` the rows are rebalanced on those columns first:
-    adaptive execution then writes few files per partition value and splits
-    a value holding many rows across several tasks. Readers filtering on the
-    partition columns skip the other folders.
+    With ``partition_by`` each task writes its own rows straight into their
+    folders, with up to ``OPEN_FOLDERS`` files open side by side, so the rows
+    are neither shuffled nor sorted first. A folder gets at most one file per
+    task. Readers filtering on the partition columns skip the other folders.
     """
+    spark = df.sparkSession
     if partition_by:
-        df.hint("rebalance", *partition_by).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
+        before = spark.conf.get(_OPEN_FILES)
+        spark.conf.set(_OPEN_FILES, str(OPEN_FOLDERS))
+        try:
+            _writer(df).option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
+        finally:
+            spark.conf.set(_OPEN_FILES, before)
     else:
-        df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+        _writer(df).parquet(path)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def _writer(df: DataFrame) -> DataFrameWriter:
+    return df.write.mode("overwrite").option("compression", "zstd")
 
 
 class VersionedTable:

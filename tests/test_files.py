@@ -147,3 +147,17 @@ def test_partitioned_rebuild_replaces_the_whole_table(spark, scratch):
         assert [tuple(r) for r in write_table(rows.where("year = 2025"), f"{scratch}/facts", ["year"]).collect()] == [(2, 2025)]
     finally:
         spark.conf.set(mode, before)
+
+
+def test_partitioned_write_does_not_shuffle(spark, scratch):
+    from cartwright.sources.store import write_table
+
+    stages = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("partitioned-write", "")
+    try:
+        table = write_table(spark.range(0, 1000, 1, 4).selectExpr("id", "id % 70 AS part"), f"{scratch}/parts", ["part"])
+        jobs = stages.getJobIdsForGroup("partitioned-write")
+        assert [len(stages.getJobInfo(j).stageIds) for j in jobs] == [1]
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert sorted(tuple(r) for r in table.collect()) == [(i, i % 70) for i in range(1000)]

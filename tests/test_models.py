@@ -108,3 +108,17 @@ def test_growth_rounds_half_away_from_zero(spark):
     ).select("region", "order_year", "order_month", F.col("r").cast("decimal(28,2)").alias("monthly_revenue"))
     got = {r.region: r.mom_growth_pct for r in reports.mom_growth(monthly).where("order_month = 2").collect()}
     assert got == {"N": Decimal("0.01"), "S": Decimal("-0.01")}
+
+
+def test_daily_report_counts_orders_and_customers_over_all_shares(spark):
+    rows = [(date(2025, 1, 1), "N", "Books", 2025, 1, i % 200, i % 50 if i % 200 >= 2 else None, 1, Decimal("1.00"), True) for i in range(400)]
+    lines = spark.createDataFrame(
+        rows,
+        "order_date date, region string, product_category string, order_year int, order_month int, order_id long, customer_id long, "
+        "quantity int, line_total decimal(18,2), is_revenue_recognized boolean",
+    )
+    report = reports.daily_revenue(lines)
+    r = report.collect()[0]
+    assert (r.total_orders, r.total_items_sold, r.total_revenue, r.avg_order_value, r.unique_customers) == (200, 400, Decimal("400.00"), 2.0, 50)
+    # The lines themselves move once, and then one row per group and share.
+    assert report._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1].count("Exchange hashpartitioning") == 2
