@@ -82,6 +82,10 @@ class Vocabulary:
                     steps[nodes[text[: n - 1]] << 21 | ord(text[n - 1])] = nodes[text[:n]]
         self.steps = np.array(sorted(steps), np.int64)
         self.next = np.array([steps[k] for k in self.steps.tolist()], np.int64)
+        # Every place of a word begins here, so the first characters are looked up without a search.
+        self.first = np.full(_NO_LETTER + 1, -1, np.int32)
+        begin = self.steps <= _NO_LETTER
+        self.first[self.steps[begin]] = self.next[begin]
         self.piece = np.full(len(nodes), -1, np.int32)
         self.weight = np.zeros(len(nodes))
         for text, i in texts.items():
@@ -97,10 +101,10 @@ class Vocabulary:
 class Lattices:
     """Lattices of all words seen, as arrays in which many words are walked at once.
 
-    A node is a place in a word and has the edges that end there. Each edge
-    holds the node's number plus the share of probability that it and the
-    edges before it have, so one sorted search picks an edge for every node
-    and random number.
+    A node is a place in a word and has the edges that end there, side by side.
+    Each edge holds the node's number plus the share of probability that it and
+    the edges before it have. The first edge of a node that holds more than the
+    node's number plus a random one is drawn; mostly it is among the first few.
     """
 
     def __init__(self, vocabulary: Vocabulary):
@@ -111,6 +115,7 @@ class Lattices:
         self.ends: dict[str, int] = {}
         self.nodes = 0
         self.bounds, self.pieces, self.before = [np.zeros(0)], [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
+        self.starts = np.zeros(0, np.int64)
         self.held = 0
 
     def add(self, words: Iterable[str]) -> None:
@@ -127,6 +132,8 @@ class Lattices:
                 [np.concatenate((*old, *more))] for old, more in zip((self.bounds, self.pieces, self.before), zip(*made, strict=True), strict=True)
             )
             self.held = len(self.bounds[0])
+            edges = np.bincount(np.ceil(self.bounds[0]).astype(np.int64) - 1, minlength=self.nodes)
+            self.starts = np.cumsum(edges) - edges
 
     def _forward(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Sum what leads to each place of the words, and return the edges that end there.
@@ -145,12 +152,17 @@ class Lattices:
 
         pieces = np.full((places, longest), -1, np.int32)
         shares = np.zeros((places, longest))
-        at, node = np.flatnonzero(inner), np.zeros(int(inner.sum()), np.int64)
+        at = np.flatnonzero(inner)
         for length in range(1, longest + 1):
-            step = node << 21 | letters[at]
-            found = np.minimum(np.searchsorted(vocabulary.steps, step), len(vocabulary.steps) - 1)
-            known = vocabulary.steps[found] == step
-            at, node = at[known] + 1, vocabulary.next[found[known]]
+            if length == 1:
+                node = vocabulary.first[letters[at]].astype(np.int64)
+                known = node >= 0
+                at, node = at[known] + 1, node[known]
+            else:
+                step = node << 21 | letters[at]
+                found = np.minimum(np.searchsorted(vocabulary.steps, step), len(vocabulary.steps) - 1)
+                known = vocabulary.steps[found] == step
+                at, node = at[known] + 1, vocabulary.next[found[known]]
             pieces[at, longest - length] = vocabulary.piece[node]
             shares[at, longest - length] = vocabulary.weight[node]
 
@@ -160,11 +172,12 @@ class Lattices:
         back = np.arange(longest, 0, -1)
         for place in range(1, int(sizes.max()) + 1):
             here = starts[sizes >= place] + place
-            ways = np.cumsum(shares[here] * reach[here[:, None] - back], axis=1)
+            fitting = slice(max(longest - place, 0), None)  # no piece is longer than what lies before its end
+            ways = np.cumsum(shares[here, fitting] * reach[here[:, None] - back[fitting]], axis=1)
             total = ways[:, -1]
             spelt[here] = none = total == 0
             reach[here] = np.where(none, reach[here - 1], total)
-            shares[here] = np.floor(ways / np.where(none, 1.0, total)[:, None] / _GRAIN) * _GRAIN
+            shares[here, fitting] = np.floor(ways / np.where(none, 1.0, total)[:, None] / _GRAIN) * _GRAIN
 
         letters = np.concatenate(([_NO_LETTER], letters[:-1]))  # now the one before each place
         nodes = np.ones(places, np.int64)
@@ -198,7 +211,12 @@ class Lattices:
         counts = np.zeros(len(words), np.int64)
         drawn: list[tuple[np.ndarray, np.ndarray]] = []
         while len(active):
-            edge = np.searchsorted(bounds, at + _uniform(seeds[active], len(drawn)), "right")
+            target = at + _uniform(seeds[active], len(drawn))
+            edge = self.starts[at]
+            short = np.flatnonzero(bounds[edge] <= target)
+            while len(short):
+                edge[short] += 1
+                short = short[bounds[edge[short]] <= target[short]]
             drawn.append((active, pieces[edge]))
             counts[active] += 1
             at = before[edge]

@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from cartwright.llm.sentencepiece_sampling import Lattices, Vocabulary, encode_sampled
+from cartwright.llm.sentencepiece_sampling import Lattices, Vocabulary, _uniform, encode_sampled
 
 
 @pytest.fixture(scope="module")
@@ -59,3 +59,20 @@ def test_draws_follow_the_probabilities(model):
 
 def test_empty_table(spark, model):
     assert encode_sampled(spark.createDataFrame([], "doc_id long, text string"), model).count() == 0
+
+
+def test_draws_are_those_of_a_search_through_all_edges(model):
+    lattices = Lattices(Vocabulary(model))
+    lattices.add([" unrelated", " words"])
+    words = [" the", " internationalisation", " Zürich", " 漢字\U0001f9ea", " "] * 40
+    seeds = np.arange(len(words), dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    ids, counts = lattices.draw(words, seeds)
+    expected = []
+    for i, word in enumerate(words):
+        at, pieces = lattices.ends[word], []
+        while at >= 0:
+            edge = np.searchsorted(lattices.bounds[0], at + _uniform(seeds[i : i + 1], len(pieces))[0], "right")
+            pieces.append(int(lattices.pieces[0][edge]))
+            at = lattices.before[0][edge]
+        expected.append(pieces[::-1])
+    assert [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])] == expected
