@@ -764,7 +764,7 @@ def warehouse_build_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows added, removed and changed between the previous build and this one, per table and column."""
     raw = RawTables(spark, data_dir)
     feeds_before = [incr_plan.ingested_before(feed, PREVIOUS_BUILD) for feed in (raw.raw_orders, raw.raw_order_items)]
-    return release.build_diff(models(spark, data_dir), WarehouseModels(*feeds_before, raw.raw_products))
+    return release.build_diff(models(spark, data_dir, shared_staging=True), WarehouseModels(*feeds_before, raw.raw_products, store_staging=True))
 
 
 def publish_checked_facts(spark: SparkSession, data_dir: str) -> DataFrame:
