@@ -29,6 +29,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cartwright.sources.store import remove_folder
 from cartwright.workspace import new_workspace, passing_shuffles
 
 SHARDS = 3
@@ -206,7 +207,7 @@ def frequent_phrases(documents: DataFrame, most_words: int, least: int, text: st
     folder = new_workspace(spark, "phrases")
     rows = documents.select(F.coalesce(F.col(f"`{lang}`"), F.lit("und")).alias("lang"), F.col(f"`{text}`").cast("binary").alias("text"))
     rows = rows.where(F.octet_length("text") > 0).withColumn("shard", F.monotonically_increasing_id() % shards)
-    rows.write.partitionBy("shard").parquet(f"{folder}/texts")
+    rows.write.option("compression", "zstd").partitionBy("shard").parquet(f"{folder}/texts")
     texts = spark.read.schema("lang string, text binary, shard int").parquet(f"{folder}/texts")
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     range_bits = min(TABLE_BITS - 3, (total // RANGE_BYTES).bit_length())
@@ -224,7 +225,12 @@ def frequent_phrases(documents: DataFrame, most_words: int, least: int, text: st
                 if not _counted(spark, scans[-1:]).where(F.col("words") < most_words).isEmpty():
                     now = _tables_of(_counted(spark, scans).where(F.col("words") < most_words), now, least, range_bits)
             step += 1
+        for scan in scans:  # What is counted makes room for what comes next.
+            for words in range(1, most_words):
+                remove_folder(spark, f"{scan}/words={words}")
         now = _tables_of(_counted(spark, scans).where(F.col("words") == most_words), now, least, range_bits)
+        for scan in scans:
+            remove_folder(spark, scan)
         _spell_out(texts.select("lang", "text"), now, least, f"{folder}/frequent")
     counts = spark.read.parquet(f"{folder}/frequent")
     return counts.where("words > 0"), counts.where("words = 0").select("lang", "n")
