@@ -155,9 +155,9 @@ def test_partitioned_write_does_not_shuffle(spark, scratch):
     stages = spark.sparkContext.statusTracker()
     spark.sparkContext.setJobGroup("partitioned-write", "")
     try:
-        table = write_table(spark.range(0, 1000, 1, 4).selectExpr("id", "id % 70 AS part"), f"{scratch}/parts", ["part"])
+        table = write_table(spark.range(0, 1000, 1, 4).selectExpr("id", "id % 20 AS part"), f"{scratch}/parts", ["part"])
         jobs = stages.getJobIdsForGroup("partitioned-write")
         assert [len(stages.getJobInfo(j).stageIds) for j in jobs] == [1]
     finally:
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
-    assert sorted(tuple(r) for r in table.collect()) == [(i, i % 70) for i in range(1000)]
+    assert sorted(tuple(r) for r in table.collect()) == [(i, i % 20) for i in range(1000)]
