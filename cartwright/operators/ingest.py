@@ -16,6 +16,8 @@ reproduces the same keys:
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -68,8 +70,13 @@ def full_name(first: Column, last: Column) -> Column:
     )
 
 
-def _order_id(ts: Column, cart_pos: Column) -> Column:
-    return batch_epoch_seconds(ts) * ORDER_ID_FACTOR + cart_pos
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` worked out once per row; written out inside a lambda it is worked out per element."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _order_id(seconds: Column, cart_pos: Column) -> Column:
+    return seconds * ORDER_ID_FACTOR + cart_pos
 
 
 def customer_entries(users: Column) -> Column:
@@ -89,15 +96,19 @@ def customer_entries(users: Column) -> Column:
 
 def order_entries(carts: Column, ts: Column) -> Column:
     """Order structs, one per cart (empty carts included), in cart order."""
-    return F.transform(
-        F.coalesce(carts, F.array()),
-        lambda c, i: F.struct(
-            _order_id(ts, i).alias("order_id"),
-            c["userId"].alias("customer_id"),
-            batch_date(ts).alias("order_date"),
-            F.lit(DEFAULT_STATUS).alias("status"),
-            F.lit(None).cast("string").alias("region"),
-            F.lit(DEFAULT_CURRENCY).alias("currency"),
+    time = F.struct(batch_epoch_seconds(ts).alias("seconds"), batch_date(ts).alias("date"))
+    return _once(
+        time,
+        lambda t: F.transform(
+            F.coalesce(carts, F.array()),
+            lambda c, i: F.struct(
+                _order_id(t["seconds"], i).alias("order_id"),
+                c["userId"].alias("customer_id"),
+                t["date"].alias("order_date"),
+                F.lit(DEFAULT_STATUS).alias("status"),
+                F.lit(None).cast("string").alias("region"),
+                F.lit(DEFAULT_CURRENCY).alias("currency"),
+            ),
         ),
     )
 
@@ -109,36 +120,48 @@ def _products(cart: Column) -> Column:
 def item_entries(carts: Column, ts: Column) -> Column:
     """Order line structs, one per product entry, in counter order."""
     carts = F.coalesce(carts, F.array())
-    sizes = F.transform(carts, lambda c: F.size(_products(c)))
+    known = F.struct(batch_epoch_seconds(ts).alias("seconds"), F.transform(carts, lambda c: F.size(_products(c))).alias("sizes"))
 
-    def lines_of_cart(c: Column, i: Column) -> Column:
-        offset = F.aggregate(F.slice(sizes, 1, i), F.lit(0), lambda acc, x: acc + x)
-        order_id = _order_id(ts, i)
+    def lines_of_cart(c: Column, first: Column) -> Column:
         return F.transform(
             _products(c),
             lambda p, j: F.struct(
-                (order_id * ITEM_ID_FACTOR + offset + j).alias("order_item_id"),
-                order_id.alias("order_id"),
+                (first["order_id"] * ITEM_ID_FACTOR + first["offset"] + j).alias("order_item_id"),
+                first["order_id"].alias("order_id"),
                 p["id"].alias("product_id"),
                 F.coalesce(p["quantity"], F.lit(DEFAULT_QUANTITY)).alias("quantity"),
                 price_to_cents(p["price"]).alias("unit_price_cents"),
             ),
         )
 
-    return F.flatten(F.transform(carts, lines_of_cart))
+    def lines(k: Column) -> Column:
+        def first(i: Column) -> Column:
+            offset = F.aggregate(F.slice(k["sizes"], 1, i), F.lit(0), lambda acc, x: acc + x)
+            return F.struct(_order_id(k["seconds"], i).alias("order_id"), offset.alias("offset"))
+
+        return F.flatten(F.transform(carts, lambda c, i: _once(first(i), lambda f: lines_of_cart(c, f))))
+
+    return _once(known, lines)
 
 
 def product_entries(carts: Column) -> Column:
     """Distinct products of a batch in order of first occurrence; the first entry wins.
 
-    A null id is one product. Each entry is kept when no earlier entry has the
-    same id (null-safe), an in-row scan over at most a batch's entries.
+    A null id is one product. Each entry is kept when it stands where its id
+    (null-safe, as a struct) is found first among the batch's entries.
     """
     entries = F.flatten(F.transform(F.coalesce(carts, F.array()), lambda c: _products(c)))
-    firsts = F.filter(
-        entries,
-        lambda p, k: ~F.exists(F.slice(entries, 1, k), lambda q: q["id"].eqNullSafe(p["id"])),
-    )
+
+    def product(entry: Column) -> Column:
+        return F.struct(entry["id"].alias("id"))
+
+    def first_entries(all_entries: Column) -> Column:
+        return _once(
+            F.transform(all_entries, product),
+            lambda ids: F.filter(all_entries, lambda p, k: F.array_position(ids, product(p)) == k + 1),
+        )
+
+    firsts = _once(entries, first_entries)
     return F.transform(
         firsts,
         lambda p: F.struct(

@@ -8,6 +8,9 @@ as empty.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
@@ -15,6 +18,27 @@ from pyspark.sql.types import ArrayType, StructType
 from cartwright import schemas
 
 
+DOCUMENT_OPEN_BYTES = 64 * 1024
+"""What opening a document counts for when documents are dealt to tasks."""
+
+
+@contextmanager
+def many_documents_a_task(spark: SparkSession) -> Iterator[None]:
+    """Run a block of work that reads small documents in tasks of hundreds of them.
+
+    Spark counts opening a file like reading 4 MB, so a task would get a few
+    documents only, and each of those tasks has its own output for every
+    shuffle partition. Reads that start after the block are dealt as before.
+    """
+    setting = "spark.sql.files.openCostInBytes"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(DOCUMENT_OPEN_BYTES))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def read_documents(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """One row per JSON document under ``path``, failing on a malformed one."""
     return spark.read.schema(schema).option("multiLine", "true").option("mode", "FAILFAST").json(path)
