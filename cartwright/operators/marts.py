@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwright import AS_OF
-from cartwright.functions import customer_segment, days_between, lifetime_value_tier
+from cartwright.functions import cents_to_euros, customer_segment, days_between, lifetime_value_tier, line_total
 from cartwright.schemas import MONEY
 
 FAILED_STATUSES = ("cancelled", "refunded")
@@ -53,7 +53,11 @@ def order_totals(stg_order_items: DataFrame) -> DataFrame:
 
 
 def order_items_enriched(stg_order_items: DataFrame, stg_orders: DataFrame, stg_products: DataFrame) -> DataFrame:
-    """Lines joined to their cleaned order and catalogue row; orphans drop out."""
+    """Lines joined to their cleaned order and catalogue row; orphans drop out.
+
+    A line's euro amounts follow from its price and quantity, so they are
+    worked out after the joins instead of moving with every line.
+    """
     orders = stg_orders.select(
         "order_id",
         "customer_id",
@@ -72,14 +76,15 @@ def order_items_enriched(stg_order_items: DataFrame, stg_orders: DataFrame, stg_
         F.col("price_tier").alias("product_price_tier"),
         F.col("unit_price").alias("current_catalog_price"),
     )
-    joined = stg_order_items.join(orders, "order_id").join(products, "product_id")
+    lines = stg_order_items.drop("unit_price", "line_total")
+    joined = lines.join(orders, "order_id").join(products, "product_id")
     return joined.select(
         "order_item_id",
         "order_id",
         "quantity",
         "unit_price_cents",
-        "unit_price",
-        "line_total",
+        cents_to_euros("unit_price_cents").alias("unit_price"),
+        line_total("quantity", "unit_price_cents").alias("line_total"),
         "customer_id",
         "order_date",
         "order_year",

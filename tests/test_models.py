@@ -5,6 +5,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from cartwright import schemas
 from cartwright.functions import customer_segment, lifetime_value_tier, price_tier
 from cartwright.operators import marts, reports, staging
 
@@ -122,3 +123,14 @@ def test_daily_report_counts_orders_and_customers_over_all_shares(spark):
     assert (r.total_orders, r.total_items_sold, r.total_revenue, r.avg_order_value, r.unique_customers) == (200, 400, Decimal("400.00"), 2.0, 50)
     # The lines themselves move once, and then one row per group and share.
     assert report._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1].count("Exchange hashpartitioning") == 2
+
+
+def test_enriched_lines_get_their_amounts_after_the_joins(spark):
+    # Made-up rows: a line of an order, and one whose order is missing. They bring no euro amounts.
+    lines = spark.createDataFrame([(1, 10, 5, 3, 199), (2, 11, 5, 1, 199)], "order_item_id long, order_id long, product_id long, quantity int, unit_price_cents long")
+    orders = staging.clean_order_columns(
+        spark.createDataFrame([(10, 7, date(2024, 5, 1), "completed", "Norte", "EUR")], "order_id long, customer_id long, order_date date, status string, region string, currency string")
+    )
+    products = staging.stg_products(spark.createDataFrame([(5, "Lamp", "Home", "Lighting", 250)], schemas.RAW_PRODUCTS))
+    got = [(r.order_item_id, r.unit_price, r.line_total) for r in marts.order_items_enriched(lines, orders, products).collect()]
+    assert got == [(1, Decimal("1.99"), Decimal("5.97"))]
